@@ -159,8 +159,8 @@ def panel_profile(panel: DataFrame) -> DataFrame:
 
 def panel_preview(panel: DataFrame, k: int = 10) -> DataFrame:
     """The first ``k`` panel rows by state, year, month and price."""
-    order = [F.col("state").asc(), F.col("year").asc(), F.col("month").asc(),
-             F.col("price").asc()]
+    order = [F.col("state").asc_nulls_last(), F.col("year").asc_nulls_last(),
+             F.col("month").asc_nulls_last(), F.col("price").asc_nulls_last()]
     return top_k(panel.select("state", "year", "month", "price"), order, k)
 
 

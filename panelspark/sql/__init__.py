@@ -13,23 +13,30 @@ import re
 HERE = pathlib.Path(__file__).resolve().parent
 
 
-def available() -> list[str]:
-    """Names of all queries with reference SQL."""
+def _all_names() -> list[str]:
     return sorted(p.stem for p in HERE.glob("*.sql"))
 
 
+def available() -> list[str]:
+    """Names of all queries with reference SQL (files starting with ``_`` are shared helpers)."""
+    return [n for n in _all_names() if not n.startswith("_")]
+
+
 def _body(name: str) -> str:
-    return (HERE / f"{name}.sql").read_text().strip().rstrip(";")
+    """The statement of one file, without its comment lines or a trailing semicolon."""
+    text = (HERE / f"{name}.sql").read_text()
+    lines = [ln for ln in text.splitlines() if not ln.lstrip().startswith("--")]
+    return "\n".join(lines).strip().rstrip(";")
 
 
 def _deps(name: str, names: set[str]) -> list[str]:
     text = re.sub(r"--[^\n]*", "", _body(name))
-    return [n for n in sorted(names) if n != name and re.search(rf"\b{n}\b", text)]
+    return [n for n in sorted(names) if n != name and re.search(rf"(?<![A-Za-z0-9_]){n}\b", text)]
 
 
 def reference_sql(name: str) -> str:
     """The self-contained SQL of ``name``, with every referenced query inlined as a CTE."""
-    names = set(available())
+    names = set(_all_names())
     order: list[str] = []
 
     def visit(n: str) -> None:
