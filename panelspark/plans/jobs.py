@@ -9,16 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelspark.plans import analytics, energy
-from panelspark.plans.refresh import refresh_panel
+from panelspark.plans import analytics, energy, quality
+from panelspark.plans.refresh import panel_tables, refresh_panel
+from panelspark.sources.feeds import read_table
 
 
 def _panel(spark: SparkSession, folder: str) -> DataFrame:
-    return refresh_panel(spark, folder).read("monthly_state_summary")
+    return panel_tables(spark, folder).read("monthly_state_summary")
 
 
 def _tables(spark: SparkSession, folder: str):
-    return refresh_panel(spark, folder)
+    return panel_tables(spark, folder)
 
 
 # Typed tables, weather rollups and the panel.
@@ -164,3 +165,66 @@ def weather_generation_correlation(spark: SparkSession, folder: str) -> DataFram
     t = _tables(spark, folder)
     return analytics.weather_generation_correlation(
         t.read("weather_monthly"), energy.generation_wide(t.read("silver_generation")))
+
+
+# Feed quality and weather analyses.
+
+def conflicting_observations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.conflicting_observations(read_table(spark, folder, "weather_obs"))
+
+
+def weather_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.weather_coverage(_tables(spark, folder).read("weather_daily"),
+                                    read_table(spark, folder, "weather_obs"))
+
+
+def station_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.station_activity(read_table(spark, folder, "weather_obs"),
+                                    read_table(spark, folder, "stations"))
+
+
+def weather_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.weather_arrival_lag(read_table(spark, folder, "weather_obs"))
+
+
+def approx_distinct_station_days(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.approx_distinct_station_days(read_table(spark, folder, "weather_obs"))
+
+
+def hottest_days(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.hottest_days(_tables(spark, folder).read("weather_daily"))
+
+
+def hottest_month_per_state(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.hottest_month_per_state(_tables(spark, folder).read("weather_monthly"))
+
+
+def weather_anomaly(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.weather_anomaly(_tables(spark, folder).read("weather_monthly"))
+
+
+def price_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.price_revisions(_tables(spark, folder).read("silver_prices"))
+
+
+def generation_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.generation_revisions(_tables(spark, folder).read("silver_generation"))
+
+
+def raw_duplicate_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.raw_duplicate_counts(
+        {n: read_table(spark, folder, n) for n in ("price_feed", "generation_feed", "weather_obs")})
+
+
+def period_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return quality.period_bounds(t.read("silver_prices"), t.read("silver_generation"),
+                                 t.read("weather_daily"))
+
+
+def latest_prices(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.latest_prices(_tables(spark, folder).read("silver_prices"))
+
+
+def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.approx_price_quantiles(_tables(spark, folder).read("silver_prices"))

@@ -179,32 +179,31 @@ def panel_steps(as_of: dt.datetime, price_input: str = "price_feed",
                 generation_input: str = "generation_feed",
                 weather_input: str = "weather_obs") -> tuple[list[list[Step]], list[Step]]:
     """The typed, weather and panel steps; inputs default to the raw feed tables."""
-    prices = [
-        Step("silver_prices", [price_input],
-             lambda i: energy.clean_prices(i[price_input], as_of).rows),
+    prices = [Step("silver_prices", [price_input],
+                   lambda i: energy.clean_prices(i[price_input], as_of).rows)]
+    generation = [Step("silver_generation", [generation_input],
+                       lambda i: energy.clean_generation(i[generation_input], as_of).rows)]
+    weather = [
+        Step("weather_daily", [weather_input],
+             lambda i: energy.weather_daily(i[weather_input], as_of).rows),
+        Step("weather_monthly", ["weather_daily"],
+             lambda i: energy.weather_monthly(i["weather_daily"], as_of)),
+    ]
+    # Rejects read only the raw columns they report, so they run as their own chain.
+    rejects = [
         Step("price_rejects", [price_input],
              lambda i: energy.clean_prices(i[price_input], as_of).rejects),
-    ]
-    generation = [
-        Step("silver_generation", [generation_input],
-             lambda i: energy.clean_generation(i[generation_input], as_of).rows),
         Step("generation_rejects", [generation_input],
              lambda i: energy.clean_generation(i[generation_input], as_of).rejects),
-    ]
-    weather = [
-        Step("weather_daily", [weather_input],
-             lambda i: energy.weather_daily(i[weather_input], as_of).rows),
         Step("weather_rejects", [weather_input],
              lambda i: energy.weather_rejects(i[weather_input])),
-        Step("weather_monthly", ["weather_daily"],
-             lambda i: energy.weather_monthly(i["weather_daily"], as_of)),
     ]
     final = [Step("monthly_state_summary",
                   ["silver_prices", "weather_monthly", "silver_generation"],
                   lambda i: energy.monthly_state_summary(i["silver_prices"], i["weather_monthly"],
                                                          i["silver_generation"], as_of),
                   check=_check_panel_grain)]
-    return [prices, generation, weather], final
+    return [prices, generation, weather, rejects], final
 
 
 def refresh_panel(spark: SparkSession, folder: str, force: bool = False,
@@ -219,9 +218,23 @@ def refresh_panel(spark: SparkSession, folder: str, force: bool = False,
     result = refresher.run_all(chains, final, force=force)
     if result.failures:
         raise RuntimeError(f"refresh failed: {result.failures}")
+    _LAST[(id(spark), folder)] = refresher
     return refresher
 
 
+# The last refresh of each folder in this session; reused while the raw inputs are unchanged.
+_LAST: dict[tuple[int, str], Refresher] = {}
+
+
 def panel_tables(spark: SparkSession, folder: str) -> Refresher:
-    """Published panel tables for ``folder``, refreshed first if the raw inputs changed."""
+    """Published panel tables for ``folder``, refreshed first if the raw inputs changed.
+
+    Within one session the last refresh is reused after a single listing job confirms that no
+    raw input file changed; otherwise the store decides which steps to rebuild.
+    """
+    last = _LAST.get((id(spark), folder))
+    if last is not None:
+        names = sorted(last._raw_fp)
+        if raw_fingerprints(spark, folder, names) == {n: last._raw_fp[n] for n in names}:
+            return last
     return refresh_panel(spark, folder)
