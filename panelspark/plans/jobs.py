@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelspark.plans import analytics, energy, quality
+from panelspark.plans import analytics, energy, ingest, quality
 from panelspark.plans.refresh import panel_tables, refresh_panel
+from panelspark.sources import pages
 from panelspark.sources.feeds import read_table
 
 
@@ -228,3 +229,49 @@ def latest_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return quality.approx_price_quantiles(_tables(spark, folder).read("silver_prices"))
+
+
+# Archived pages, landing and the daily job.
+
+def unwrap_envelope(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.unwrap_envelope(read_table(spark, folder, "feed_pages"))
+
+
+def page_stop_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.page_stop_reconcile(read_table(spark, folder, "feed_pages"))
+
+
+def fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.fetch_outcomes(read_table(spark, folder, "feed_pages")).drop("failed_at")
+
+
+def request_grid(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.request_grid(read_table(spark, folder, "stations"))
+
+
+def missing_weather_windows(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.missing_weather_windows(
+        pages.request_grid(read_table(spark, folder, "stations")),
+        pages.fetch_outcomes(read_table(spark, folder, "feed_pages")))
+
+
+def land_price_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.landing(spark, folder, "bronze_prices")
+
+
+def land_generation_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.landing(spark, folder, "bronze_generation")
+
+
+def land_weather_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.landing(spark, folder, "bronze_weather")
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild all eight tables from the archived pages; rows written per table."""
+    return ingest.rows_written(spark, ingest.run_daily(spark, folder, force=True))
+
+
+def resume_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Finish whatever the last daily run left undone; rows of each table afterwards."""
+    return ingest.rows_written(spark, ingest.run_daily(spark, folder, force=False))

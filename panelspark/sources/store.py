@@ -129,13 +129,12 @@ class TableStore:
         manifest = self.current(name)
         return manifest is not None and manifest.fingerprint == fingerprint
 
-    def write(self, name: str, df: DataFrame, fingerprint: str = "", replace_schema: bool = True,
-              check=None, partition_by: list[str] | None = None) -> Manifest:
-        """Stage ``df`` as a new version, run ``check`` on the staged data, then publish it.
+    def stage(self, name: str, df: DataFrame, fingerprint: str = "",
+              replace_schema: bool = True, partition_by: list[str] | None = None) -> Manifest:
+        """Write ``df`` as a new, not yet published version and return its manifest.
 
-        ``replace_schema=False`` refuses a schema different from the stored one. ``check`` gets
-        the staged DataFrame and may raise ``CheckFailedError`` to keep the old version current.
-        The row count comes from an observation on the write itself: one pass, no extra count.
+        ``replace_schema=False`` refuses a schema different from the stored one. The row count
+        comes from an observation on the write itself: one pass, no extra count.
         """
         if not replace_schema:
             stored = self.current(name)
@@ -153,12 +152,24 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         rows = int(observation.get.get("rows", 0))
-        staged = self.spark.read.schema(df.schema).parquet(path)
-        if check is not None:
-            check(staged)
-        manifest = Manifest(name, version, path, fingerprint, rows, df.schema.json(),
-                            int(time.time() * 1000))
-        self.spark.createDataFrame([tuple(manifest.__dict__.values())], MANIFEST_SCHEMA) \
+        return Manifest(name, version, path, fingerprint, rows, df.schema.json(), 0)
+
+    def commit(self, manifest: Manifest) -> Manifest:
+        """Publish a staged version: append its manifest, which readers then pick up."""
+        committed = Manifest(**{**manifest.__dict__, "committed_ms": int(time.time() * 1000)})
+        self.spark.createDataFrame([tuple(committed.__dict__.values())], MANIFEST_SCHEMA) \
             .coalesce(1).write.mode("errorifexists") \
-            .json(f"{self._table_dir(name)}/_manifests/{version}.json")
-        return manifest
+            .json(f"{self._table_dir(manifest.table)}/_manifests/{manifest.version}.json")
+        return committed
+
+    def write(self, name: str, df: DataFrame, fingerprint: str = "", replace_schema: bool = True,
+              check=None, partition_by: list[str] | None = None) -> Manifest:
+        """Stage ``df``, run ``check`` on the staged data, then publish it.
+
+        ``check`` gets the staged DataFrame and may raise ``CheckFailedError`` to keep the old
+        version current.
+        """
+        staged = self.stage(name, df, fingerprint, replace_schema, partition_by)
+        if check is not None:
+            check(self.read_manifest(staged))
+        return self.commit(staged)

@@ -21,4 +21,5 @@ def dataset(request):
 def test_matches_reference_sql(spark, dataset, name):
     folder, con = dataset
     df = getattr(jobs, name)(spark, folder)
-    assert_same(df, con, reference_sql(name))
+    ignore = {"transformed_at", "ingested_at"} if name.startswith("land_") else {"transformed_at"}
+    assert_same(df, con, reference_sql(name), ignore=ignore)
