@@ -7,9 +7,11 @@ unchanged) and then read the panel back from the store, as the question layer do
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from panelspark.plans import analytics, energy, ingest, quality
+from panelspark.plans import analytics, energy, ingest, quality, questions
 from panelspark.plans.refresh import panel_tables, refresh_panel
 from panelspark.sources import pages
 from panelspark.sources.feeds import read_table
@@ -275,3 +277,46 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def resume_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Finish whatever the last daily run left undone; rows of each table afterwards."""
     return ingest.rows_written(spark, ingest.run_daily(spark, folder, force=False))
+
+
+# The question layer.
+
+def sql_guard(spark: SparkSession, folder: str) -> DataFrame:
+    return questions.sql_guard(read_table(spark, folder, "question_log"))
+
+
+def chart_spec_parse(spark: SparkSession, folder: str) -> DataFrame:
+    return questions.chart_spec_parse(read_table(spark, folder, "question_log"))
+
+
+def question_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return questions.question_volume(read_table(spark, folder, "question_log"))
+
+
+def sql_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every admitted stored statement run against the serving panel, rows as JSON."""
+    tables = panel_tables(spark, folder)
+    manifest = tables.result.manifests["monthly_state_summary"]
+    run_dir = f"{tables.store.root}/sql_results/run-{uuid.uuid4().hex}"
+    return questions.execute_admitted(
+        spark, read_table(spark, folder, "question_log"),
+        lambda session: session.read.parquet(manifest.path), run_dir,
+        parallelism=spark.sparkContext.defaultParallelism)
+
+
+def result_shape(spark: SparkSession, folder: str) -> DataFrame:
+    """The display shape of each panel analysis the answer layer produces."""
+    panel = _panel(spark, folder)
+    results = {
+        "filtered_average": analytics.filtered_average(panel),
+        "trend_series": analytics.trend_series(panel),
+        "category_comparison": analytics.category_comparison(panel),
+        "grouped_comparison": analytics.grouped_comparison(panel),
+        "correlation_with_points": analytics.correlation_with_points(panel),
+        "seasonal_profile": analytics.seasonal_profile(panel),
+    }
+    shapes = [questions.result_shape(df, name) for name, df in results.items()]
+    out = shapes[0]
+    for s in shapes[1:]:
+        out = out.unionByName(s)
+    return out
