@@ -150,36 +150,48 @@ def weather_rejects(weather_obs: DataFrame) -> DataFrame:
                     F.lit(None).cast("string").alias("measure_text")))
 
 
-def weather_daily(weather_obs: DataFrame, as_of: dt.datetime) -> Typed:
-    """One row per (day, state) with six typed elements, zero fills and a mean temperature.
-
-    Per element the largest value over all of the state's stations and repeats is kept; a day
-    holding only unlisted elements still gives a row. One aggregation computes the pivot and the
-    latest load time together, with partial aggregation before the shuffle on (day, state), so a
-    hot state with many stations sends one partial row per day and task.
-    """
+def valid_weather_rows(weather_obs: DataFrame) -> DataFrame:
+    """Observations with a valid day, projected to what the daily pivot needs."""
     day = day_prefix(F.col("date"))
-    valid = weather_obs.select(day.alias("date"), "state", "datatype", "value", "ingested_at") \
+    return weather_obs.select(day.alias("date"), "state", "datatype", "value", "ingested_at") \
         .where(F.col("date").isNotNull())
-    pivoted = valid.groupBy("date", "state").agg(
-        *pivot_columns("datatype", {k: k for k in WEATHER_ELEMENTS}, "value", "max"),
-        F.max("ingested_at").alias("ingested_at"))
+
+
+def daily_maxima() -> list:
+    """Aggregates of one state-day: the largest value of each element, and the latest load."""
+    return [*pivot_columns("datatype", {k: k for k in WEATHER_ELEMENTS}, "value", "max"),
+            F.max("ingested_at").alias("ingested_at")]
+
+
+def type_daily(maxima: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Daily weather columns from per-element maxima: zero fills, decimals and mean temperature."""
     typed = {}
     for element, name in WEATHER_ELEMENTS.items():
         value = F.col(element)
         if element in ZERO_FILLED:
             value = F.coalesce(value, F.lit(0.0))
         typed[name] = double_to_decimal(value, 10, 2)
-    daily = pivoted.select(
+    daily = maxima.select(
         "date", "state", *[typed[n].alias(n) for n in WEATHER_ELEMENTS.values()], "ingested_at",
         F.year("date").alias("year"), F.month("date").alias("month"))
-    daily = daily.withColumns({
+    return daily.withColumns({
         "temperature_avg_f": F.coalesce(F.col("temperature_avg_f_reported"),
                                         midpoint(F.col("temperature_max_f"),
                                                  F.col("temperature_min_f"))),
         "transformed_at": run_time(as_of),
     })
-    return Typed(daily, weather_rejects(weather_obs))
+
+
+def weather_daily(weather_obs: DataFrame, as_of: dt.datetime) -> Typed:
+    """One row per (day, state) with six typed elements, zero fills and a mean temperature.
+
+    Per element the largest value over all of the state's stations and repeats is kept; a day
+    holding only unlisted elements still gives a row. One aggregation computes the pivot and the
+    latest load time together, with partial aggregation before the shuffle on (day, state), so a
+    hot state with many stations sends one partial row per day and task.
+    """
+    maxima = valid_weather_rows(weather_obs).groupBy("date", "state").agg(*daily_maxima())
+    return Typed(type_daily(maxima, as_of), weather_rejects(weather_obs))
 
 
 def _dec2(c):
