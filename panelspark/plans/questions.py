@@ -92,15 +92,16 @@ def _runnable(text: str) -> str:
 
 def execute_admitted(spark: SparkSession, question_log: DataFrame,
                      panel_loader: Callable[[SparkSession], DataFrame], results_dir: str,
-                     parallelism: int = 8) -> DataFrame:
+                     parallelism: int = 8, batch_size: int = 16) -> DataFrame:
     """Run every admitted statement against the panel; one row per question and result row.
 
     Distinct statement texts are collected (they are query texts, not data) and each is planned
     once, in a separate session whose only table is the panel (opened by ``panel_loader``), where
-    SQL directly on files is switched off and arithmetic errors give NULL. Statements run as
-    concurrent jobs, each writing its rows as JSON (so results of any shape share one table) to
-    its own folder under ``results_dir``; a statement that fails yields one row with its error.
-    The folder is then read back as one table and joined to the questions that asked it.
+    SQL directly on files is switched off and arithmetic errors give NULL. A statement that does
+    not plan yields one row with its error. Planned statements run in batches, each batch one
+    job writing its rows as JSON (so results of any shape share one table) to its own folder
+    under ``results_dir``; batches run concurrently, and a batch that fails at run time is
+    retried one statement at a time so only the failing statement reports an error.
     """
     guarded = sql_guard(question_log).where(F.col("is_query")) \
         .withColumn("statement_id", F.sha2("clean_sql", 256))
@@ -114,28 +115,49 @@ def execute_admitted(spark: SparkSession, question_log: DataFrame,
     session.conf.set("spark.sql.ansi.enabled", "false")
     panel_loader(session).createOrReplaceTempView(PANEL_TABLE)
 
-    def run(item: tuple[str, str]) -> None:
-        statement_id, text = item
-        target = f"{results_dir}/statement_id={statement_id}"
+    planned: list[DataFrame] = []
+    errors: list[tuple[str, str]] = []
+    for statement_id, text in texts:
         try:
             if any(re.search(rf"\b{f}\s*\(", text.lower()) for f in FORBIDDEN_CALLS):
                 raise PermissionError("refused: calls a function outside the engine")
             df = session.sql(_runnable(text))
             row = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))
-            df.select(row.alias("row_json"), F.lit(None).cast("string").alias("error")) \
-                .write.parquet(target)
-        except Exception as exc:  # a failing statement becomes a result row, not a job failure
-            session.createDataFrame([(None, f"{type(exc).__name__}: {str(exc)[:300]}")],
-                                    "row_json string, error string") \
-                .coalesce(1).write.mode("overwrite").parquet(target)
-
+            planned.append(df.select(F.lit(statement_id).alias("statement_id"),
+                                     row.alias("row_json"), F.lit(None).cast("string")
+                                     .alias("error")))
+        except Exception as exc:  # a statement that does not plan becomes an error row
+            errors.append((statement_id, f"{type(exc).__name__}: {str(exc)[:300]}"))
+
+    def write_batch(item: tuple[int, list[DataFrame]]) -> None:
+        index, frames = item
+        target = f"{results_dir}/batch={index}"
+        union = frames[0]
+        for extra in frames[1:]:
+            union = union.unionByName(extra)
+        try:
+            union.write.mode("overwrite").parquet(target)
+        except Exception:  # rerun statement by statement so one failure stays one error row
+            for j, frame in enumerate(frames):
+                one = f"{target}-{j}"
+                try:
+                    frame.write.mode("overwrite").parquet(one)
+                except Exception as exc:
+                    sid = frame.select("statement_id").first()
+                    session.createDataFrame(
+                        [(sid[0] if sid else None, None, f"{type(exc).__name__}: {str(exc)[:300]}")],
+                        "statement_id string, row_json string, error string") \
+                        .write.mode("overwrite").parquet(one)
+
+    batches = [(i // batch_size, planned[i:i + batch_size])
+               for i in range(0, len(planned), batch_size)]
+    session.createDataFrame([(sid, None, err) for sid, err in errors],
+                            "statement_id string, row_json string, error string") \
+        .coalesce(1).write.mode("overwrite").parquet(f"{results_dir}/batch=errors")
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        list(pool.map(run, texts))
-    schema = "row_json string, error string, statement_id string"
-    if texts:
-        out = spark.read.schema(schema).parquet(results_dir)
-    else:
-        out = spark.createDataFrame([], schema)
+        list(pool.map(write_batch, batches))
+    out = spark.read.schema("statement_id string, row_json string, error string") \
+        .option("recursiveFileLookup", "true").parquet(results_dir)
     return guarded.select("question_id", "statement_id").join(out, "statement_id") \
         .select("question_id", "statement_id", "row_json", "error")
 

@@ -42,7 +42,8 @@ def upsert_partitions(spark: SparkSession, path: str, fresh: DataFrame, keys: Se
     current = read_or_empty(spark, path, schema).join(touched, list(partitions), "left_semi")
     kept = match_keys(current, fresh, keys, "left_anti")
     kept.unionByName(fresh).write.mode("overwrite").parquet(staging)
-    spark.read.schema(schema).parquet(staging).write.mode("overwrite") \
+    # One task per touched month writes that month's file, instead of one file per task.
+    spark.read.schema(schema).parquet(staging).repartition(*partitions).write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
 
 
