@@ -37,8 +37,7 @@ def double_to_decimal(value: Column, precision: int, scale: int) -> Column:
 
 def strict_month(text: Column) -> Column:
     """The first day of the month written exactly as yyyy-MM, else NULL."""
-    return F.when(text.rlike(STRICT_MONTH),
-                  F.try_to_date(F.concat(text, F.lit("-01")), "yyyy-MM-dd"))
+    return F.when(text.rlike(STRICT_MONTH), F.concat(text, F.lit("-01")).try_cast("date"))
 
 
 def day_prefix(text: Column) -> Column:
@@ -48,7 +47,8 @@ def day_prefix(text: Column) -> Column:
     both read as 2023-02-03, while ``2023/02/03`` and ``2023-02-31`` do not parse.
     """
     prefix = F.substring(text, 1, 10)
-    return F.when(prefix.rlike(STRICT_DAY), F.try_to_date(prefix, "yyyy-MM-dd"))
+    # The pattern fixes the shape; the cast then rejects impossible days such as 02-31.
+    return F.when(prefix.rlike(STRICT_DAY), prefix.try_cast("date"))
 
 
 def measure_problem(text: Column, typed: Column) -> Column:

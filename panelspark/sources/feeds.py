@@ -52,9 +52,22 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Ensure at least one input partition per core before heavy per-row work.
+
+    A large input arrives in many splits and is left alone. A table packed into fewer splits
+    than the cluster has cores (a single Parquet row group, say) would parse on one core, so it
+    is dealt round-robin across the cores once; filters and column pruning still reach the scan.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one raw table of ``folder`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read one raw table of ``folder`` with its declared schema, spread across the cores."""
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name)))
 
 
 @dataclass(frozen=True)
