@@ -34,20 +34,17 @@ log = logging.getLogger("panelspark.streaming.panel")
 MONTH = ["year", "month"]
 SCHEMAS = {"prices": PRICE_FEED, "generation": GENERATION_FEED, "weather": WEATHER_OBS}
 MAXIMA = list(energy.WEATHER_ELEMENTS)
-# Keep microseconds when load times travel through the tagged stream's JSON payload.
-JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def tagged(stream: DataFrame, feed: str) -> DataFrame:
-    """One feed's stream as (feed, payload) rows, so the three feeds can share one stream."""
-    return stream.select(F.lit(feed).alias("feed"),
-                         F.to_json(F.struct(*stream.columns), JSON_OPTIONS).alias("payload"))
+    """One feed's stream with a ``feed`` tag; the feeds' columns agree wherever names meet, so
+    the three streams union by name into one wide stream with no serialization."""
+    return stream.withColumn("feed", F.lit(feed))
 
 
 def _rows(batch: DataFrame, feed: str) -> DataFrame:
-    schema = SCHEMAS[feed]
-    return batch.where(F.col("feed") == feed) \
-        .select(F.from_json("payload", schema, JSON_OPTIONS).alias("r")).select("r.*")
+    """One feed's rows of a micro-batch, with exactly that feed's columns."""
+    return batch.where(F.col("feed") == feed).select(*SCHEMAS[feed].fieldNames())
 
 
 class PanelTables:
@@ -80,7 +77,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables:
         prices = energy.clean_prices(_rows(batch, "prices"), moment)
         generation = energy.clean_generation(_rows(batch, "generation"), moment)
         for rows, name in ((prices.rows, "silver_prices"), (generation.rows, "silver_generation")):
-            rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
+            rows.withColumn("batch_id", F.lit(batch_id)).repartition("year", "month") \
+                .write.mode("overwrite") \
                 .option("partitionOverwriteMode", "dynamic") \
                 .partitionBy("year", "month", "batch_id").parquet(getattr(tables, name))
         weather = _rows(batch, "weather")
@@ -141,8 +139,9 @@ def start_panel_stream(spark: SparkSession, prices: DataFrame, generation: DataF
                        as_of: dt.datetime | None = None) -> StreamingQuery:
     """Start the panel stream over three feed streams; tables live under ``root``."""
     tables = PanelTables(root)
-    merged = tagged(prices, "prices").unionByName(tagged(generation, "generation")) \
-        .unionByName(tagged(weather, "weather"))
+    merged = tagged(prices, "prices") \
+        .unionByName(tagged(generation, "generation"), allowMissingColumns=True) \
+        .unionByName(tagged(weather, "weather"), allowMissingColumns=True)
     return merged.writeStream.option("checkpointLocation", checkpoint) \
         .foreachBatch(lambda b, i: process_batch(spark, b, i, tables, as_of)).start()
 
