@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelspark.plans import analytics, energy, ingest, quality, questions
+from panelspark.plans import analytics, answers, energy, ingest, quality, questions
 from panelspark.plans.refresh import panel_tables, refresh_panel
 from panelspark.sources import pages
 from panelspark.sources.feeds import read_table
@@ -320,3 +320,26 @@ def result_shape(spark: SparkSession, folder: str) -> DataFrame:
     for s in shapes[1:]:
         out = out.unionByName(s)
     return out
+
+
+def _run_stored_statements(spark: SparkSession, folder: str):
+    tables = panel_tables(spark, folder)
+    manifest = tables.result.manifests["monthly_state_summary"]
+    run_dir = f"{tables.store.root}/sql_results/run-{uuid.uuid4().hex}"
+    log = read_table(spark, folder, "question_log")
+    guarded, results = questions.run_statements(
+        spark, log, lambda session: session.read.parquet(manifest.path), run_dir,
+        parallelism=spark.sparkContext.defaultParallelism)
+    return log, guarded, results
+
+
+def answer_interpretation(spark: SparkSession, folder: str) -> DataFrame:
+    """A rule-based written answer for every admitted stored question, from its result rows."""
+    _, guarded, results = _run_stored_statements(spark, folder)
+    return answers.answer_interpretation(guarded, results)
+
+
+def answer_question(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored question end to end: guard, execution, chart and answer."""
+    log, guarded, results = _run_stored_statements(spark, folder)
+    return answers.answer_question(log, guarded, questions.chart_spec_parse(log), results)

@@ -93,7 +93,17 @@ def _runnable(text: str) -> str:
 def execute_admitted(spark: SparkSession, question_log: DataFrame,
                      panel_loader: Callable[[SparkSession], DataFrame], results_dir: str,
                      parallelism: int = 8, batch_size: int = 16) -> DataFrame:
-    """Run every admitted statement against the panel; one row per question and result row.
+    """Run every admitted statement against the panel; one row per question and result row."""
+    guarded, out = run_statements(spark, question_log, panel_loader, results_dir, parallelism,
+                                  batch_size)
+    return guarded.select("question_id", "statement_id").join(out, "statement_id") \
+        .select("question_id", "statement_id", "row_json", "error")
+
+
+def run_statements(spark: SparkSession, question_log: DataFrame,
+                   panel_loader: Callable[[SparkSession], DataFrame], results_dir: str,
+                   parallelism: int = 8, batch_size: int = 16) -> tuple[DataFrame, DataFrame]:
+    """Run each distinct admitted statement once; return the guard rows and statement results.
 
     Distinct statement texts are collected (they are query texts, not data) and each is planned
     once, in a separate session whose only table is the panel (opened by ``panel_loader``), where
@@ -158,8 +168,7 @@ def execute_admitted(spark: SparkSession, question_log: DataFrame,
         list(pool.map(write_batch, batches))
     out = spark.read.schema("statement_id string, row_json string, error string") \
         .option("recursiveFileLookup", "true").parquet(results_dir)
-    return guarded.select("question_id", "statement_id").join(out, "statement_id") \
-        .select("question_id", "statement_id", "row_json", "error")
+    return guarded, out
 
 
 # Column names that mark a time axis, finest last, and names that mark a coefficient.
