@@ -293,14 +293,20 @@ def question_volume(spark: SparkSession, folder: str) -> DataFrame:
     return questions.question_volume(read_table(spark, folder, "question_log"))
 
 
+def _panel_loader(manifest):
+    """Open the published panel in another session, in about one partition per million rows,
+    so the many small statements run against it do not each fan out over tiny splits."""
+    parts = max(1, -(-manifest.rows // 1_000_000))
+    return lambda session: session.read.parquet(manifest.path).coalesce(parts)
+
+
 def sql_query(spark: SparkSession, folder: str) -> DataFrame:
     """Every admitted stored statement run against the serving panel, rows as JSON."""
     tables = panel_tables(spark, folder)
     manifest = tables.result.manifests["monthly_state_summary"]
     run_dir = f"{tables.store.root}/sql_results/run-{uuid.uuid4().hex}"
     return questions.execute_admitted(
-        spark, read_table(spark, folder, "question_log"),
-        lambda session: session.read.parquet(manifest.path), run_dir,
+        spark, read_table(spark, folder, "question_log"), _panel_loader(manifest), run_dir,
         parallelism=spark.sparkContext.defaultParallelism)
 
 
@@ -328,7 +334,7 @@ def _run_stored_statements(spark: SparkSession, folder: str):
     run_dir = f"{tables.store.root}/sql_results/run-{uuid.uuid4().hex}"
     log = read_table(spark, folder, "question_log")
     guarded, results = questions.run_statements(
-        spark, log, lambda session: session.read.parquet(manifest.path), run_dir,
+        spark, log, _panel_loader(manifest), run_dir,
         parallelism=spark.sparkContext.defaultParallelism)
     return log, guarded, results
 

@@ -123,7 +123,9 @@ def run_statements(spark: SparkSession, question_log: DataFrame,
     # Generated statements are not ours to fix: arithmetic on bad rows (CORR over a constant
     # column, a zero divisor) gives NULL instead of failing the statement.
     session.conf.set("spark.sql.ansi.enabled", "false")
-    panel_loader(session).createOrReplaceTempView(PANEL_TABLE)
+    # Every statement scans the panel; keep it cached (spilling to disk if large) for the run.
+    panel = panel_loader(session).persist()
+    panel.createOrReplaceTempView(PANEL_TABLE)
 
     planned: list[DataFrame] = []
     errors: list[tuple[str, str]] = []
@@ -166,6 +168,7 @@ def run_statements(spark: SparkSession, question_log: DataFrame,
         .coalesce(1).write.mode("overwrite").parquet(f"{results_dir}/batch=errors")
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         list(pool.map(write_batch, batches))
+    panel.unpersist()
     out = spark.read.schema("statement_id string, row_json string, error string") \
         .option("recursiveFileLookup", "true").parquet(results_dir)
     return guarded, out
