@@ -10,9 +10,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelspark.plans import analytics, answers, energy, ingest, quality, questions
-from panelspark.plans.refresh import panel_tables, refresh_panel
+from panelspark.plans.refresh import panel_tables, raw_fingerprints, refresh_panel
 from panelspark.sources import pages
 from panelspark.sources.feeds import read_table
 
@@ -302,12 +303,9 @@ def _panel_loader(manifest):
 
 def sql_query(spark: SparkSession, folder: str) -> DataFrame:
     """Every admitted stored statement run against the serving panel, rows as JSON."""
-    tables = panel_tables(spark, folder)
-    manifest = tables.result.manifests["monthly_state_summary"]
-    run_dir = f"{tables.store.root}/sql_results/run-{uuid.uuid4().hex}"
-    return questions.execute_admitted(
-        spark, read_table(spark, folder, "question_log"), _panel_loader(manifest), run_dir,
-        parallelism=spark.sparkContext.defaultParallelism)
+    _, guarded, results = _run_stored_statements(spark, folder)
+    return guarded.select("question_id", "statement_id").join(results, "statement_id") \
+        .select("question_id", "statement_id", "row_json", "error")
 
 
 def result_shape(spark: SparkSession, folder: str) -> DataFrame:
@@ -328,14 +326,32 @@ def result_shape(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+# Statement results already written in this session, by panel version and question log.
+_STATEMENT_RUNS: dict[tuple, str] = {}
+
+
 def _run_stored_statements(spark: SparkSession, folder: str):
+    """Run the admitted stored statements once per panel version and question log.
+
+    Results are written to the store, so later questions about the same panel and log (the
+    answers, end-to-end answering) read them instead of running every statement again.
+    """
     tables = panel_tables(spark, folder)
     manifest = tables.result.manifests["monthly_state_summary"]
-    run_dir = f"{tables.store.root}/sql_results/run-{uuid.uuid4().hex}"
     log = read_table(spark, folder, "question_log")
+    log_fp = raw_fingerprints(spark, folder, ["question_log"])["question_log"]
+    key = (id(spark), manifest.version, log_fp)
+    guarded = questions.sql_guard(log).where(F.col("is_query")) \
+        .withColumn("statement_id", F.sha2("clean_sql", 256))
+    if key in _STATEMENT_RUNS:
+        results = spark.read.schema("statement_id string, row_json string, error string") \
+            .option("recursiveFileLookup", "true").parquet(_STATEMENT_RUNS[key])
+        return log, guarded, results
+    run_dir = f"{tables.store.root}/sql_results/run-{uuid.uuid4().hex}"
     guarded, results = questions.run_statements(
         spark, log, _panel_loader(manifest), run_dir,
         parallelism=spark.sparkContext.defaultParallelism)
+    _STATEMENT_RUNS[key] = run_dir
     return log, guarded, results
 
 
