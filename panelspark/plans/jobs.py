@@ -365,3 +365,15 @@ def answer_question(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored question end to end: guard, execution, chart and answer."""
     log, guarded, results = _run_stored_statements(spark, folder)
     return answers.answer_question(log, guarded, questions.chart_spec_parse(log), results)
+
+
+def degree_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Heating and cooling degree days (base 65°F) per state-month."""
+    return quality.degree_days(_tables(spark, folder).read("weather_daily"))
+
+
+def panel_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest month per area in each typed feed, the weather and the panel."""
+    t = _tables(spark, folder)
+    return quality.panel_freshness(t.read("silver_prices"), t.read("silver_generation"),
+                                   t.read("weather_daily"), t.read("monthly_state_summary"))

@@ -190,3 +190,40 @@ def approx_price_quantiles(silver_prices: DataFrame, accuracy: int = 10000) -> D
         F.count(F.lit(1)).alias("n_rows"), q.alias("q")).select(
         "sectorid", "year", "n_rows", F.col("q")[0].cast("double").alias("p50"),
         F.col("q")[1].cast("double").alias("p90"))
+
+
+def degree_days(daily: DataFrame, base_f: float = 65.0) -> DataFrame:
+    """Heating and cooling degree days per state-month from the daily mean temperature.
+
+    A day contributes ``base - mean`` heating degrees when colder than the base and
+    ``mean - base`` cooling degrees when warmer; days without a mean are skipped and counted
+    apart, so thin months are visible.
+    """
+    t = F.col("temperature_avg_f")
+    base = F.lit(base_f).cast("decimal(10,2)")
+    return daily.groupBy("state", "year", "month").agg(
+        F.sum(F.greatest(base - t, F.lit(0))).cast("decimal(12,2)").alias("heating_degree_days"),
+        F.sum(F.greatest(t - base, F.lit(0))).cast("decimal(12,2)").alias("cooling_degree_days"),
+        F.count(t).alias("days_used"))
+
+
+def panel_freshness(silver_prices: DataFrame, silver_generation: DataFrame, daily: DataFrame,
+                    panel: DataFrame) -> DataFrame:
+    """Per area: the latest month in each typed feed and in the panel, and the latest weather day.
+
+    Each input is reduced to one row per area before the joins, so the joins are at the area
+    grain whatever the feed sizes.
+    """
+    prices = silver_prices.groupBy("state").agg(F.max("period_date").alias("last_price_month"))
+    gen = silver_generation.groupBy("state").agg(
+        F.max("period_date").alias("last_generation_month"))
+    weather = daily.groupBy("state").agg(F.max("date").alias("last_weather_day"))
+    served = panel.groupBy("state").agg(
+        F.max(F.make_date("year", "month", F.lit(1))).alias("last_panel_month"))
+    out = prices.join(gen, "state", "full").join(weather, "state", "full") \
+        .join(served, "state", "full")
+    return out.select(
+        "state", "last_price_month", "last_generation_month", "last_weather_day",
+        "last_panel_month",
+        F.months_between(F.col("last_price_month"), F.trunc("last_weather_day", "month"))
+        .cast("int").alias("weather_months_behind"))
