@@ -35,20 +35,6 @@ def widen(df: DataFrame, keys: Sequence[str], category: str, mapping: Mapping[st
     return df.groupBy(*keys).agg(*pivot_columns(category, mapping, measure, agg), *extra)
 
 
-def widen_over(df: DataFrame, keys: Sequence[str], category: str, mapping: Mapping[str, str],
-               measure: str, agg: str = "sum") -> DataFrame:
-    """Like ``widen`` but keeps every input row, adding each group's pivot cells as window columns.
-
-    Used when the output grain is the input rows of one category (a spine) rather than the key.
-    """
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*keys)
-    fn = AGGREGATES[agg]
-    return df.select("*", *[fn(F.when(F.col(category) == F.lit(value), F.col(measure))).over(w)
-                            .alias(name) for value, name in mapping.items()])
-
-
 def unpivot_columns(df: DataFrame, ids: Sequence[str], columns: Mapping[str, str],
                     name_col: str, value_col: str) -> DataFrame:
     """Wide to long: one row per input row and listed column, labelled by ``columns[col]``."""
