@@ -163,7 +163,7 @@ class Refresher:
 def _check_panel_grain(staged: DataFrame) -> None:
     """Report state-months with more than one panel row before the panel is published.
 
-    Repeated all-sector rows are part of the panel's contract, so they are logged rather than
+    Repeated all-sector rows are part of the panel's definition, so they are logged rather than
     refused; a panel with no key columns at all is refused.
     """
     if not set(energy.KEYS) <= set(staged.columns):

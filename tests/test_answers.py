@@ -1,4 +1,6 @@
-"""Written answers follow the rules: comparison, coefficient strength and imbalance caveat."""
+"""Written answers follow the rules: comparison, coefficient strength and imbalance caveat.
+
+The result rows below are made up for the test."""
 
 from __future__ import annotations
 
