@@ -52,7 +52,7 @@ def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw row that could not be typed, with its feed and reason."""
     t = _tables(spark, folder)
     return t.read("price_rejects").unionByName(t.read("generation_rejects")) \
-        .unionByName(t.read("weather_rejects"))
+        .unionByName(t.read("weather_rejects")).select(*energy.REJECT_COLUMNS)
 
 
 def sector_prices_wide(spark: SparkSession, folder: str) -> DataFrame:
