@@ -63,6 +63,12 @@ def raw_fingerprints(spark: SparkSession, folder: str, names: Sequence[str]) ->
     return {n: fingerprint_of(folder, n, *found.get(n, (None, 0))) for n in names}
 
 
+def clustered(df: DataFrame) -> DataFrame:
+    """Sort each output file by (year, month, state), without a shuffle, so Parquet min/max
+    statistics let readers filtering on a year or month skip most row groups."""
+    return df.sortWithinPartitions("year", "month", "state")
+
+
 @dataclass
 class Step:
     """One published table: its inputs (raw table names or earlier steps) and how to build it."""
@@ -185,9 +191,9 @@ def panel_steps(as_of: dt.datetime, price_input: str = "price_feed",
                        lambda i: energy.clean_generation(i[generation_input], as_of).rows)]
     weather = [
         Step("weather_daily", [weather_input],
-             lambda i: energy.weather_daily(i[weather_input], as_of).rows),
+             lambda i: clustered(energy.weather_daily(i[weather_input], as_of).rows)),
         Step("weather_monthly", ["weather_daily"],
-             lambda i: energy.weather_monthly(i["weather_daily"], as_of)),
+             lambda i: clustered(energy.weather_monthly(i["weather_daily"], as_of))),
     ]
     # Rejects read only the raw columns they report, so they run as their own chain.
     rejects = [
@@ -200,8 +206,8 @@ def panel_steps(as_of: dt.datetime, price_input: str = "price_feed",
     ]
     final = [Step("monthly_state_summary",
                   ["silver_prices", "weather_monthly", "silver_generation"],
-                  lambda i: energy.monthly_state_summary(i["silver_prices"], i["weather_monthly"],
-                                                         i["silver_generation"], as_of),
+                  lambda i: clustered(energy.monthly_state_summary(
+                      i["silver_prices"], i["weather_monthly"], i["silver_generation"], as_of)),
                   check=_check_panel_grain)]
     return [prices, generation, weather, rejects], final
 
