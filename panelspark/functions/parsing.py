@@ -59,3 +59,8 @@ def measure_problem(text: Column, typed: Column) -> Column:
 def midpoint(high: Column, low: Column, precision: int = 10, scale: int = 2) -> Column:
     """(high + low) / 2 on decimals, rounded half away from zero to ``scale`` places."""
     return ((high + low) / F.lit(2)).try_cast(DecimalType(precision, scale))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.functions.parsing import day_prefix
+from panelspark.functions.parsing import day_prefix, utc_date
 from panelspark.operators.ranking import top_k
 
 
@@ -63,7 +63,7 @@ def station_activity(weather_obs: DataFrame, stations: DataFrame) -> DataFrame:
 def weather_arrival_lag(weather_obs: DataFrame, late_after_days: int = 30) -> DataFrame:
     """Per state, how many days after their day observations were loaded."""
     obs = valid_observations(weather_obs).withColumn(
-        "lag", F.datediff(F.to_date("ingested_at"), F.col("day")))
+        "lag", F.datediff(utc_date(F.col("ingested_at")), F.col("day")))
     return obs.groupBy("state").agg(
         F.count(F.lit(1)).alias("rows"), F.max("lag").cast("int").alias("max_lag_days"),
         F.count_if(F.col("lag") > late_after_days).alias("late_rows"),

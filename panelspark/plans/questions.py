@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelspark.functions.parsing import utc_date
+
 # Unicode comparison signs that generated SQL sometimes carries, and their ASCII operators.
 UNICODE_OPERATORS = {"≥": ">=", "≤": "<=", "≠": "!="}
 READ_ONLY_FIRST_WORDS = ("SELECT", "WITH")
@@ -79,7 +81,7 @@ def question_volume(question_log: DataFrame) -> DataFrame:
     charts = chart_spec_parse(question_log).select("question_id", "drawn")
     rows = question_log.select("question_id", "asked_at", "session_id") \
         .join(guarded, "question_id").join(charts, "question_id")
-    return rows.groupBy(F.to_date("asked_at").alias("day")).agg(
+    return rows.groupBy(utc_date(F.col("asked_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("questions"), F.count_distinct("session_id").alias("sessions"),
         F.count_if(F.col("verdict") != "query").alias("refused"),
         F.count_if(F.col("drawn")).alias("charts"))
