@@ -112,8 +112,11 @@ class PagedFeedReader(DataSourceReader):
         o = self.options
         params = [("frequency", o.get("frequency", "monthly")), ("data[0]", o["measure"]),
                   ("start", o.get("start", "2020-01")),
-                  ("sort[0][column]", "period"), ("sort[0][direction]", "asc"),
                   ("offset", str(partition.offset)), ("length", str(self.page_size))]
+        # Sorting on the full record key (not the period alone) keeps offsets stable, so pages
+        # neither repeat nor skip records between requests.
+        for i, column in enumerate(o.get("sort", "period").split(",")):
+            params += [(f"sort[{i}][column]", column.strip()), (f"sort[{i}][direction]", "asc")]
         for column, values in json.loads(o.get("facets", "{}")).items():
             params += [(f"facets[{column}][]", v) for v in values]
         if o.get("api_key"):
@@ -129,8 +132,9 @@ class PagedFeedSource(DataSource):
     """``spark.read.format("paged_feed")``: pages of an offset-paged monthly API as rows.
 
     Options: url, feed, measure, request_id, page_size (5000), pages per wave (8), first_page,
-    start (2020-01), facets (JSON object of column to list of values), api_key, timeout,
-    recorded (a folder of recorded pages instead of the network).
+    start (2020-01), sort (comma-separated key columns, e.g. ``period,stateid,sectorid``),
+    facets (JSON object of column to list of values), api_key, timeout, recorded (a folder of
+    recorded pages instead of the network).
     """
 
     @classmethod
