@@ -78,94 +78,117 @@ def grain_violations(spark: SparkSession, folder: str) -> DataFrame:
 # Analyses of the panel.
 
 def filtered_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean residential price over TX rows of 2023, with the count of values used."""
     return analytics.filtered_average(_panel(spark, folder))
 
 
 def correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson's r of mean temperature and residential price over the 2023 panel rows."""
     return analytics.correlation(_panel(spark, folder))
 
 
 def correlation_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson's r of mean temperature and residential price within each state."""
     return analytics.correlation_by_group(_panel(spark, folder))
 
 
 def correlation_with_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2023 temperature and residential-price pairs beside their overall coefficient."""
     return analytics.correlation_with_points(_panel(spark, folder))
 
 
 def correlation_strength(spark: SparkSession, folder: str) -> DataFrame:
+    """Label each coefficient weak, moderate or strong, and positive, negative or none."""
     return analytics.correlation_strength(analytics.correlation_by_group(_panel(spark, folder)))
 
 
 def group_imbalance(spark: SparkSession, folder: str) -> DataFrame:
+    """Price by generation profile, flagged when group sizes differ threefold or more."""
     return analytics.group_imbalance(_panel(spark, folder))
 
 
 def trend_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean price and state count per month across states, in time order: a line chart."""
     return analytics.trend_series(_panel(spark, folder))
 
 
 def category_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per state in 2023 with its mean all-sector price: a bar chart."""
     return analytics.category_comparison(_panel(spark, folder))
 
 
 def grouped_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean price per year and generation profile, with the year as text: a grouped bar chart."""
     return analytics.grouped_comparison(_panel(spark, folder))
 
 
 def price_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state's yearly mean price beside the previous calendar year's, and the change."""
     return analytics.price_year_over_year(_panel(spark, folder))
 
 
 def rolling_12m_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing twelve-calendar-month mean of each state's monthly all-sector price."""
     return analytics.rolling_12m_price(_panel(spark, folder))
 
 
 def seasonal_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean price and temperature per state and calendar month across years."""
     return analytics.seasonal_profile(_panel(spark, folder))
 
 
 def top_states_by_price(spark: SparkSession, folder: str) -> DataFrame:
+    """States ranked by mean price within each year, ranks up to ``k`` (ties share a rank)."""
     return analytics.top_states_by_price(_panel(spark, folder))
 
 
 def price_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-to-month spread of each state's price: mean, sample deviation and their ratio."""
     return analytics.price_volatility(_panel(spark, folder))
 
 
 def panel_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill rate and range of every measure column, in one pass over the panel."""
     return analytics.panel_profile(_panel(spark, folder))
 
 
 def panel_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first ``k`` panel rows by state, year, month and price."""
     return analytics.panel_preview(_panel(spark, folder))
 
 
 def panel_match_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year, panel rows that found no weather, no generation or no sector prices."""
     return analytics.panel_match_summary(_panel(spark, folder))
 
 
 def renewable_share_price_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year, Pearson's r between the renewable share of generation and the price."""
     return analytics.renewable_share_price_correlation(_panel(spark, folder))
 
 
 def price_temp_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state, the least-squares line of price on mean temperature and its r squared."""
     return analytics.price_temp_regression(_panel(spark, folder))
 
 
 def snow_month_price_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Residential price in months with and without snow days, with the imbalance flag."""
     return analytics.snow_month_price_gap(_panel(spark, folder))
 
 
 def generation_mix_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state-month's six fuels as shares of their (non-NULL) total."""
     return analytics.generation_mix_share(generation_wide(spark, folder))
 
 
 def generation_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Total generation per month and fuel across areas, with the number of areas reporting."""
     return analytics.generation_trend(generation_wide(spark, folder))
 
 
 def weather_generation_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state and pair, Pearson's r between a weather measure and its generation measure."""
     t = _tables(spark, folder)
     return analytics.weather_generation_correlation(
         t.read("weather_monthly"), energy.generation_wide(t.read("silver_generation")))
@@ -174,99 +197,121 @@ def weather_generation_correlation(spark: SparkSession, folder: str) -> DataFram
 # Feed quality and weather analyses.
 
 def conflicting_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """(station, day, element) keys reported with more than one distinct non-NULL value."""
     return quality.conflicting_observations(read_table(spark, folder, "weather_obs"))
 
 
 def weather_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state-month of daily weather: days observed, days missing and stations reporting."""
     return quality.weather_coverage(_tables(spark, folder).read("weather_daily"),
                                     read_table(spark, folder, "weather_obs"))
 
 
 def station_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per station sending rows: volume, days covered, span, elements and listing."""
     return quality.station_activity(read_table(spark, folder, "weather_obs"),
                                     read_table(spark, folder, "stations"))
 
 
 def weather_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state, how many days after their day observations were loaded."""
     return quality.weather_arrival_lag(read_table(spark, folder, "weather_obs"))
 
 
 def approx_distinct_station_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state, an HLL estimate of distinct (station, day) pairs."""
     return quality.approx_distinct_station_days(read_table(spark, folder, "weather_obs"))
 
 
 def hottest_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``k`` hottest state-days by daily high, earliest day then state on ties."""
     return quality.hottest_days(_tables(spark, folder).read("weather_daily"))
 
 
 def hottest_month_per_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state's month with the highest mean daily high, the earliest on ties."""
     return quality.hottest_month_per_state(_tables(spark, folder).read("weather_monthly"))
 
 
 def weather_anomaly(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state-month's mean temperature against that state's normal for the calendar month."""
     return quality.weather_anomaly(_tables(spark, folder).read("weather_monthly"))
 
 
 def price_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Price records the feed revised: same month, area and sector with different prices."""
     return quality.price_revisions(_tables(spark, folder).read("silver_prices"))
 
 
 def generation_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Generation records the feed revised: same month, area, sector and fuel, new values."""
     return quality.generation_revisions(_tables(spark, folder).read("silver_generation"))
 
 
 def raw_duplicate_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw table: rows, distinct rows (all columns, NULLs equal) and repeated rows."""
     return quality.raw_duplicate_counts(
         {n: read_table(spark, folder, n) for n in ("price_feed", "generation_feed", "weather_obs")})
 
 
 def period_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest and latest period and row count of the typed prices, generation and weather."""
     t = _tables(spark, folder)
     return quality.period_bounds(t.read("silver_prices"), t.read("silver_generation"),
                                  t.read("weather_daily"))
 
 
 def latest_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``k`` newest typed price records."""
     return quality.latest_prices(_tables(spark, folder).read("silver_prices"))
 
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sector and year, the exact row count and approximate median and 90th percentile."""
     return quality.approx_price_quantiles(_tables(spark, folder).read("silver_prices"))
 
 
 # Archived pages, landing and the daily job.
 
 def unwrap_envelope(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: whether the body is a JSON object, its record count and its reported total."""
     return pages.unwrap_envelope(read_table(spark, folder, "feed_pages"))
 
 
 def page_stop_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """The generation stop rules applied to every paged EIA request, one row per examined page."""
     return pages.page_stop_reconcile(read_table(spark, folder, "feed_pages"))
 
 
 def fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per weather request: ok or failed, pages and records returned, and the first failure."""
     return pages.fetch_outcomes(read_table(spark, folder, "feed_pages")).drop("failed_at")
 
 
 def request_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listed station paired with each half-year window from ``first_year`` to ``end_date``."""
     return pages.request_grid(read_table(spark, folder, "stations"))
 
 
 def missing_weather_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Planned windows without a successful request, with attempts and the latest failure status."""
     return pages.missing_weather_windows(
         pages.request_grid(read_table(spark, folder, "stations")),
         pages.fetch_outcomes(read_table(spark, folder, "feed_pages")))
 
 
 def land_price_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Land one feed from the folder's pages into its raw table and return the landed rows."""
     return ingest.landing(spark, folder, "bronze_prices")
 
 
 def land_generation_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Land one feed from the folder's pages into its raw table and return the landed rows."""
     return ingest.landing(spark, folder, "bronze_generation")
 
 
 def land_weather_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Land one feed from the folder's pages into its raw table and return the landed rows."""
     return ingest.landing(spark, folder, "bronze_weather")
 
 
@@ -283,14 +328,17 @@ def resume_refresh(spark: SparkSession, folder: str) -> DataFrame:
 # The question layer.
 
 def sql_guard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per question: the cleaned SQL and whether it is a single read-only query."""
     return questions.sql_guard(read_table(spark, folder, "question_log"))
 
 
 def chart_spec_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Per question: whether its stored chart spec draws, and the chart type and columns."""
     return questions.chart_spec_parse(read_table(spark, folder, "question_log"))
 
 
 def question_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day: questions, sessions, statements refused by the guard, and charts drawn."""
     return questions.question_volume(read_table(spark, folder, "question_log"))
 
 
