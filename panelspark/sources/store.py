@@ -92,7 +92,7 @@ class TableStore:
         """The newest committed manifest of ``name``, or None if it was never written."""
         try:
             manifests = self.spark.read.schema(MANIFEST_SCHEMA).json(
-                f"{self._table_dir(name)}/_manifests/*")
+                f"{self._table_dir(name)}/_manifests/*").coalesce(1)
             row = manifests.orderBy(F.col("committed_ms").desc(), F.col("version").desc()).first()
         except AnalysisException:
             return None
@@ -101,7 +101,10 @@ class TableStore:
     def snapshot(self) -> dict[str, Manifest]:
         """The newest manifest of every table in the store, read in one Spark job."""
         try:
-            manifests = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.root}/*/_manifests/*")
+            # Manifests are tiny files, one per published version: read them in a single task
+            # rather than one task per file.
+            manifests = self.spark.read.schema(MANIFEST_SCHEMA) \
+                .json(f"{self.root}/*/_manifests/*").coalesce(1)
             latest = manifests.groupBy("table").agg(
                 F.max_by(F.struct(*MANIFEST_SCHEMA.fieldNames()),
                          F.struct("committed_ms", "version")).alias("m")).select("m.*")
