@@ -255,3 +255,30 @@ def weather_generation_correlation(monthly_weather: DataFrame, gen_wide: DataFra
                                       "as (pair, x, y)")
     return long.groupBy("state", "pair").agg(pearson("x", "y").alias("correlation_coefficient"),
                                             pair_count("x", "y").alias("n_pairs"))
+
+
+def sector_price_spread(panel: DataFrame) -> DataFrame:
+    """Residential minus industrial price per panel row, and their ratio: how much more homes
+    pay than industry in each state-month. Rows missing either price are left out."""
+    rows = panel.where(F.col("price_residential").isNotNull()
+                       & F.col("price_industrial").isNotNull())
+    return rows.select(
+        "state", "year", "month",
+        (F.col("price_residential") - F.col("price_industrial")).alias("spread"),
+        F.when(F.col("price_industrial") != 0,
+               F.col("price_residential").cast("double") / F.col("price_industrial").cast("double"))
+        .alias("ratio"))
+
+
+def fuel_mix_concentration(gen_wide: DataFrame) -> DataFrame:
+    """Herfindahl index of each state-month's fuel mix: the sum of squared fuel shares, from
+    1/6 (even mix of the six fuels) to 1 (one fuel). Only months with positive output and no
+    negative fuel value are scored, since shares are undefined otherwise. One projection over
+    the wide rows; no join."""
+    values = [F.coalesce(F.col(c), F.lit(0)).cast("double") for c in FUELS.values()]
+    total = sum(values)
+    hhi = sum((v / total) * (v / total) for v in values)
+    n_fuels = sum(F.when(v > 0, 1).otherwise(0) for v in values)
+    scored = gen_wide.where((total > 0) & (F.least(*values) >= 0))
+    return scored.select("state", "year", "month", hhi.alias("hhi"),
+                         n_fuels.cast("int").alias("fuels_used"))

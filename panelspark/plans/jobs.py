@@ -425,3 +425,13 @@ def panel_freshness(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return quality.panel_freshness(t.read("silver_prices"), t.read("silver_generation"),
                                    t.read("weather_daily"), t.read("monthly_state_summary"))
+
+
+def sector_price_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Residential minus industrial price, and their ratio, per state-month."""
+    return analytics.sector_price_spread(_panel(spark, folder))
+
+
+def fuel_mix_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Herfindahl index of each state-month's mix of the six fuels."""
+    return analytics.fuel_mix_concentration(generation_wide(spark, folder))

@@ -1,0 +1,11 @@
+-- Herfindahl index of each state-month's fuel mix, where output is positive and no fuel negative.
+SELECT s.state, s.year, s.month,
+       coalesce(share_natural_gas, 0) ^ 2 + coalesce(share_coal, 0) ^ 2 + coalesce(share_nuclear, 0) ^ 2
+       + coalesce(share_solar, 0) ^ 2 + coalesce(share_wind, 0) ^ 2 + coalesce(share_hydro, 0) ^ 2 AS hhi,
+       CAST((coalesce(generation_natural_gas, 0) > 0)::INT + (coalesce(generation_coal, 0) > 0)::INT
+            + (coalesce(generation_nuclear, 0) > 0)::INT + (coalesce(generation_solar, 0) > 0)::INT
+            + (coalesce(generation_wind, 0) > 0)::INT + (coalesce(generation_hydro, 0) > 0)::INT AS INTEGER) AS fuels_used
+FROM generation_mix_share s JOIN generation_wide g ON g.state = s.state AND g.year = s.year AND g.month = s.month
+WHERE s.total_generation > 0
+  AND least(coalesce(generation_natural_gas, 0), coalesce(generation_coal, 0), coalesce(generation_nuclear, 0),
+            coalesce(generation_solar, 0), coalesce(generation_wind, 0), coalesce(generation_hydro, 0)) >= 0
