@@ -7,7 +7,7 @@ import math
 import pytest
 
 from panelspark.plans import jobs
-from panelspark.sql import reference_sql
+from panelspark.plans.sql import reference_sql
 from tests.conftest import data_dir, duck_for
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from panelspark.plans import jobs
-from panelspark.sql import available, reference_sql
+from panelspark.plans.sql import available, reference_sql
 from tests.conftest import assert_same, data_dir, duck_for
 
 FOLDERS = ["sf0.01", "odd"]
