@@ -123,11 +123,14 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables:
             restricted(tables.weather_monthly, monthly.schema).select(*monthly.columns),
             restricted(tables.silver_generation, gen_schema).select(*gen_schema.fieldNames()),
             moment)
+        # Materialize the fresh panel rows once: the upsert and the grain check both read them.
+        panel.write.mode("overwrite").parquet(f"{staging}/panel_rows")
+        panel = spark.read.schema(panel.schema).parquet(f"{staging}/panel_rows")
         upsert_partitions(spark, tables.monthly_state_summary, panel, energy.KEYS, MONTH,
                           f"{staging}/panel")
         broken = grain_violations(panel, energy.KEYS)
         append_batch(broken, tables.grain_violations, batch_id)
-        n = broken.count()
+        n = spark.read.parquet(f"{tables.grain_violations}/batch_id={batch_id}").count()
         if n:
             log.warning("batch %d: %d state-months hold more than one panel row", batch_id, n)
     finally:
