@@ -114,3 +114,16 @@ def test_second_all_row_is_one_grain_violation(spark, tmp_path):
     got = [tuple(r) for r in energy.panel_grain_violations(typed).collect()]
     assert got == [("TX", 2023, 1, 2)]
     assert typed.where(F.col("sectorid") == "ALL").count() == 3
+
+
+def test_utc_day_ignores_session_time_zone(spark):
+    from panelspark.functions.parsing import utc_date
+    ts = [dt.datetime(2024, 1, 1, 3, 0, tzinfo=dt.timezone.utc),
+          dt.datetime(1969, 12, 31, 23, 30, tzinfo=dt.timezone.utc)]
+    df = spark.createDataFrame([(t,) for t in ts], "t timestamp")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = [r[0] for r in df.select(utc_date(F.col("t"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [dt.date(2024, 1, 1), dt.date(1969, 12, 31)]
