@@ -63,3 +63,20 @@ def test_coefficient_is_null_or_bounded(spark, pairs):
     df = spark.createDataFrame(pairs, "x double, y double")
     r = df.agg(pearson("x", "y")).first()[0]
     assert r is None or -1.0 <= r <= 1.0
+
+
+@settings(**SETTINGS)
+@given(st.lists(st.tuples(st.integers(2020, 2022), st.integers(0, 60), st.integers(0, 9)),
+                min_size=1, max_size=80))
+def test_salted_rank_equals_plain_rank(spark, rows):
+    from pyspark.sql import Window
+
+    from panelspark.operators.ranking import rank_within
+    df = spark.createDataFrame([(y, f"s{i}", float(v)) for y, i, v in rows],
+                               "year int, state string, v double").dropDuplicates(["year", "state"])
+    got = rank_within(df, ["year"], [F.col("v").desc()], 3, buckets=4)
+    plain = df.withColumn("rank", F.rank().over(Window.partitionBy("year")
+                                                .orderBy(F.col("v").desc())).cast("int")) \
+        .where("rank <= 3")
+    cols = ["year", "state", "v", "rank"]
+    assert rows_of_spark(got.select(cols), cols) == rows_of_spark(plain.select(cols), cols)
