@@ -80,3 +80,51 @@ def test_salted_rank_equals_plain_rank(spark, rows):
         .where("rank <= 3")
     cols = ["year", "state", "v", "rank"]
     assert rows_of_spark(got.select(cols), cols) == rows_of_spark(plain.select(cols), cols)
+
+
+def _brute_force_stops(pages, page_size):
+    """The generation stop rules applied page by page, as a plain loop (test reference)."""
+    out, seen, running = [], set(), 0
+    for offset, recs, total in pages:
+        fetched = len(recs)
+        key = None if not recs else tuple(sorted(recs[0].items()))
+        if fetched == 0:
+            out.append((offset, fetched, running, "empty"))
+            return out
+        if key in seen:
+            out.append((offset, fetched, running, "repeat"))
+            return out
+        seen.add(key)
+        running += fetched
+        if total is not None and running >= total:
+            out.append((offset, fetched, running, "total"))
+            return out
+        if fetched < page_size:
+            out.append((offset, fetched, running, "short"))
+            return out
+        out.append((offset, fetched, running, None))
+    if out:
+        out[-1] = out[-1][:3] + ("exhausted",)
+    return out
+
+
+@settings(**SETTINGS)
+@given(st.lists(st.lists(st.integers(0, 3), min_size=0, max_size=2), min_size=1, max_size=9),
+       st.one_of(st.none(), st.integers(1, 12)))
+def test_blocked_paging_matches_brute_force(spark, page_keys, total):
+    import json as _json
+
+    from panelspark.sources.pages import page_decisions
+    from panelspark.sources.feeds import FEED_PAGES
+    page_size = 2
+    pages = []
+    for i, keys in enumerate(page_keys):
+        recs = [{"period": "2020-01", "k": str(k)} for k in keys]
+        pages.append((i * page_size, recs, total))
+    rows = [(100 + i, "eia_generation", 1, None, None, None, off, page_size, 200, T0,
+             _json.dumps({"response": {"data": recs, **({"total": str(t)} if t else {})}}), None)
+            for i, (off, recs, t) in enumerate(pages)]
+    df = spark.createDataFrame(rows, FEED_PAGES)
+    got = sorted((r["page_offset"], r["fetched"], r["running"], r["stop_reason"])
+                 for r in page_decisions(df, block_pages=2).collect())
+    assert got == _brute_force_stops(pages, page_size)
