@@ -26,10 +26,10 @@ REPEAT_WINDOW = 8
 # Statistics of a text, each put on a scale where ordinary documents spread about evenly, with the
 # least spread assumed for a group: smaller differences are never unusual.
 FEATURES = {
-    "log(word_chars / n_words)": 0.08,
-    "sqrt(n_symbols / word_chars)": 0.05,
-    "sqrt(n_dup_lines / n_lines)": 0.08,
-    "sqrt(n_repeat_words / n_words)": 0.08,
+    "log(word_chars / n_words)": 0.12,
+    "sqrt(n_symbols / word_chars)": 0.04,
+    "sqrt(n_dup_lines / n_lines)": 0.15,
+    "sqrt(n_repeat_words / n_words)": 0.15,
 }
 
 
