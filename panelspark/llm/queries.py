@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm import ngrams, passages, quality
+from panelspark.llm import mixing, ngrams, passages, quality, tokens
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,3 +28,30 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document, how many repeat an earlier passage, and a digest of the rest."""
     return passages.remove_repeats(table(spark, folder, "documents")).select(
         "doc_id", "_cut.n_words", "_cut.n_removed", F.sha2("_cut.kept", 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of all sources by weight takes."""
+    return mixing.mix_report(table(spark, folder, "documents"))
+
+
+def token_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the text decoded from them.
+
+    ``tokenizers`` is the folder of the vocabulary file, TOKENIZER_DIR unless given.
+    """
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    vocabulary = tokens.Vocabulary(spark, path)
+    ids = table(spark, folder, "documents").select("doc_id", tokens.encoded(F.col("text"), vocabulary).alias("ids"))
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), tokens.id_digest(F.col("ids")).alias("ids_sha256"),
+                      F.sha2(tokens.decoded(F.col("ids"), vocabulary), 256).alias("decoded_sha256"))
+
+
+def token_counts(spark: SparkSession, folder: str, limit: int = 512, tokenizers: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than ``limit`` tokens."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = F.coalesce(F.col("text"), F.lit(""))
+    counted = table(spark, folder, "documents").select(
+        "doc_id", F.octet_length(text).cast("long").alias("n_bytes"),
+        tokens.token_count(text, tokens.Vocabulary(spark, path)).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
