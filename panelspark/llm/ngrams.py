@@ -9,7 +9,9 @@ have in common is always among them. Short sets also have one wide segment with
 content and for its content less any one shingle; it settles two of the differences and spares the
 two costliest keys.
 
-Documents with a common key become candidates, and their whole sets are compared. A key held by
+Documents with a common key become candidates. Each set has a parity bit for every hash slot, about
+one slot for each shingle; two sets differ at least where their bits do, which rules out most pairs.
+The whole sets of the others are compared. A key held by
 many documents does not give all their pairs: each is compared with the first, and only documents
 that are still in different components afterwards are compared with each other.
 """
@@ -63,6 +65,27 @@ def _set_ids(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(total[first[1:]] - total[first[:-1]] + np.diff(first).astype(np.uint64))
 
 
+def _parity(values: np.ndarray) -> bytes:
+    """For each hash slot, whether the set has an odd number of shingles there."""
+    slots = 1 << max(3, len(values).bit_length())
+    odd = np.bincount(values & np.uint64(slots - 1), minlength=slots) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def _can_reach(percent: int):
+    """Whether two sets can be similar enough, by their sizes and parity bits."""
+    def run(x: pa.Array, y: pa.Array, m: pa.Array, n: pa.Array) -> pa.Array:
+        most = (m.to_numpy() + n.to_numpy()) * (100 - percent) // (100 + percent)
+        out = []
+        for a, b, differ in zip(x.to_pylist(), y.to_pylist(), most.tolist()):
+            a, b = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+            while len(b) > len(a):
+                b = b[:len(b) // 2] ^ b[len(b) // 2:]
+            out.append(int(np.bitwise_count(a ^ b).sum(dtype=np.int64)) <= differ)
+        return pa.array(out, pa.bool_())
+    return run
+
+
 def _long(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64) if values.dtype == np.uint64 else values.astype(np.int64))
 
@@ -75,19 +98,20 @@ def _describe(size: int):
             for low, high, words in texts(batch["text"]):
                 values, first = shingle_sets(words, size)
                 seen += np.bincount(values & np.uint64(SLOTS - 1), minlength=SLOTS)
-                nothing = pa.nulls(high - low, pa.int64())
+                parity = [_parity(values[a:b]) for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(low, high - low).cast(pa.int64()), _long(np.diff(first)), _long(_set_ids(values, first)), nothing],
-                    ["doc_id", "n_shingles", "set_id", "slot"])
+                    [batch["doc_id"].slice(low, high - low).cast(pa.int64()), _long(np.diff(first)), _long(_set_ids(values, first)),
+                     pa.array(parity, pa.binary()), pa.nulls(high - low, pa.int64())],
+                    ["doc_id", "n_shingles", "set_id", "parity", "slot"])
         used = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(used), pa.int64()), _long(seen[used]), pa.nulls(len(used), pa.int64()), _long(used)],
-                                         ["doc_id", "n_shingles", "set_id", "slot"])
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(used), pa.int64()), _long(seen[used]), pa.nulls(len(used), pa.int64()), pa.nulls(len(used), pa.binary()), _long(used)],
+                                         ["doc_id", "n_shingles", "set_id", "parity", "slot"])
     return run
 
 
 def frequency_levels(counts: np.ndarray) -> np.ndarray:
     """Bits of each slot's count beyond what shingles that share it by chance bring together."""
-    excess = np.maximum(counts - 1.5 * counts.mean() - 8, 0)
+    excess = np.maximum(counts - counts.mean() - 3 * np.sqrt(counts.mean()) - 1, 0)
     return np.ceil(np.log2(excess + 1)).astype(np.uint8)
 
 
@@ -197,8 +221,12 @@ def _with_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _similar(pairs: DataFrame, described: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids whose whole sets reach the threshold."""
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-                    .join(described.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "set_id"), "candidates")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    one = stored(described.join(ids, "set_id").groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "parity")).alias("s"))
+                 .select("set_id", "s.*"), "candidates")
+    both = pairs.join(one.toDF("a", "_", "m", "x"), "a").drop("_").join(one.toDF("b", "_", "n", "y"), "b")
+    pairs = stored(both.where(F.arrow_udf(_can_reach(percent), "boolean")("x", "y", "m", "n")).select("a", "b"), "close-pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(one.select("set_id", "doc_id"), "set_id")
     # Only candidates' texts are worth reading again: a bounded list of hash slots picks them, and
     # the join removes the few others that share a slot.
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_SLOTS))
@@ -229,7 +257,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    table = stored(docs.mapInArrow(_describe(size), "doc_id long, n_shingles long, set_id long, slot long"), "shingle-sets")
+    table = stored(docs.mapInArrow(_describe(size), "doc_id long, n_shingles long, set_id long, parity binary, slot long"), "shingle-sets")
     described = table.where("slot is null").drop("slot")
     counts = np.zeros(SLOTS, np.int64)
     for row in table.where("slot is not null").groupBy("slot").agg(F.sum("n_shingles").alias("n")).toLocalIterator():
@@ -260,7 +288,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     links = links.union(_similar(stored(more, "more-pairs"), linked, docs, size, percent))
 
     groups = connected_components(links)
-    rows = described.join(groups.toDF("set_id", "c"), "set_id", "left").withColumn(
+    rows = described.drop("parity").join(groups.toDF("set_id", "c"), "set_id", "left").withColumn(
         "c", F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.coalesce("c", "set_id")))
     rows = stored(rows.select("doc_id", "n_shingles", "c"), "documents-components")
     least = rows.where("c is not null").groupBy("c").agg(F.min("doc_id").alias("component_id"))

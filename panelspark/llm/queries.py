@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm import mixing, ngrams, passages, quality, tokens
+from panelspark.llm import mixing, ngrams, passages, quality, tokens, urls, vectors
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +55,23 @@ def token_counts(spark: SparkSession, folder: str, limit: int = 512, tokenizers:
         "doc_id", F.octet_length(text).cast("long").alias("n_bytes"),
         tokens.token_count(text, tokens.Vocabulary(spark, path)).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to take each page, by its url.
+
+    A page's url names the document it shows, whose labels teach the filter: toxic or poor ones count
+    as blocked.
+    """
+    pages, labels = table(spark, folder, "pages"), table(spark, folder, "labels")
+    named = pages.select("url", F.regexp_extract("url", r"://[^?#]*/(\d{1,18})", 1).try_cast("long").alias("doc_id"))
+    labelled = named.join(labels, "doc_id").select("url", ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("blocked"))
+    return urls.filter_urls(pages, labelled, URL_RULES)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links between almost parallel vectors of one label, and the vector to keep of each group."""
+    return vectors.near_duplicate_vectors(table(spark, folder, "embeddings"))

@@ -95,8 +95,8 @@ class Words:
         return starts, ranges_hash(hashes, starts, starts + size)
 
 
-def texts(column: pa.Array, most_bytes: int = 1 << 22) -> Iterator[tuple[int, int, Words]]:
-    """Words of the column's texts, for a few megabytes of text at a time; NULL counts as empty.
+def texts(column: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, int, Words]]:
+    """Words of the column's texts, for about a megabyte of text at a time; NULL counts as empty.
 
     Yields the first row, the row after the last, and their words. A text is never divided.
     """
