@@ -169,7 +169,7 @@ def all_keys(values: np.ndarray, levels: np.ndarray, percent: int, wide_below: i
     """A set's keys in the band of its size and, if similar sets can be there, in the band below."""
     n = len(values)
     band = (n.bit_length() - 1) // 2
-    found = [segment_keys(values, levels, band, min(100 * n // percent, 4 ** (band + 1) - 1), percent, wide_below)]
+    found = [segment_keys(values, levels, band, 100 * n // percent, percent, wide_below)]
     if band and 100 * (4 ** band - 1) >= percent * n:
         found.append(segment_keys(values, levels, band - 1, 4 ** band - 1, percent, wide_below))
     return tuple(np.concatenate(x) for x in zip(*found))
@@ -301,6 +301,6 @@ def keep_first(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     The smallest doc_id of a group stays. Of several rows with that doc_id one stays; rows with a
     NULL doc_id stay all.
     """
-    first = near_duplicates(docs, size, percent).where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    kept = docs.join(first, docs["doc_id"] == F.col("_kept")).drop("_kept").dropDuplicates(["doc_id"])
+    first = near_duplicates(docs, size, percent).where("doc_id = component_id").select("doc_id").distinct()
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return kept.unionByName(docs.where("doc_id is null"))

@@ -138,12 +138,12 @@ def _cut(size: int):
 
 
 def remove_repeats(docs: DataFrame, size: int = 20) -> DataFrame:
-    """``docs`` with a column ``_cut``: n_words, n_removed and the kept words joined by one space.
+    """For each row of ``docs`` (as the struct ``row``): n_words, n_removed, and the words kept,
+    joined by one space.
 
     Words covered by a run of ``size`` words that starts earlier in the corpus are removed; runs are
     judged on the input. A NULL text has no words. Repeated rows count as one document; rows that
-    share a doc_id but not the text are ordered by a hash of the text. NULL doc_ids come last. All
-    other columns stay as they are. An empty table gives an empty result.
+    share a doc_id but not the text are ordered by a hash of the text. NULL doc_ids come last. An empty table gives an empty result.
     """
     spark = docs.sparkSession
     text = F.col("text").cast("string")
@@ -168,10 +168,10 @@ def remove_repeats(docs: DataFrame, size: int = 20) -> DataFrame:
     gone = found.where("not first").select("doc", "place").union(heads.select("doc", "place")) \
         .groupBy(F.col("doc").alias("_doc"), F.col("place").bitwiseAND(~((1 << 32) - 1)).alias("_tag")) \
         .agg(F.collect_list(F.col("place").bitwiseAND(low)).alias("_starts"))
-    rows = docs.withColumns({"_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)),
-                             "_tag": F.coalesce(F.shiftleft(F.shiftrightunsigned(F.xxhash64(text), 34), 32), F.lit(0))})
+    rows = docs.select(F.struct("*").alias("row"), text.alias("text"), F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("_doc"),
+                       F.coalesce(F.shiftleft(F.shiftrightunsigned(F.xxhash64(text), 34), 32), F.lit(0)).alias("_tag"))
     cut = F.arrow_udf(_cut(size), "n_words long, n_removed long, kept string")
-    return rows.join(gone, ["_doc", "_tag"], "left").withColumn("_cut", cut(text, "_starts")).drop("_doc", "_tag", "_starts")
+    return rows.join(gone, ["_doc", "_tag"], "left").select("row", cut("text", "_starts").alias("cut")).select("row", "cut.*")
 
 
 def without_repeats(docs: DataFrame, size: int = 20) -> DataFrame:
@@ -179,9 +179,8 @@ def without_repeats(docs: DataFrame, size: int = 20) -> DataFrame:
 
     A text that loses nothing keeps its white space. Documents of which nothing stays are dropped.
     """
-    changed = F.col("_cut.n_removed") > 0
-    cut = remove_repeats(docs, size).where(~changed | (F.col("_cut.kept") != ""))
-    new = {"text": F.when(changed, F.col("_cut.kept")).otherwise(F.col("text"))}
-    if "n_chars" in docs.columns:
-        new["n_chars"] = F.when(changed, F.length("_cut.kept").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    return cut.withColumns(new).select(docs.columns)
+    changed = F.col("n_removed") > 0
+    new = {"text": F.col("kept"), "n_chars": F.length("kept")}
+    return remove_repeats(docs, size).where(~changed | (F.col("kept") != "")).select([
+        F.when(changed, new[f.name].cast(f.dataType)).otherwise(F.col("row")[f.name]).alias(f.name) if f.name in new
+        else F.col("row")[f.name].alias(f.name) for f in docs.schema])

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm import mixing, ngrams, passages, quality, tokens, urls, vectors
+from panelspark.llm import lm, mixing, ngrams, passages, quality, tokens, urls, vectors, warc
+from panelspark.llm.shared import shared_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,7 +28,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document, how many repeat an earlier passage, and a digest of the rest."""
     return passages.remove_repeats(table(spark, folder, "documents")).select(
-        "doc_id", "_cut.n_words", "_cut.n_removed", F.sha2("_cut.kept", 256).alias("kept_sha256"))
+        "row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,3 +76,15 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links between almost parallel vectors of one label, and the vector to keep of each group."""
     return vectors.near_duplicate_vectors(table(spark, folder, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as its record in a WARC archive, written to shared storage and read back."""
+    path = shared_folder(spark, "warc")
+    warc.write_archive(table(spark, folder, "pages"), path)
+    return warc.page_records(warc.read_archive(spark, path))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the rest of the corpus predicts each document, word by word."""
+    return lm.backoff_scores(table(spark, folder, "documents"))
