@@ -20,7 +20,7 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_S
 BREAK = regex.compile(r"(?<=\P{White_Space}) (?=\P{White_Space})")  # pieces always part here
 SPACE = regex.compile(r"\p{White_Space}")
 LONG_TEXT = 1 << 20
-MEMORY = 1 << 19  # pieces remembered by a process before it starts anew
+MEMORY = 1 << 17  # pieces remembered by a process before it starts anew
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -92,7 +92,7 @@ class BytePairs:
         pair = (a[0], b[0])
         found = self.fits.get(pair)
         if found is None:
-            if len(self.fits) >= 4 * MEMORY:
+            if len(self.fits) >= 2 * MEMORY:
                 self.fits.clear()
             found = self.fits[pair] = self._apart(self.edge(a[2], 1), self.edge(b[2], 0))
         return found

@@ -17,11 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.llm.shared import stored
+from panelspark.llm.shared import slot_counts
 from panelspark.llm.words import Words, mix, texts
 
 SLOTS = 1 << 20  # counters for words, and as many for pairs, shared by hash
-CHUNKS = 32
 BACKOFF = 0.4
 COMMON = 64  # pairs this many times as frequent as an average slot are counted by slot,
 LEAST_COMMON = 1 << 14  # if they are also this frequent; such counts include the document's own
@@ -41,24 +40,9 @@ def _slot(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(44)).astype(np.int64)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen = np.zeros(2 * SLOTS, np.int64)
-    for batch in batches:
-        for _, _, words in texts(batch["text"]):
-            hashes, _, pairs = _pairs(words)
-            seen[:SLOTS] += np.bincount(_slot(hashes), minlength=SLOTS)
-            seen[SLOTS:] += np.bincount(_slot(pairs), minlength=SLOTS)
-    parts = seen.reshape(CHUNKS, -1)
-    yield pa.RecordBatch.from_arrays([pa.array(range(CHUNKS), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], ["chunk", "counts"])
-
-
-def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for chunk, counts in zip(batch["chunk"].to_pylist(), batch["counts"]):
-            counts = np.frombuffer(counts.as_buffer(), np.int64)
-            total[chunk] = total[chunk] + counts if chunk in total else counts.copy()
-    yield pa.RecordBatch.from_arrays([pa.array(total, pa.int32()), pa.array([c.tobytes() for c in total.values()], pa.binary())], ["chunk", "counts"])
+def _slots(words: Words) -> np.ndarray:
+    hashes, _, pairs = _pairs(words)
+    return np.concatenate([_slot(hashes), SLOTS + _slot(pairs)])
 
 
 class _Tables:
@@ -155,11 +139,8 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    counts = np.zeros((CHUNKS, 2 * SLOTS // CHUNKS), np.int64)
-    packed = docs.select("text").mapInArrow(_count, "chunk int, counts binary").repartition("chunk").mapInArrow(_add, "chunk int, counts binary")
-    for row in packed.toLocalIterator():
-        counts[row["chunk"]] = np.frombuffer(row["counts"], np.int64)
-    tables = spark.sparkContext.broadcast(_Tables(counts.reshape(-1)))
+    counts = slot_counts(docs, _slots, 2 * SLOTS)
+    tables = spark.sparkContext.broadcast(_Tables(counts))
     buckets = max(1, -(-int(counts.sum()) // 2 // BUCKET))
 
     sent = docs.mapInArrow(_send(tables, buckets), "bucket int, ids binary, pairs binary, text binary, times binary, gain binary")

@@ -25,14 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.llm.shared import connected_components, stored
+from panelspark.llm.shared import connected_components, slot_counts, stored
 from panelspark.llm.words import Words, mix, ranges_hash, texts
 
-SLOTS = 1 << 18  # counters for shingle frequencies; they share these by hash
+SLOTS = 1 << 21  # counters for shingle frequencies; they share these by hash
 FILTER_SLOTS = 1 << 20  # most rows of the broadcast that picks candidates' texts
 WIDE = 4  # width of the one-shingle-less segment, in ordinary segments
 SPREAD_LEVEL = 11  # keys of more than 2**11 documents are spread over several tasks
 EMPTY_TASKS = 64
+CROWDED = 2000  # followers of one lead that a task holds at a time
 
 
 def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,21 +92,15 @@ def _long(values: np.ndarray) -> pa.Array:
 
 
 def _describe(size: int):
-    """Rows with doc_id, size and id of each set; at the end, shingles counted by slot."""
+    """Rows with doc_id, size, id and parity bits of each set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(SLOTS, np.int64)
         for batch in batches:
             for low, high, words in texts(batch["text"]):
                 values, first = shingle_sets(words, size)
-                seen += np.bincount(values & np.uint64(SLOTS - 1), minlength=SLOTS)
                 parity = [_parity(values[a:b]) for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(low, high - low).cast(pa.int64()), _long(np.diff(first)), _long(_set_ids(values, first)),
-                     pa.array(parity, pa.binary()), pa.nulls(high - low, pa.int64())],
-                    ["doc_id", "n_shingles", "set_id", "parity", "slot"])
-        used = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(used), pa.int64()), _long(seen[used]), pa.nulls(len(used), pa.int64()), pa.nulls(len(used), pa.binary()), _long(used)],
-                                         ["doc_id", "n_shingles", "set_id", "parity", "slot"])
+                     pa.array(parity, pa.binary())], ["doc_id", "n_shingles", "set_id", "parity"])
     return run
 
 
@@ -247,6 +242,83 @@ def _similar(pairs: DataFrame, described: DataFrame, docs: DataFrame, size: int,
     return both.where(100 * F.col("i") >= percent * (F.col("m") + F.col("n") - F.col("i"))).select("a", "b").distinct()
 
 
+def _among_followers(pairs: DataFrame, groups: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets with the same lead that can be similar and aren't in one component yet.
+
+    ``pairs`` has each set (b) beside the leads (a) of its keys, so sets that share a key share a
+    lead. They are compared by parity bits inside the tasks; only close pairs come out.
+    """
+    members = pairs.toDF("lead", "set_id").union(pairs.select("a", "a").distinct()).join(groups.toDF("set_id", "c"), "set_id", "left") \
+        .select("lead", "set_id", F.coalesce("c", "set_id").alias("c"))
+    divided = members.groupBy("lead").agg(F.min("c").alias("low"), F.max("c").alias("high"), F.count(F.lit(1)).alias("n")) \
+        .where("low <> high and n > 2").select("lead", F.ceil(F.col("n") / CROWDED).cast("int").alias("parts"))
+    members = stored(members.where("lead <> set_id").join(divided, "lead"), "followers")
+    one = described.join(members.select("set_id").distinct(), "set_id") \
+        .groupBy("set_id").agg(F.min(F.struct("n_shingles", "parity")).alias("s")).select("set_id", "s.*")
+    # Many followers of one lead are divided: each is held by one part and asks in the later ones.
+    own = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
+    rows = members.withColumn("part", F.explode(F.sequence(own, F.col("parts") - 1))).withColumn("asks", F.col("part") > own)
+    rows = rows.join(one, "set_id").select("lead", "part", "asks", "set_id", "c", "n_shingles", "parity")
+    return rows.repartition("lead", "part").sortWithinPartitions("lead", "part", "asks") \
+        .mapInArrow(_compare_followers(percent), "a long, b long").distinct()
+
+
+def _folded(parity: list[bytes], size: int) -> np.ndarray:
+    """Parity bits of several sets, brought to ``size`` bytes each."""
+    rows = np.frombuffer(b"".join(parity), np.uint8).reshape(len(parity), -1)
+    while rows.shape[1] > size:
+        half = rows.shape[1] // 2
+        rows = rows[:, :half] ^ rows[:, half:]
+    return rows
+
+
+def _compare_followers(percent: int):
+    def close(new: dict, old: dict, same: bool):
+        """Index pairs whose bits differ in no more places than similar sets may."""
+        for n, (at, sizes, groups, bits) in new.items():
+            for m, (other, other_sizes, other_groups, other_bits) in old.items():
+                if same and m < n:
+                    continue
+                width = min(n, m)
+                x, y = _folded(bits, width), _folded(other_bits, width)
+                for i, row in enumerate(x):
+                    from_ = i + 1 if same and n == m else 0
+                    differ = np.bitwise_count(y[from_:] ^ row).sum(1, dtype=np.int64)
+                    fits = differ <= (sizes[i] + other_sizes[from_:]) * (100 - percent) // (100 + percent)
+                    for j in np.flatnonzero(fits & (other_groups[from_:] != groups[i])) + from_:
+                        yield min(at[i], other[j]), max(at[i], other[j])
+
+    def by_width(rows: pa.RecordBatch) -> dict:
+        parity, out = rows["parity"].to_pylist(), {}
+        width = np.array([len(x) for x in parity])
+        ids, groups, sizes = (rows[c].to_numpy() for c in ("set_id", "c", "n_shingles"))
+        for n in np.unique(width).tolist():
+            at = np.flatnonzero(width == n)
+            out[n] = ids[at], sizes[at], groups[at], [parity[i] for i in at.tolist()]
+        return out
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, held = None, []
+        for batch in batches:
+            lead, part, asks = (batch[c].to_numpy(zero_copy_only=False) for c in ("lead", "part", "asks"))
+            cuts = (np.flatnonzero((np.diff(lead) != 0) | (np.diff(part) != 0) | (np.diff(asks.astype(np.int8)) != 0)) + 1).tolist()
+            found = []
+            for low, high in zip([0, *cuts], [*cuts, len(lead)]):
+                if low == high:
+                    continue
+                if (lead[low], part[low]) != key:
+                    key, held = (lead[low], part[low]), []
+                rows = by_width(batch.slice(low, high - low))
+                for earlier in held:
+                    found += close(rows, earlier, False)
+                if not asks[low]:
+                    found += close(rows, rows, True)
+                    held.append(rows)
+            a, b = np.array(found, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+    return run
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """Set size and component of every row of ``docs`` (doc_id, text; other columns are ignored).
 
@@ -257,35 +329,22 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    table = stored(docs.mapInArrow(_describe(size), "doc_id long, n_shingles long, set_id long, parity binary, slot long"), "shingle-sets")
-    described = table.where("slot is null").drop("slot")
-    counts = np.zeros(SLOTS, np.int64)
-    for row in table.where("slot is not null").groupBy("slot").agg(F.sum("n_shingles").alias("n")).toLocalIterator():
-        counts[row["slot"]] = row["n"]
+    described = stored(docs.mapInArrow(_describe(size), "doc_id long, n_shingles long, set_id long, parity binary"), "shingle-sets")
+    counts = slot_counts(docs, lambda words: (shingle_sets(words, size)[0] & np.uint64(SLOTS - 1)).astype(np.int64), SLOTS)
     levels = spark.sparkContext.broadcast(frequency_levels(counts))
     linked = described.where("doc_id is not null and n_shingles > 0")
 
     keys = docs.where("doc_id is not null").select("text").mapInArrow(_write_keys(size, percent, levels), "key long, part long, set_id long")
     shared = stored(keys.repartition("key", "part").sortWithinPartitions("key", "part", "set_id")
                     .mapInArrow(_with_first, "key long, spread boolean, a long, b long"), "shared-keys")
-    heads = shared.where("spread").select("key", "a").distinct()
-    across = heads.join(heads.groupBy("key").agg(F.min("a").alias("lead")), "key") \
-        .where("a <> lead").select("key", F.col("lead").alias("a"), F.col("a").alias("b"))
-    shared = shared.where("a <> b").select("key", "a", "b").union(across)
-    pairs = stored(shared.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    # A key spread over several parts has a first set in each; the least of them leads all.
+    spread = shared.where("spread")
+    leads = spread.groupBy("key").agg(F.min("a").alias("lead"))
+    pairs = shared.where("not spread").select("a", "b").union(spread.join(leads, "key").select("lead", "b"))
+    pairs = stored(pairs.where("a <> b").distinct(), "pairs")
     links = stored(_similar(pairs, linked, docs, size, percent), "similar")
-
-    # Sets that share a key with the same first one may still be similar to each other.
-    members = shared.select("key", F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    groups = connected_components(links)
-    members = members.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left") \
-        .select("key", "set_id", F.coalesce("component_id", "set_id").alias("c"))
-    open_keys = members.groupBy("key").agg(F.min("c").alias("low"), F.max("c").alias("high"), F.count(F.lit(1)).alias("n")) \
-        .where("low <> high and n > 2").select("key")
-    members = stored(members.join(open_keys, "key"), "open-keys")
-    left, right = members.toDF("key", "a", "c"), members.toDF("key", "b", "d")
-    more = left.join(right, "key").where("a < b and c <> d").select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti")
-    links = links.union(_similar(stored(more, "more-pairs"), linked, docs, size, percent))
+    more = stored(_among_followers(pairs, connected_components(links), linked, percent), "more-pairs")
+    links = links.union(_similar(more, linked, docs, size, percent))
 
     groups = connected_components(links)
     rows = described.drop("parity").join(groups.toDF("set_id", "c"), "set_id", "left").withColumn(

@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.llm.words import Words, texts
 from panelspark.session import work_root
 
+CHUNKS = 32
+
 
 def shared_folder(spark, what: str) -> str:
     """A new folder name under the session's shared work folder."""
@@ -27,6 +33,39 @@ def stored(df: DataFrame, what: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def slot_counts(docs: DataFrame, slots_of: Callable[[Words], np.ndarray], slots: int) -> np.ndarray:
+    """How often ``slots_of`` gives each of ``slots`` numbers, over the ``text`` of all documents.
+
+    Each task sends its counts as packed chunks, and one table of fixed size reaches the driver,
+    however many documents there are.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(slots, np.uint32)
+        for batch in batches:
+            for _, _, words in texts(batch["text"]):
+                np.add.at(seen, slots_of(words), np.uint32(1))
+        yield pack(dict(enumerate(seen.reshape(CHUNKS, -1))))
+
+    def pack(chunks: dict[int, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(chunks, pa.int32()), pa.array([c.tobytes() for c in chunks.values()], pa.binary())], ["chunk", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for chunk, packed in zip(batch["chunk"].to_pylist(), batch["counts"]):
+                size = len(packed.as_buffer()) * CHUNKS // slots  # 4 bytes for a task's counts, 8 for sums
+                counts = np.frombuffer(packed.as_buffer(), f"u{size}").astype(np.uint64)
+                total[chunk] = total[chunk] + counts if chunk in total else counts
+        yield pack(total)
+
+    schema = "chunk int, counts binary"
+    summed = docs.select("text").mapInArrow(count, schema).repartition(CHUNKS, "chunk").mapInArrow(add, schema)
+    out = np.zeros((CHUNKS, slots // CHUNKS), np.uint64)
+    for row in summed.toLocalIterator():
+        out[row["chunk"]] = np.frombuffer(row["counts"], np.uint64)
+    return out.reshape(-1).astype(np.int64)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id reachable from each id in ``links`` (columns ``a`` and ``b``, same type).
 

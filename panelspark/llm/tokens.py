@@ -45,7 +45,7 @@ def encoded(text: Column, vocabulary: Vocabulary, special: bool = False) -> Colu
 def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that token ids stand for; NULL stays NULL."""
     def run(column: pa.Array) -> pa.Array:
-        coder = vocabulary.coder("decode")
+        coder = vocabulary.coder("encode plain")
         return pa.array([coder.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in column], pa.binary())
     return F.arrow_udf(run, "binary")(ids)
 
