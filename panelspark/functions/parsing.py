@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 # A plain decimal number: optional sign, digits with an optional fraction, no exponent, no spaces.
-PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # A month written exactly yyyy-MM, month 01 to 12.
-STRICT_MONTH = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+STRICT_MONTH = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 # A day written exactly yyyy-MM-dd; the calendar check is done by the date parser.
-STRICT_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+STRICT_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def text_to_decimal(text: Column, precision: int, scale: int) -> Column:

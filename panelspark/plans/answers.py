@@ -119,7 +119,7 @@ def answer_question(question_log: DataFrame, guarded: DataFrame, charts: DataFra
     A stored chart is drawn only when its spec parses and every column it names is in the
     result, as the renderer requires; results of a single row are shown as a table.
     """
-    answers = answer_interpretation(guarded, statement_results)
+    answers = answer_interpretation(guarded.where("is_query"), statement_results)
     columns = statement_results.where(F.col("row_json").isNotNull()).groupBy("statement_id") \
         .agg(F.first(F.map_keys(F.from_json("row_json", "map<string,string>"))).alias("cols"))
     named = F.array_compact(F.array("x_column", "y_column", "group_column"))
@@ -136,4 +136,4 @@ def answer_question(question_log: DataFrame, guarded: DataFrame, charts: DataFra
         .otherwise(F.lit("none")).alias("chart"),
         F.coalesce(F.col("answer"), F.when(F.col("verdict") != "query",
                                            F.lit("The question was not answered: the generated "
-                                                 "statement was refused."))).alias("answer"))
+                                                 "statement was refused or is missing."))).alias("answer"))

@@ -46,14 +46,23 @@ def _restrict(df: DataFrame, area: str, when: F.Column, keys: DataFrame) -> Data
     tagged = df.withColumns({"_s": F.col(area), "_y": F.year(when), "_m": F.month(when)})
     k = keys.select(F.col("state").alias("_s"), F.col("year").alias("_y"),
                     F.col("month").alias("_m"))
-    return tagged.join(k, ["_s", "_y", "_m"], "left_semi").drop("_s", "_y", "_m")
+    return _matching(tagged, k, ["_s", "_y", "_m"], "left_semi").drop("_s", "_y", "_m")
+
+
+def _matching(df: DataFrame, keys: DataFrame, columns: list[str], how: str) -> DataFrame:
+    """Semi or anti join in which a NULL area matches a NULL area."""
+    other = keys.select(*[F.col(c).alias(f"_key_{c}") for c in columns])
+    same = F.lit(True)
+    for c in columns:
+        same = same & F.col(c).eqNullSafe(F.col(f"_key_{c}"))
+    return df.join(other, same, how)
 
 
 def _replace(store: TableStore, name: str, fresh: DataFrame, keys: DataFrame,
              key_cols: list[str] | None = None) -> DataFrame:
     """Publish ``name`` as its stored rows outside ``keys`` plus ``fresh``; return the new table."""
     key_cols = key_cols or KEYS
-    kept = store.read(name).join(keys.select(*key_cols), key_cols, "left_anti")
+    kept = _matching(store.read(name), keys, key_cols, "left_anti")
     merged = kept.unionByName(fresh.select(*kept.columns))
     return store.read_manifest(store.write(name, merged))
 
@@ -76,8 +85,10 @@ def upsert(store: TableStore, feeds: Feeds, cutoff: dt.datetime,
     daily = energy.weather_daily(weather, as_of).rows
     _replace(store, "silver_prices", typed_prices, keys)
     _replace(store, "silver_generation", typed_generation, keys)
-    fresh_daily = _replace(store, "weather_daily", daily, keys).join(keys, KEYS, "left_semi")
+    fresh_daily = _replace(store, "weather_daily", daily, keys)
+    fresh_daily = _matching(fresh_daily, keys, KEYS, "left_semi")
     fresh_monthly = _replace(store, "weather_monthly", energy.weather_monthly(fresh_daily, as_of),
-                             keys).join(keys, KEYS, "left_semi")
+                             keys)
+    fresh_monthly = _matching(fresh_monthly, keys, KEYS, "left_semi")
     panel = energy.monthly_state_summary(typed_prices, fresh_monthly, typed_generation, as_of)
-    return _replace(store, "monthly_state_summary", panel, keys).join(keys, KEYS, "left_semi")
+    return _matching(_replace(store, "monthly_state_summary", panel, keys), keys, KEYS, "left_semi")

@@ -343,17 +343,15 @@ def question_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _panel_loader(manifest):
-    """Open the published panel in another session, in about one partition per million rows,
-    so the many small statements run against it do not each fan out over tiny splits."""
-    parts = max(1, -(-manifest.rows // 1_000_000))
-    return lambda session: session.read.parquet(manifest.path).coalesce(parts)
+    """Opens the published panel in another session."""
+    return lambda session: session.read.parquet(manifest.path)
 
 
 def sql_query(spark: SparkSession, folder: str) -> DataFrame:
     """Every admitted stored statement run against the serving panel, rows as JSON."""
     _, guarded, results = _run_stored_statements(spark, folder)
     return guarded.select("question_id", "statement_id").join(results, "statement_id") \
-        .select("question_id", "statement_id", "row_json", "error")
+        .select("question_id", "statement_id", "row", "row_json", "error")
 
 
 def result_shape(spark: SparkSession, folder: str) -> DataFrame:
@@ -392,7 +390,7 @@ def _run_stored_statements(spark: SparkSession, folder: str):
     guarded = questions.sql_guard(log).where(F.col("is_query")) \
         .withColumn("statement_id", F.sha2("clean_sql", 256))
     if key in _STATEMENT_RUNS:
-        results = spark.read.schema("statement_id string, row_json string, error string") \
+        results = spark.read.schema(questions.RESULT_SCHEMA) \
             .option("recursiveFileLookup", "true").parquet(_STATEMENT_RUNS[key])
         return log, guarded, results
     run_dir = f"{tables.store.root}/sql_results/run-{uuid.uuid4().hex}"
@@ -411,7 +409,8 @@ def answer_interpretation(spark: SparkSession, folder: str) -> DataFrame:
 
 def answer_question(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored question end to end: guard, execution, chart and answer."""
-    log, guarded, results = _run_stored_statements(spark, folder)
+    log, _, results = _run_stored_statements(spark, folder)
+    guarded = questions.sql_guard(log).withColumn("statement_id", F.sha2("clean_sql", 256))
     return answers.answer_question(log, guarded, questions.chart_spec_parse(log), results)
 
 

@@ -9,8 +9,11 @@ whose only table is the serving panel and where SQL on raw files is switched off
 from __future__ import annotations
 
 import re
+from collections import deque
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +29,7 @@ PANEL_TABLE = "gold_monthly_state_summary"
 # Chart types the renderer draws, with the number of ':'-separated parts each takes.
 CHART_PARTS = {"line": 3, "bar": 3, "scatter": 3, "grouped_bar": 4}
 # Functions that reach outside the query engine; statements calling them are never executed.
+RESULT_SCHEMA = "statement_id string, row bigint, row_json string, error string"
 FORBIDDEN_CALLS = ("reflect", "java_method", "try_reflect")
 
 
@@ -38,9 +42,11 @@ def clean_sql(sql_text: Column) -> Column:
 
 
 def _outside_literals(text: Column) -> Column:
-    """The text with single- and double-quoted literals removed."""
-    no_single = F.regexp_replace(text, r"'(?:[^']|'')*'", "")
-    return F.regexp_replace(no_single, r'"(?:[^"]|"")*"', "")
+    """The text without quoted literals, read from left to right.
+
+    A doubled quote inside a literal reads as two literals side by side, which are both removed.
+    """
+    return F.regexp_replace(text, r"""'[^']*+'|"[^"]*+\"""", "")
 
 
 def sql_verdict(clean: Column) -> Column:
@@ -59,15 +65,21 @@ def sql_guard(question_log: DataFrame) -> DataFrame:
         .withColumn("is_query", F.col("verdict") == "query")
 
 
+def is_drawn(chart_spec: Column) -> Column:
+    """Whether a chart spec names a known chart type with all its parts."""
+    parts = F.split(chart_spec, ":", -1)
+    drawn = F.lit(False)
+    for chart, count in CHART_PARTS.items():
+        drawn = drawn | ((parts[0] == F.lit(chart)) & (F.size(parts) == count))
+    return F.coalesce(drawn, F.lit(False))
+
+
 def chart_spec_parse(question_log: DataFrame) -> DataFrame:
     """Per question: whether its stored chart spec draws, and the chart type and columns."""
     parts = F.split(F.col("chart_spec"), ":", -1)
     n = F.size(parts)
     kind = parts[0]
-    drawn = F.lit(False)
-    for chart, count in CHART_PARTS.items():
-        drawn = drawn | ((kind == F.lit(chart)) & (n == count))
-    drawn = F.coalesce(drawn, F.lit(False))
+    drawn = is_drawn(F.col("chart_spec"))
     return question_log.select(
         "question_id", drawn.alias("drawn"),
         F.when(drawn, kind).alias("chart_type"), F.when(drawn, parts[1]).alias("x_column"),
@@ -77,14 +89,10 @@ def chart_spec_parse(question_log: DataFrame) -> DataFrame:
 
 def question_volume(question_log: DataFrame) -> DataFrame:
     """Per UTC day: questions, sessions, statements refused by the guard, and charts drawn."""
-    guarded = sql_guard(question_log).select("question_id", "verdict")
-    charts = chart_spec_parse(question_log).select("question_id", "drawn")
-    rows = question_log.select("question_id", "asked_at", "session_id") \
-        .join(guarded, "question_id").join(charts, "question_id")
-    return rows.groupBy(utc_date(F.col("asked_at")).alias("day")).agg(
+    return question_log.groupBy(utc_date(F.col("asked_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("questions"), F.count_distinct("session_id").alias("sessions"),
-        F.count_if(F.col("verdict") != "query").alias("refused"),
-        F.count_if(F.col("drawn")).alias("charts"))
+        F.count_if(sql_verdict(clean_sql(F.col("sql_text"))) != "query").alias("refused"),
+        F.count_if(is_drawn(F.col("chart_spec"))).alias("charts"))
 
 
 def _runnable(text: str) -> str:
@@ -92,6 +100,23 @@ def _runnable(text: str) -> str:
     return re.sub(r";\s*$", "", text)
 
 
+def plain_query(session: SparkSession, text: str) -> DataFrame:
+    """The result of a statement that only reads the panel; anything else raises.
+
+    Inside parentheses Spark's grammar allows a query and nothing that writes. Tables and functions
+    are looked up in the parsed statement, where quoting and comments no longer hide them.
+    """
+    inner = f"SELECT * FROM (\n{text}\n)"
+    parsed = session._jsparkSession.sessionState().sqlParser().parsePlan(inner).toString()
+    own = {n.strip().lower() for names in re.findall(r"CTE \[([^\]]*)\]", parsed) for n in names.split(",")}
+    for name in re.findall(r"UnresolvedRelation \[([^\]]*)\]", parsed):
+        if name.lower() not in own | {PANEL_TABLE}:
+            raise PermissionError(f"refused: reads {name}, not only the panel")
+    if re.search(rf"\b({'|'.join(FORBIDDEN_CALLS)})\(", parsed, re.IGNORECASE):
+        raise PermissionError("refused: calls a function outside the engine")
+    return session.sql(inner)
+
+
 def execute_admitted(spark: SparkSession, question_log: DataFrame,
                      panel_loader: Callable[[SparkSession], DataFrame], results_dir: str,
                      parallelism: int = 8, batch_size: int = 16) -> DataFrame:
@@ -99,7 +124,7 @@ def execute_admitted(spark: SparkSession, question_log: DataFrame,
     guarded, out = run_statements(spark, question_log, panel_loader, results_dir, parallelism,
                                   batch_size)
     return guarded.select("question_id", "statement_id").join(out, "statement_id") \
-        .select("question_id", "statement_id", "row_json", "error")
+        .select("question_id", "statement_id", "row", "row_json", "error")
 
 
 def run_statements(spark: SparkSession, question_log: DataFrame,
@@ -107,71 +132,68 @@ def run_statements(spark: SparkSession, question_log: DataFrame,
                    parallelism: int = 8, batch_size: int = 16) -> tuple[DataFrame, DataFrame]:
     """Run each distinct admitted statement once; return the guard rows and statement results.
 
-    Distinct statement texts are collected (they are query texts, not data) and each is planned
-    once, in a separate session whose only table is the panel (opened by ``panel_loader``), where
-    SQL directly on files is switched off and arithmetic errors give NULL. A statement that does
-    not plan yields one row with its error. Planned statements run in batches, each batch one
-    job writing its rows as JSON (so results of any shape share one table) to its own folder
-    under ``results_dir``; batches run concurrently, and a batch that fails at run time is
-    retried one statement at a time so only the failing statement reports an error.
+    Distinct statement texts stream to the driver and each is planned once, in a separate session
+    whose only table is the panel (opened by ``panel_loader``). A statement that is not a plain
+    query of the panel, or does not plan, yields one row with its error. Planned statements run in
+    batches, each batch one job writing its rows as JSON (so results of any shape share one table)
+    to its own folder under ``results_dir``; ``row`` keeps the order of a statement's rows. A batch
+    starts as soon as it is planned. If it fails at run time it is retried one statement at a time,
+    so only the failing statement reports an error.
     """
     guarded = sql_guard(question_log).where(F.col("is_query")) \
         .withColumn("statement_id", F.sha2("clean_sql", 256))
-    texts = [(r["statement_id"], r["clean_sql"])
-             for r in guarded.select("statement_id", "clean_sql")
-             .dropDuplicates(["statement_id"]).collect()]
+    texts = guarded.select("statement_id", "clean_sql").dropDuplicates(["statement_id"])
     session = spark.newSession()
     session.conf.set("spark.sql.runSQLOnFiles", "false")
     # Generated statements are not ours to fix: arithmetic on bad rows (CORR over a constant
     # column, a zero divisor) gives NULL instead of failing the statement.
     session.conf.set("spark.sql.ansi.enabled", "false")
-    # Every statement scans the panel; keep it cached (spilling to disk if large) for the run.
-    panel = panel_loader(session).persist()
-    panel.createOrReplaceTempView(PANEL_TABLE)
 
-    planned: list[DataFrame] = []
-    errors: list[tuple[str, str]] = []
-    for statement_id, text in texts:
+    def failed(statement_id: str, exc: Exception) -> DataFrame:
+        return session.createDataFrame([(statement_id, None, None, f"{type(exc).__name__}: {exc}")],
+                                       RESULT_SCHEMA)
+
+    def plan(statement_id: str, text: str) -> DataFrame:
         try:
-            if any(re.search(rf"\b{f}\s*\(", text.lower()) for f in FORBIDDEN_CALLS):
-                raise PermissionError("refused: calls a function outside the engine")
-            df = session.sql(_runnable(text))
-            row = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))
-            planned.append(df.select(F.lit(statement_id).alias("statement_id"),
-                                     row.alias("row_json"), F.lit(None).cast("string")
-                                     .alias("error")))
+            df = plain_query(session, _runnable(text))
+            row = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]),
+                            {"ignoreNullFields": "false"})
+            return df.select(F.lit(statement_id).alias("statement_id"),
+                             F.monotonically_increasing_id().alias("row"), row.alias("row_json"),
+                             F.lit(None).cast("string").alias("error"))
         except Exception as exc:  # a statement that does not plan becomes an error row
-            errors.append((statement_id, f"{type(exc).__name__}: {str(exc)[:300]}"))
+            return failed(statement_id, exc)
 
-    def write_batch(item: tuple[int, list[DataFrame]]) -> None:
-        index, frames = item
+    def write_batch(index: int, planned: list[tuple[str, DataFrame]]) -> None:
         target = f"{results_dir}/batch={index}"
-        union = frames[0]
-        for extra in frames[1:]:
-            union = union.unionByName(extra)
         try:
-            union.write.mode("overwrite").parquet(target)
+            reduce(DataFrame.unionByName, [df for _, df in planned]).write.parquet(target)
         except Exception:  # rerun statement by statement so one failure stays one error row
-            for j, frame in enumerate(frames):
-                one = f"{target}-{j}"
+            for j, (statement_id, frame) in enumerate(planned):
                 try:
-                    frame.write.mode("overwrite").parquet(one)
+                    frame.write.parquet(f"{target}-{j}")
                 except Exception as exc:
-                    sid = frame.select("statement_id").first()
-                    session.createDataFrame(
-                        [(sid[0] if sid else None, None, f"{type(exc).__name__}: {str(exc)[:300]}")],
-                        "statement_id string, row_json string, error string") \
-                        .write.mode("overwrite").parquet(one)
-
-    batches = [(i // batch_size, planned[i:i + batch_size])
-               for i in range(0, len(planned), batch_size)]
-    session.createDataFrame([(sid, None, err) for sid, err in errors],
-                            "statement_id string, row_json string, error string") \
-        .coalesce(1).write.mode("overwrite").parquet(f"{results_dir}/batch=errors")
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        list(pool.map(write_batch, batches))
-    panel.unpersist()
-    out = spark.read.schema("statement_id string, row_json string, error string") \
+                    failed(statement_id, exc).write.parquet(f"{target}-{j}-error")
+
+    # Every statement scans the panel; keep it cached (spilling to disk if large) for the run.
+    panel = panel_loader(session).persist()
+    try:
+        panel.createOrReplaceTempView(PANEL_TABLE)
+        failed("", ValueError("no statement")).where("false").write.parquet(f"{results_dir}/batch=none")
+        statements, running = texts.toLocalIterator(), deque()
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            for index in count():
+                planned = [(r["statement_id"], plan(*r)) for r in islice(statements, batch_size)]
+                if not planned:
+                    break
+                running.append(pool.submit(write_batch, index, planned))
+                if len(running) > parallelism:
+                    running.popleft().result()
+            for job in running:
+                job.result()
+    finally:
+        panel.unpersist()
+    out = spark.read.schema(RESULT_SCHEMA) \
         .option("recursiveFileLookup", "true").parquet(results_dir)
     return guarded, out
 

@@ -15,6 +15,7 @@ The landed pages then go through the same landing rules as archived pages.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import os
 import time
@@ -22,6 +23,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -90,6 +92,12 @@ def make_transport(options: dict[str, str]):
     return HttpTransport(float(options.get("timeout", "30")), headers)
 
 
+def page_id_of(feed: str, request_id: int, offset: int) -> int:
+    """A page's id: the same whenever it is fetched, and different from all other pages'."""
+    digest = hashlib.sha256(f"{feed}/{request_id}/{offset}".encode()).digest()
+    return int.from_bytes(digest[:8], "big") >> 1
+
+
 class PageOffset(InputPartition):
     def __init__(self, index: int, offset: int):
         super().__init__(index)
@@ -123,7 +131,7 @@ class PagedFeedReader(DataSourceReader):
             params.append(("api_key", o["api_key"]))
         status, body, error = make_transport(o).get(o["url"], params)
         request_id = int(o.get("request_id", "0"))
-        page_id = request_id * 1_000_000 + partition.offset // max(self.page_size, 1)
+        page_id = page_id_of(o["feed"], request_id, partition.offset)
         yield (page_id, o["feed"], request_id, None, None, None, partition.offset,
                self.page_size, status, dt.datetime.now(dt.timezone.utc), body, error)
 
@@ -152,30 +160,35 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(PagedFeedSource)
 
 
-def fetch_paged_feed(spark: SparkSession, options: dict[str, str], target: str, wave: int = 8,
-                     max_waves: int = 1000) -> DataFrame:
-    """All pages of one paged request: waves of ``wave`` pages until a wave ends short or empty.
+def fetch_paged_feed(spark: SparkSession, options: dict[str, str], target: str,
+                     wave: int = 8) -> DataFrame:
+    """All pages of one paged request, in waves of ``wave`` pages until a page ends the request.
 
-    Each wave is one parallel read, written to ``target`` as soon as it is fetched so no later
-    action fetches it again; only the last page's status and record count come back to the
-    driver to decide whether another wave is needed. The landing rules (empty, repeated,
-    complete or short pages) then decide which pages count.
+    A page ends it when it is short or empty, reaches the reported total, or repeats an earlier
+    page. A failed page raises, so a short table never passes for a full one. Each wave is one
+    parallel read, written to ``target`` as soon as it is fetched so no later action fetches it
+    again; only a line for each page of the wave comes back to the driver.
     """
     register(spark)
     page_size = int(options.get("page_size", "5000"))
-    data = "struct<response:struct<data:array<string>>>"
-    for n in range(max_waves):
+    body = F.from_json("body", "struct<response:struct<total:string,data:array<string>>>")["response"]
+    seen = set()
+    for n in count():
         path = f"{target}/wave={n}"
         spark.read.format("paged_feed").options(
             **{**options, "pages": str(wave), "first_page": str(n * wave)}).load() \
             .write.mode("overwrite").parquet(path)
-        last = spark.read.schema(FEED_PAGES).parquet(path) \
-            .orderBy(F.col("page_offset").desc()) \
-            .select("http_status", F.size(F.from_json("body", data)["response"]["data"])
-                    .alias("n")).first()
-        if last is None or last["http_status"] != 200 or (last["n"] or 0) < page_size:
-            break
-    return spark.read.schema(FEED_PAGES).parquet(f"{target}/wave=*")
+        pages = spark.read.schema(FEED_PAGES).parquet(path).select(
+            "page_offset", "http_status", "error", F.coalesce(F.size(body["data"]), F.lit(0)).alias("n"),
+            body["total"].try_cast("bigint").alias("total"), F.xxhash64(body["data"]).alias("content"))
+        for page in pages.orderBy("page_offset").collect():
+            if page["http_status"] != 200:
+                raise ConnectionError(f"page at offset {page['page_offset']} failed with status "
+                                      f"{page['http_status']}: {page['error']}")
+            reached = page["total"] is not None and page["page_offset"] + page["n"] >= page["total"]
+            if page["n"] < page_size or reached or page["content"] in seen:
+                return spark.read.schema(FEED_PAGES).parquet(f"{target}/wave=*")
+            seen.add(page["content"])
 
 
 def fetch_windows(requests: DataFrame, url: str, options: dict[str, str],
@@ -206,7 +219,7 @@ def fetch_windows(requests: DataFrame, url: str, options: dict[str, str],
                     params += [("datatypeid", d) for d in
                                opts.get("datatypes", "TMAX,TMIN,PRCP,AWND,SNOW,TAVG").split(",")]
                     status, body, error = transport.get(url, params)
-                    row = {"page_id": req["request_id"] * 1000 + (offset - 1) // limit,
+                    row = {"page_id": page_id_of("noaa_weather", req["request_id"], offset - 1),
                            "feed": "noaa_weather", "request_id": req["request_id"],
                            "station": req["station"], "window_start": req["window_start"],
                            "window_end": req["window_end"], "page_offset": offset - 1,

@@ -20,8 +20,9 @@ LANDED_COLUMNS = ["request_id", "date", "datatype", "station", "attributes", "va
 
 def landed_observations(page_stream: DataFrame, stations: DataFrame) -> DataFrame:
     """Observations of each newly seen successful weather page, stamped with the batch time."""
-    weather = page_stream.where(F.col("feed") == P.NOAA_WEATHER).dropDuplicates(["page_id"])
-    ok = weather.where(F.col("http_status") == 200)
+    # Failed attempts go first: a page that fails and then arrives under the same id still lands.
+    ok = page_stream.where((F.col("feed") == P.NOAA_WEATHER) & (F.col("http_status") == 200)) \
+        .dropDuplicates(["page_id"])
     records = ok.select("request_id", F.col("station").alias("asked_station"),
                         F.explode(F.from_json("body", P.WEATHER_ENVELOPE)["results"]).alias("r"))
     lookup = stations.select(F.col("station").alias("asked_station"), "state") \

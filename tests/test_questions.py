@@ -91,3 +91,33 @@ def test_execute_admitted_isolated(spark, tmp_path):
                                                       '{"state":"TX","price":1.0}']
     assert by_q[2][0]["error"] and by_q[3][0]["error"] and by_q[4][0]["error"]
     assert 5 not in by_q
+
+
+def test_quotes_are_read_from_left_to_right(spark):
+    # Made-up statements: a quote of one kind inside a literal of the other, and a very long literal.
+    rows = [(1, """SELECT "a'b" FROM t; DROP TABLE t; SELECT 'x'""", None), (2, "SELECT 'it''s; fine' FROM t", None),
+            (3, "SELECT '" + "x" * 100_000 + "; y' FROM t", None)]
+    got = {r["question_id"]: r["verdict"] for r in questions.sql_guard(_log(spark, rows)).collect()}
+    assert got == {1: "multiple_statements", 2: "query", 3: "query"}
+
+
+def test_stored_statements_only_read_the_panel(spark, tmp_path):
+    # Made-up hostile statements beside plain ones; each must fail alone and change nothing.
+    spark.range(3).createOrReplaceGlobalTempView("other_data")
+    target, table = tmp_path / "written", questions.PANEL_TABLE
+    texts = [f"WITH x AS (SELECT 1) INSERT OVERWRITE DIRECTORY '{target}' USING parquet SELECT * FROM x",
+             "SELECT `reflect`('java.lang.System', 'getProperty', 'user.name')",
+             "SELECT * FROM global_temp.other_data",
+             f"SELECT raise_error('stop') FROM {table}",
+             f"WITH x AS (SELECT state, price FROM {table}) SELECT * FROM x ORDER BY price DESC -- all",
+             f"SELECT count(*) AS n FROM {table} WHERE price > (SELECT min(price) FROM {table})"]
+    panel = [("TX", 1.0), ("CA", 3.0), (None, 2.0)]
+    result = questions.execute_admitted(
+        spark, _log(spark, [(i, t, None) for i, t in enumerate(texts)]),
+        lambda s: s.createDataFrame(panel, "state string, price double"), str(tmp_path / "results"))
+    rows = {i: [] for i in range(len(texts))}
+    for r in result.orderBy("question_id", "row").collect():
+        rows[r["question_id"]].append((r["row_json"], r["error"] is not None))
+    assert all(rows[i] == [(None, True)] for i in range(4)) and not target.exists()
+    assert rows[4] == [('{"state":"CA","price":3.0}', False), ('{"state":null,"price":2.0}', False), ('{"state":"TX","price":1.0}', False)]
+    assert rows[5] == [('{"n":2}', False)]

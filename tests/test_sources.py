@@ -115,3 +115,15 @@ def test_request_grid_counts(spark):
     assert grid.count() == 650
     last = grid.agg(F.max("window_end")).first()[0]
     assert last == dt.date(2026, 6, 14)
+
+
+def test_fetch_goes_on_until_a_page_ends_it_and_fails_on_an_error(spark, tmp_path):
+    folder = tmp_path / "many"
+    folder.mkdir()
+    for page in range(12):
+        _write(folder, page * 2, [_record(2 * page), _record(2 * page + 1)])
+    with pytest.raises(ConnectionError, match="offset 24"):
+        _fetch(spark, folder, tmp_path / "cut", wave=5)
+    _write(folder, 24, [_record(24)])
+    fetched = _fetch(spark, folder, tmp_path, wave=13)
+    assert fetched.count() == 13 and fetched.select("page_id").distinct().count() == 13
