@@ -242,12 +242,14 @@ def _similar(pairs: DataFrame, described: DataFrame, docs: DataFrame, size: int,
     return both.where(100 * F.col("i") >= percent * (F.col("m") + F.col("n") - F.col("i"))).select("a", "b").distinct()
 
 
-def _among_followers(pairs: DataFrame, groups: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+def _among_followers(pairs: DataFrame, links: DataFrame, described: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Pairs of sets with the same lead that can be similar and aren't in one component yet.
 
     ``pairs`` has each set (b) beside the leads (a) of its keys, so sets that share a key share a
-    lead. They are compared by parity bits inside the tasks; only close pairs come out.
+    lead. They are compared by parity bits inside the tasks; only close pairs come out, or of these
+    only each set's ``nearest``.
     """
+    groups = connected_components(links)
     members = pairs.toDF("lead", "set_id").union(pairs.select("a", "a").distinct()).join(groups.toDF("set_id", "c"), "set_id", "left") \
         .select("lead", "set_id", F.coalesce("c", "set_id").alias("c"))
     divided = members.groupBy("lead").agg(F.min("c").alias("low"), F.max("c").alias("high"), F.count(F.lit(1)).alias("n")) \
@@ -260,7 +262,7 @@ def _among_followers(pairs: DataFrame, groups: DataFrame, described: DataFrame,
     rows = members.withColumn("part", F.explode(F.sequence(own, F.col("parts") - 1))).withColumn("asks", F.col("part") > own)
     rows = rows.join(one, "set_id").select("lead", "part", "asks", "set_id", "c", "n_shingles", "parity")
     return rows.repartition("lead", "part").sortWithinPartitions("lead", "part", "asks") \
-        .mapInArrow(_compare_followers(percent), "a long, b long").distinct()
+        .mapInArrow(_compare_followers(percent, nearest), "a long, b long").distinct()
 
 
 def _folded(parity: list[bytes], size: int) -> np.ndarray:
@@ -272,7 +274,7 @@ def _folded(parity: list[bytes], size: int) -> np.ndarray:
     return rows
 
 
-def _compare_followers(percent: int):
+def _compare_followers(percent: int, nearest: bool):
     def close(new: dict, old: dict, same: bool):
         """Index pairs whose bits differ in no more places than similar sets may."""
         for n, (at, sizes, groups, bits) in new.items():
@@ -285,7 +287,10 @@ def _compare_followers(percent: int):
                     from_ = i + 1 if same and n == m else 0
                     differ = np.bitwise_count(y[from_:] ^ row).sum(1, dtype=np.int64)
                     fits = differ <= (sizes[i] + other_sizes[from_:]) * (100 - percent) // (100 + percent)
-                    for j in np.flatnonzero(fits & (other_groups[from_:] != groups[i])) + from_:
+                    near = np.flatnonzero(fits & (other_groups[from_:] != groups[i]))
+                    if nearest and len(near):
+                        near = near[[np.argmin(differ[near])]]
+                    for j in near + from_:
                         yield min(at[i], other[j]), max(at[i], other[j])
 
     def by_width(rows: pa.RecordBatch) -> dict:
@@ -343,8 +348,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     pairs = shared.where("not spread").select("a", "b").union(spread.join(leads, "key").select("lead", "b"))
     pairs = stored(pairs.where("a <> b").distinct(), "pairs")
     links = stored(_similar(pairs, linked, docs, size, percent), "similar")
-    more = stored(_among_followers(pairs, connected_components(links), linked, percent), "more-pairs")
-    links = links.union(_similar(more, linked, docs, size, percent))
+    # A link to the nearest one joins most of a family; only what is still apart needs all pairs.
+    for nearest in (True, False):
+        more = stored(_among_followers(pairs, links, linked, percent, nearest), "more-pairs")
+        links = stored(links.union(_similar(more, linked, docs, size, percent)), "similar")
 
     groups = connected_components(links)
     rows = described.drop("parity").join(groups.toDF("set_id", "c"), "set_id", "left").withColumn(
