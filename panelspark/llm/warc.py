@@ -30,7 +30,8 @@ def write_archive(pages: DataFrame, path: str, date: str = "2026-01-01T00:00:00Z
                         F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("size"))
     first = pages.select("page_id", F.sha2(payload, 256).alias("digest")).where(F.octet_length(payload) >= LEAST_REVISIT) \
         .groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    rows = rows.join(first, "digest", "left")
+    # Repeated payloads are few; once stored, their size is known and pages needn't be moved to them.
+    rows = rows.join(stored(first, "warc-first"), "digest", "left")
     again = F.coalesce((F.col("size") >= LEAST_REVISIT) & ~F.col("page_id").eqNullSafe(F.col("first")) & F.col("first").isNotNull(), F.lit(False))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("size"), F.lit(END))
     block = F.when(again, http).otherwise(F.concat(http, "html"))
