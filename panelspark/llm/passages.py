@@ -170,7 +170,8 @@ def remove_repeats(docs: DataFrame, size: int = 20) -> DataFrame:
         .agg(F.collect_list(F.col("place").bitwiseAND(low)).alias("_starts"))
     rows = docs.select(F.struct("*").alias("row"), text.alias("text"), F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("_doc"),
                        F.coalesce(F.shiftleft(F.shiftrightunsigned(F.xxhash64(text), 34), 32), F.lit(0)).alias("_tag"))
-    cut = F.arrow_udf(_cut(size), "n_words long, n_removed long, kept string")
+    # Called non-deterministic so that a filter on the result doesn't cut every text once more.
+    cut = F.arrow_udf(_cut(size), "n_words long, n_removed long, kept string").asNondeterministic()
     return rows.join(gone, ["_doc", "_tag"], "left").select("row", cut("text", "_starts").alias("cut")).select("row", "cut.*")
 
 

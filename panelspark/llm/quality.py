@@ -91,7 +91,8 @@ def _count(text: pa.Array) -> pa.Array:
 def text_counts(text: Column) -> Column:
     """Counts of a text as a struct: words, their characters, symbols of ``#*$%&|<>``, lines with a
     word, such lines equal to an earlier one, and words in eight-word runs that occur repeatedly."""
-    return F.arrow_udf(_count, COUNTS)(text.cast("string"))
+    # Called non-deterministic so that a filter on the counts doesn't count every text once more.
+    return F.arrow_udf(_count, COUNTS).asNondeterministic()(text.cast("string"))
 
 
 def _ratio(a: str, b: str) -> Column:
