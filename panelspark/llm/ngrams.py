@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.llm.shared import connected_components, slot_counts, stored
+from panelspark.llm.shared import connected_components, discard, slot_counts, stored
 from panelspark.llm.words import Words, mix, ranges_hash, texts
 
 SLOTS = 1 << 21  # counters for shingle frequencies; they share these by hash
@@ -239,7 +239,9 @@ def _similar(pairs: DataFrame, described: DataFrame, docs: DataFrame, size: int,
     whole = stored(whole.join(wanted, "doc_id").select("set_id", "shingles"), "candidate-sets")
     both = pairs.join(whole.toDF("a", "x"), "a").join(whole.toDF("b", "y"), "b")
     both = both.select("a", "b", F.size("x").alias("m"), F.size("y").alias("n"), F.size(F.array_intersect("x", "y")).alias("i"))
-    return both.where(100 * F.col("i") >= percent * (F.col("m") + F.col("n") - F.col("i"))).select("a", "b").distinct()
+    similar = stored(both.where(100 * F.col("i") >= percent * (F.col("m") + F.col("n") - F.col("i"))).select("a", "b").distinct(), "similar")
+    discard(one, pairs, whole)
+    return similar
 
 
 def _among_followers(pairs: DataFrame, links: DataFrame, described: DataFrame, percent: int, nearest: bool) -> DataFrame:
@@ -261,8 +263,10 @@ def _among_followers(pairs: DataFrame, links: DataFrame, described: DataFrame, p
     own = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
     rows = members.withColumn("part", F.explode(F.sequence(own, F.col("parts") - 1))).withColumn("asks", F.col("part") > own)
     rows = rows.join(one, "set_id").select("lead", "part", "asks", "set_id", "c", "n_shingles", "parity")
-    return rows.repartition("lead", "part").sortWithinPartitions("lead", "part", "asks") \
-        .mapInArrow(_compare_followers(percent, nearest), "a long, b long").distinct()
+    found = stored(rows.repartition("lead", "part").sortWithinPartitions("lead", "part", "asks")
+                   .mapInArrow(_compare_followers(percent, nearest), "a long, b long").distinct(), "more-pairs")
+    discard(members)
+    return found
 
 
 def _folded(parity: list[bytes], size: int) -> np.ndarray:
@@ -347,16 +351,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     leads = spread.groupBy("key").agg(F.min("a").alias("lead"))
     pairs = shared.where("not spread").select("a", "b").union(spread.join(leads, "key").select("lead", "b"))
     pairs = stored(pairs.where("a <> b").distinct(), "pairs")
-    links = stored(_similar(pairs, linked, docs, size, percent), "similar")
+    discard(shared)
+    links = _similar(pairs, linked, docs, size, percent)
     # A link to the nearest one joins most of a family; only what is still apart needs all pairs.
     for nearest in (True, False):
-        more = stored(_among_followers(pairs, links, linked, percent, nearest), "more-pairs")
-        links = stored(links.union(_similar(more, linked, docs, size, percent)), "similar")
+        more = _among_followers(pairs, links, linked, percent, nearest)
+        links = links.union(_similar(more, linked, docs, size, percent))
+        discard(more)
+    discard(pairs)
 
     groups = connected_components(links)
     rows = described.drop("parity").join(groups.toDF("set_id", "c"), "set_id", "left").withColumn(
         "c", F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.coalesce("c", "set_id")))
     rows = stored(rows.select("doc_id", "n_shingles", "c"), "documents-components")
+    discard(described)
     least = rows.where("c is not null").groupBy("c").agg(F.min("doc_id").alias("component_id"))
     return rows.join(least, "c", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from panelspark.llm.words import Words, texts
 from panelspark.session import work_root
 
 CHUNKS = 32
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # folders of stored() in this process
 
 
 def shared_folder(spark, what: str) -> str:
@@ -30,7 +32,16 @@ def stored(df: DataFrame, what: str) -> DataFrame:
     spark = df.sparkSession
     path = shared_folder(spark, what)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Deletes the files of tables from ``stored``, once all that was made of them is stored too."""
+    for table in tables:
+        path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_written.pop(table))
+        path.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def slot_counts(docs: DataFrame, slots_of: Callable[[Words], np.ndarray], slots: int) -> np.ndarray:
@@ -78,7 +89,8 @@ def connected_components(links: DataFrame) -> DataFrame:
                                                 F.least("a", "b").alias("b")).distinct(), "links")
     before = None
     while True:
-        edges = stored(_star(_star(edges, large=True), large=False), "links")
+        last, edges = edges, stored(_star(_star(edges, large=True), large=False), "links")
+        discard(last)
         state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return edges.select(F.col("a").alias("id"), F.col("b").alias("component_id")).union(
