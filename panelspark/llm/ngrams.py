@@ -228,15 +228,17 @@ def _similar(pairs: DataFrame, described: DataFrame, docs: DataFrame, size: int,
     slots = wanted.select(slot.alias("slot")).distinct()
 
     def sets(column: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.list_(pa.int64()))]
+        ids, parts = [pa.array([], pa.int64())], [pa.array([], pa.list_(pa.int64()))]
         for _, _, words in texts(column):
             values, first = shingle_sets(words, size)
+            ids.append(_long(_set_ids(values, first)))
             parts.append(pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), _long(values)))
-        return pa.concat_arrays(parts)
+        return pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(parts)], ["set_id", "shingles"])
 
     whole = docs.join(F.broadcast(slots), slot == F.col("slot"), "left_semi") \
-        .select("doc_id", F.arrow_udf(sets, "array<long>")("text").alias("shingles"))
-    whole = stored(whole.join(wanted, "doc_id").select("set_id", "shingles"), "candidate-sets")
+        .select("doc_id", F.arrow_udf(sets, "set_id long, shingles array<long>")("text").alias("s")).select("doc_id", "s.*")
+    # By set as well: rows with one doc_id can hold different texts.
+    whole = stored(whole.join(wanted, ["doc_id", "set_id"]).select("set_id", "shingles"), "candidate-sets")
     both = pairs.join(whole.toDF("a", "x"), "a").join(whole.toDF("b", "y"), "b")
     both = both.select("a", "b", F.size("x").alias("m"), F.size("y").alias("n"), F.size(F.array_intersect("x", "y")).alias("i"))
     similar = stored(both.where(100 * F.col("i") >= percent * (F.col("m") + F.col("n") - F.col("i"))).select("a", "b").distinct(), "similar")

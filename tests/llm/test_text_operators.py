@@ -194,3 +194,17 @@ def test_empty_tables(spark):
     for result in (quality.document_quality, quality.keep_good, ngrams.near_duplicates, ngrams.keep_first, passages.remove_repeats,
                    passages.without_repeats, mixing.mix_report, mixing.mixed, lm.backoff_scores):
         assert result(none).count() == 0, result
+
+
+def test_texts_that_share_a_doc_id_are_told_apart(spark):
+    """Invented texts: each odd id has a text just too far from its neighbour's and one close to it."""
+    rng = random.Random(2)
+    rows = []
+    for i in range(0, 60, 2):
+        text = ["v%d" % rng.randrange(10 ** 6) for _ in range(64)]
+        far, near = text.copy(), text.copy()
+        far[20] = far[40] = near[30] = "changed"
+        rows += [(i, " ".join(text)), (i + 1, " ".join(far)), (i + 1, " ".join(near))]
+    found = ngrams.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r["doc_id"], r["component_id"]) for r in found) == Counter(
+        pair for i in range(0, 60, 2) for pair in ((i, i), (i + 1, i), (i + 1, i + 1)))
