@@ -24,8 +24,13 @@ TIME_KEYS = ("year", "month")
 def result_facts(statement_results: DataFrame) -> DataFrame:
     """Per statement: rows, coefficient, leading and trailing category, and imbalance."""
     ok = statement_results.where(F.col("error").isNull())
+    m, year, month = F.col("m"), F.col("m")["year"].try_cast("int"), F.col("m")["month"].try_cast("int")
+    # A month is named with its year where the result has both.
+    dated = F.map_concat(F.map_filter(m, lambda k, _: ~k.isin(*TIME_KEYS)),
+                         F.create_map(F.lit("month"), F.format_string("%d-%02d", year, month)))
     rows = ok.select("statement_id", F.monotonically_increasing_id().alias("rid"),
-                     F.from_json("row_json", "map<string,string>").alias("m"))
+                     F.from_json("row_json", "map<string,string>").alias("m")) \
+        .withColumn("m", F.when(year.isNotNull() & month.isNotNull(), dated).otherwise(m))
     counts = statement_results.groupBy("statement_id").agg(
         F.count("row_json").alias("n_rows"), F.max("error").alias("error"))
     cells = rows.select("statement_id", "rid", F.explode("m").alias("key", "value")) \
@@ -40,7 +45,8 @@ def result_facts(statement_results: DataFrame) -> DataFrame:
             .when(~numeric | key.isin(*TIME_KEYS), "category"))
     # Prefer averaged measures, then the alphabetically first; for categories prefer text keys.
     rank = Window.partitionBy("statement_id", "role").orderBy(
-        F.when(key.startswith("avg"), 0).otherwise(1), F.when(numeric, 1).otherwise(0), "key")
+        F.when(key.startswith("avg"), 0).otherwise(1),
+        F.when(numeric | key.isin(*TIME_KEYS), 1).otherwise(0), "key")
     roles = profile.withColumn("role", role) \
         .withColumn("pick", F.row_number().over(rank)).where(F.col("pick") == 1) \
         .select("statement_id", "role", "key")
@@ -55,8 +61,13 @@ def result_facts(statement_results: DataFrame) -> DataFrame:
         .alias("category"), F.count("mval").alias("n_measured"),
         F.max_by("cval", "mval").alias("leader"), F.max("mval").alias("top"),
         F.min_by("cval", "mval").alias("laggard"), F.min("mval").alias("bottom"))
-    coefficient = chosen.where(F.col("role") == "coefficient").groupBy("statement_id").agg(
-        F.max("num").alias("correlation_coefficient"))
+    # One coefficient stands for the whole result; several belong to the groups that they name.
+    named = F.struct("num", F.coalesce("cval", F.lit("(none)")).alias("name"))
+    coefficient = chosen.where((F.col("role") == "coefficient") & F.col("num").isNotNull()) \
+        .select("statement_id", "rid", "num").join(category, ["statement_id", "rid"], "left") \
+        .groupBy("statement_id").agg(
+            F.when(F.count("num") == 1, F.max("num")).alias("correlation_coefficient"),
+            F.when(F.count("num") > 1, F.min(named)).alias("low_coefficient"), F.max(named).alias("high_coefficient"))
     named_coefficient = profile.where(F.lower(F.col("key")).rlike("corr|coefficient")) \
         .select("statement_id", F.lit(True).alias("has_coefficient")).distinct()
     sizes = chosen.where(F.col("role") == "size").groupBy("statement_id").agg(
@@ -67,7 +78,7 @@ def result_facts(statement_results: DataFrame) -> DataFrame:
 
 def answer_text(facts: DataFrame) -> DataFrame:
     """Add ``strength``, ``direction``, ``imbalanced`` and the ``answer`` sentences."""
-    r = F.col("correlation_coefficient")
+    r, low, high = (F.col(c) for c in ("correlation_coefficient", "low_coefficient", "high_coefficient"))
     imbalanced = F.coalesce(F.col("largest_group") >= 3 * F.col("smallest_group"), F.lit(False))
     out = facts.withColumns({"strength": strength_label(r), "direction": direction_label(r),
                              "imbalanced": imbalanced})
@@ -78,7 +89,10 @@ def answer_text(facts: DataFrame) -> DataFrame:
         F.when(r.isNotNull(), F.format_string(
             "The correlation coefficient is %.2f, a %s %s relationship.", r,
             F.col("strength"), F.col("direction"))),
-        F.when(r.isNull() & F.coalesce(F.col("has_coefficient"), F.lit(False)),
+        F.when(low.isNotNull(), F.format_string(
+            "The correlation coefficients of the groups go from %.2f for %s (%s %s) to %.2f for %s (%s %s).",
+            *[x for g in (low, high) for x in (g["num"], g["name"], strength_label(g["num"]), direction_label(g["num"]))])),
+        F.when(r.isNull() & low.isNull() & F.coalesce(F.col("has_coefficient"), F.lit(False)),
                F.lit("The correlation coefficient is undefined here: fewer than two pairs or a "
                      "constant measure.")),
         F.when(r.isNull() & (F.col("n_measured") == 1) & F.col("top").isNotNull(),

@@ -18,51 +18,51 @@ from panelspark.sources import pages
 from panelspark.sources.feeds import read_table
 
 
-def _panel(spark: SparkSession, folder: str) -> DataFrame:
-    return panel_tables(spark, folder).read("monthly_state_summary")
+def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return panel_tables(spark, folder, name).read(name)
 
 
-def _tables(spark: SparkSession, folder: str):
-    return panel_tables(spark, folder)
+def _panel(spark: SparkSession, folder: str) -> DataFrame:
+    return _table(spark, folder, "monthly_state_summary")
 
 
 # Typed tables, weather rollups and the panel.
 
 def clean_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Typed price table (published), read back."""
-    return _tables(spark, folder).read("silver_prices")
+    return _table(spark, folder, "silver_prices")
 
 
 def clean_generation(spark: SparkSession, folder: str) -> DataFrame:
     """Typed generation table (published), read back."""
-    return _tables(spark, folder).read("silver_generation")
+    return _table(spark, folder, "silver_generation")
 
 
 def weather_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily state weather table (published), read back."""
-    return _tables(spark, folder).read("weather_daily")
+    return _table(spark, folder, "weather_daily")
 
 
 def weather_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly state weather table (published), read back."""
-    return _tables(spark, folder).read("weather_monthly")
+    return _table(spark, folder, "weather_monthly")
 
 
 def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw row that could not be typed, with its feed and reason."""
-    t = _tables(spark, folder)
+    t = panel_tables(spark, folder, "price_rejects", "generation_rejects", "weather_rejects")
     return t.read("price_rejects").unionByName(t.read("generation_rejects")) \
         .unionByName(t.read("weather_rejects")).select(*energy.REJECT_COLUMNS)
 
 
 def sector_prices_wide(spark: SparkSession, folder: str) -> DataFrame:
     """All-sector price rows beside their summed sector prices."""
-    return energy.sector_prices_wide(_tables(spark, folder).read("silver_prices"))
+    return energy.sector_prices_wide(_table(spark, folder, "silver_prices"))
 
 
 def generation_wide(spark: SparkSession, folder: str) -> DataFrame:
     """All-sector generation of the six listed fuels per state-month."""
-    return energy.generation_wide(_tables(spark, folder).read("silver_generation"))
+    return energy.generation_wide(_table(spark, folder, "silver_generation"))
 
 
 def monthly_state_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +72,7 @@ def monthly_state_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def grain_violations(spark: SparkSession, folder: str) -> DataFrame:
     """State-months with more than one panel row."""
-    return energy.panel_grain_violations(_tables(spark, folder).read("silver_prices"))
+    return energy.panel_grain_violations(_table(spark, folder, "silver_prices"))
 
 
 # Analyses of the panel.
@@ -189,7 +189,7 @@ def generation_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def weather_generation_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Per state and pair, Pearson's r between a weather measure and its generation measure."""
-    t = _tables(spark, folder)
+    t = panel_tables(spark, folder, "weather_monthly", "silver_generation")
     return analytics.weather_generation_correlation(
         t.read("weather_monthly"), energy.generation_wide(t.read("silver_generation")))
 
@@ -203,7 +203,7 @@ def conflicting_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 def weather_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per state-month of daily weather: days observed, days missing and stations reporting."""
-    return quality.weather_coverage(_tables(spark, folder).read("weather_daily"),
+    return quality.weather_coverage(_table(spark, folder, "weather_daily"),
                                     read_table(spark, folder, "weather_obs"))
 
 
@@ -225,27 +225,27 @@ def approx_distinct_station_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def hottest_days(spark: SparkSession, folder: str) -> DataFrame:
     """The ``k`` hottest state-days by daily high, earliest day then state on ties."""
-    return quality.hottest_days(_tables(spark, folder).read("weather_daily"))
+    return quality.hottest_days(_table(spark, folder, "weather_daily"))
 
 
 def hottest_month_per_state(spark: SparkSession, folder: str) -> DataFrame:
     """Each state's month with the highest mean daily high, the earliest on ties."""
-    return quality.hottest_month_per_state(_tables(spark, folder).read("weather_monthly"))
+    return quality.hottest_month_per_state(_table(spark, folder, "weather_monthly"))
 
 
 def weather_anomaly(spark: SparkSession, folder: str) -> DataFrame:
     """Each state-month's mean temperature against that state's normal for the calendar month."""
-    return quality.weather_anomaly(_tables(spark, folder).read("weather_monthly"))
+    return quality.weather_anomaly(_table(spark, folder, "weather_monthly"))
 
 
 def price_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Price records the feed revised: same month, area and sector with different prices."""
-    return quality.price_revisions(_tables(spark, folder).read("silver_prices"))
+    return quality.price_revisions(_table(spark, folder, "silver_prices"))
 
 
 def generation_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Generation records the feed revised: same month, area, sector and fuel, new values."""
-    return quality.generation_revisions(_tables(spark, folder).read("silver_generation"))
+    return quality.generation_revisions(_table(spark, folder, "silver_generation"))
 
 
 def raw_duplicate_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,19 +256,19 @@ def raw_duplicate_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def period_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Earliest and latest period and row count of the typed prices, generation and weather."""
-    t = _tables(spark, folder)
+    t = panel_tables(spark, folder, "silver_prices", "silver_generation", "weather_daily")
     return quality.period_bounds(t.read("silver_prices"), t.read("silver_generation"),
                                  t.read("weather_daily"))
 
 
 def latest_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The ``k`` newest typed price records."""
-    return quality.latest_prices(_tables(spark, folder).read("silver_prices"))
+    return quality.latest_prices(_table(spark, folder, "silver_prices"))
 
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per sector and year, the exact row count and approximate median and 90th percentile."""
-    return quality.approx_price_quantiles(_tables(spark, folder).read("silver_prices"))
+    return quality.approx_price_quantiles(_table(spark, folder, "silver_prices"))
 
 
 # Archived pages, landing and the daily job.
@@ -382,7 +382,7 @@ def _run_stored_statements(spark: SparkSession, folder: str):
     Results are written to the store, so later questions about the same panel and log (the
     answers, end-to-end answering) read them instead of running every statement again.
     """
-    tables = panel_tables(spark, folder)
+    tables = panel_tables(spark, folder, "monthly_state_summary")
     manifest = tables.result.manifests["monthly_state_summary"]
     log = read_table(spark, folder, "question_log")
     log_fp = raw_fingerprints(spark, folder, ["question_log"])["question_log"]
@@ -416,12 +416,12 @@ def answer_question(spark: SparkSession, folder: str) -> DataFrame:
 
 def degree_days(spark: SparkSession, folder: str) -> DataFrame:
     """Heating and cooling degree days (base 65°F) per state-month."""
-    return quality.degree_days(_tables(spark, folder).read("weather_daily"))
+    return quality.degree_days(_table(spark, folder, "weather_daily"))
 
 
 def panel_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Latest month per area in each typed feed, the weather and the panel."""
-    t = _tables(spark, folder)
+    t = panel_tables(spark, folder, "silver_prices", "silver_generation", "weather_daily", "monthly_state_summary")
     return quality.panel_freshness(t.read("silver_prices"), t.read("silver_generation"),
                                    t.read("weather_daily"), t.read("monthly_state_summary"))
 

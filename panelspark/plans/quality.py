@@ -1,9 +1,8 @@
 """Feed quality and weather analyses: revisions, conflicts, coverage, arrival lag and extremes.
 
-All are aggregations over raw or typed rows. Where a per-key set is needed (distinct values of one
-observation, distinct elements of one station) it is a ``collect_set`` bounded by the handful of
-values a key can carry, partially aggregated before the shuffle, so a hot area or station never
-lands whole in one task.
+All are aggregations over raw or typed rows. Distinct values of a key are counted by grouping by key
+and value first, so rows shrink before the shuffle and a hot area or station never lands whole in
+one task.
 """
 
 from __future__ import annotations
@@ -23,9 +22,11 @@ def valid_observations(weather_obs: DataFrame) -> DataFrame:
 def conflicting_observations(weather_obs: DataFrame) -> DataFrame:
     """(station, day, element) keys reported with more than one distinct non-NULL value."""
     obs = valid_observations(weather_obs).where(F.col("value").isNotNull())
-    grouped = obs.groupBy("station", F.col("day").alias("date"), "datatype").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.size(F.collect_set("value")).cast("long")
-        .alias("n_values"), F.min("value").alias("min_value"), F.max("value").alias("max_value"))
+    keys = ["station", "date", "datatype"]
+    values = obs.withColumn("date", F.col("day")).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n"))
+    grouped = values.groupBy(*keys).agg(
+        F.sum("n").alias("n_rows"), F.count("value").alias("n_values"),
+        F.min("value").alias("min_value"), F.max("value").alias("max_value"))
     return grouped.where(F.col("n_values") > 1)
 
 
@@ -53,7 +54,7 @@ def station_activity(weather_obs: DataFrame, stations: DataFrame) -> DataFrame:
     activity = obs.groupBy("station").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("day").alias("days"),
         F.min("day").alias("first_day"), F.max("day").alias("last_day"),
-        F.size(F.collect_set("datatype")).cast("long").alias("elements"))
+        F.count_distinct("datatype").alias("elements"))
     listed = stations.select("station", F.lit(True).alias("listed")).dropDuplicates(["station"])
     return activity.join(listed, "station", "left").select(
         "station", "rows", "days", "first_day", "last_day", "elements",
@@ -120,15 +121,18 @@ def revisions(typed: DataFrame, keys: list[str], value: str, counted: str, first
               latest: str) -> DataFrame:
     """Keys published with more than one distinct value, with the first and latest values.
 
-    First and latest are taken by load time, the larger value winning equal times; both are
-    struct extrema, so one partially aggregated pass finds them.
+    First and latest are taken by load time, the larger value winning equal times. Repeats of a value
+    are merged before its key's values are compared.
     """
-    grouped = typed.groupBy(*keys).agg(
-        F.size(F.collect_set(value)).cast("long").alias(counted),
-        F.min(F.struct(F.col("ingested_at").alias("t"), (-F.col(value)).alias("nv"),
-                       F.col(value).alias("v"))).alias("_first"),
-        F.max(F.struct(F.col("ingested_at").alias("t"), F.col(value).alias("v"))).alias("_last"),
-        F.min("ingested_at").alias("first_loaded"), F.max("ingested_at").alias("last_loaded"))
+    values = typed.groupBy(*keys, value).agg(
+        F.min("ingested_at").alias("from"), F.max("ingested_at").alias("to"),
+        F.count_if(F.col("ingested_at").isNull()).alias("undated"))
+    since = F.when(F.col("undated") == 0, F.col("from"))  # an unknown load time comes first
+    grouped = values.groupBy(*keys).agg(
+        F.count(value).alias(counted),
+        F.min(F.struct(since.alias("t"), (-F.col(value)).alias("nv"), F.col(value).alias("v"))).alias("_first"),
+        F.max(F.struct(F.col("to").alias("t"), F.col(value).alias("v"))).alias("_last"),
+        F.min("from").alias("first_loaded"), F.max("to").alias("last_loaded"))
     return grouped.where(F.col(counted) > 1).select(
         *keys, counted, F.col("_first.v").alias(first), F.col("_last.v").alias(latest),
         "first_loaded", "last_loaded")

@@ -239,8 +239,8 @@ def result_shape(result: DataFrame, name: str = "result") -> DataFrame:
         shape = "single_value"
     elif coefficient and len(measures) >= 2 or (not keys and len(measures) >= 2):
         shape, x, y = "scatter", measures[0], measures[1]
-    elif measures:
-        y = measures[0]
+    elif measures or coefficient:
+        y = (coefficient or measures)[0]
         unique_cats = [c for c in categories if distinct[c] == n]
         if times and not categories and distinct.get(times[-1]) == n:
             shape, x = "trend", times[-1]

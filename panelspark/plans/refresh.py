@@ -3,8 +3,8 @@
 A refresh is a list of steps; each step names its inputs (raw tables or earlier steps), builds a
 DataFrame from them and publishes it through the versioned ``TableStore``. Each step reads its
 inputs back from the store, which cuts lineage between steps, so a lost executor recomputes at
-most one step's stage, never the whole chain. A step's fingerprint covers the code, its
-parameters and its inputs' fingerprints; a step whose stored fingerprint matches is skipped,
+most one step's stage, never the whole chain. A step's fingerprint covers its version and its
+inputs' fingerprints; a step whose stored fingerprint matches is skipped,
 which makes an interrupted refresh resumable and a repeated one cheap.
 """
 
@@ -13,8 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import logging
-import pathlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -29,19 +28,6 @@ from panelspark.sources.store import (CheckFailedError, Manifest, TableStore, fi
 log = logging.getLogger("panelspark.refresh")
 
 
-def _code_version() -> str:
-    """A hash of this package's source, so stored tables are rebuilt whenever the code changes."""
-    digest = hashlib.sha256()
-    root = pathlib.Path(__file__).resolve().parent.parent
-    for path in sorted(root.rglob("*.py")) + sorted(root.rglob("*.sql")):
-        digest.update(path.relative_to(root).as_posix().encode())
-        digest.update(path.read_bytes())
-    return digest.hexdigest()[:16]
-
-
-CODE_VERSION = _code_version()
-
-
 def namespace_for(folder: str) -> str:
     """The store namespace of one source folder: tables of different datasets never mix."""
     return hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
@@ -71,13 +57,18 @@ def clustered(df: DataFrame) -> DataFrame:
 
 @dataclass
 class Step:
-    """One published table: its inputs (raw table names or earlier steps) and how to build it."""
+    """One published table: its inputs (raw table names or earlier steps) and how to build it.
+
+    Raise ``version`` whenever ``build`` gives other rows than before; stored tables of an earlier
+    version are then rebuilt.
+    """
 
     name: str
     inputs: Sequence[str]
     build: Callable[[dict[str, DataFrame]], DataFrame]
     replace_schema: bool = True
     check: Callable[[DataFrame], None] | None = None
+    version: int = 1
 
 
 @dataclass
@@ -110,7 +101,7 @@ class Refresher:
         self.prime_raw_fingerprints([n for n in step.inputs if n in SCHEMAS])
         parts = [self._raw_fp[n] if n in SCHEMAS else self.result.manifests[n].fingerprint
                  for n in step.inputs]
-        return fingerprint_of(CODE_VERSION, step.name, *parts)
+        return fingerprint_of(step.version, step.name, *parts)
 
     def prime_raw_fingerprints(self, names: Sequence[str]) -> None:
         missing = [n for n in names if n not in self._raw_fp]
@@ -212,15 +203,31 @@ def panel_steps(as_of: dt.datetime, price_input: str = "price_feed",
     return [prices, generation, weather, rejects], final
 
 
+def needed(steps: Sequence[Step], tables: Collection[str]) -> set[str]:
+    """Names of the steps that build ``tables``, with all the steps they read from."""
+    inputs, found, todo = {s.name: s.inputs for s in steps}, set(), list(tables)
+    while todo:
+        name = todo.pop()
+        if name in inputs and name not in found:
+            found.add(name)
+            todo += inputs[name]
+    return found
+
+
 def refresh_panel(spark: SparkSession, folder: str, force: bool = False,
-                  as_of: dt.datetime | None = None) -> Refresher:
+                  as_of: dt.datetime | None = None, tables: Collection[str] = ()) -> Refresher:
     """Bring the typed tables, weather rollups and serving panel of ``folder`` up to date.
 
-    Steps whose inputs and code are unchanged since they were last published are skipped.
-    Returns the refresher, whose ``read(name)`` opens any published table.
+    With ``tables``, only these and what they are built from. Steps whose inputs and version are
+    unchanged since they were last published are skipped. Returns the refresher, whose
+    ``read(name)`` opens any table it brought up to date.
     """
     refresher = Refresher(spark, folder, as_of=as_of)
     chains, final = panel_steps(refresher.as_of)
+    if tables:
+        names = needed([s for chain in [*chains, final] for s in chain], tables)
+        chains = [kept for chain in chains if (kept := [s for s in chain if s.name in names])]
+        final = [s for s in final if s.name in names]
     result = refresher.run_all(chains, final, force=force)
     if result.failures:
         raise RuntimeError(f"refresh failed: {result.failures}")
@@ -232,15 +239,15 @@ def refresh_panel(spark: SparkSession, folder: str, force: bool = False,
 _LAST: dict[tuple[int, str], Refresher] = {}
 
 
-def panel_tables(spark: SparkSession, folder: str) -> Refresher:
-    """Published panel tables for ``folder``, refreshed first if the raw inputs changed.
+def panel_tables(spark: SparkSession, folder: str, *tables: str) -> Refresher:
+    """Published ``tables`` of ``folder``, refreshed first if their raw inputs changed.
 
     Within one session the last refresh is reused after a single listing job confirms that no
     raw input file changed; otherwise the store decides which steps to rebuild.
     """
     last = _LAST.get((id(spark), folder))
-    if last is not None:
+    if last is not None and set(tables) <= set(last.result.manifests):
         names = sorted(last._raw_fp)
         if raw_fingerprints(spark, folder, names) == {n: last._raw_fp[n] for n in names}:
             return last
-    return refresh_panel(spark, folder)
+    return refresh_panel(spark, folder, tables=tables)

@@ -35,3 +35,20 @@ def test_errors_and_empty(spark):
     res = _results(spark, [("s3", None, "AnalysisException: no column")])
     row = answers.answer_text(answers.result_facts(res)).first()
     assert row["answer"] == "The query could not be run."
+
+
+def test_coefficients_of_groups_are_named(spark):
+    res = _results(spark, [("s4", '{"state":"TX","r_correlation":0.9,"n_pairs":40}', None),
+                           ("s4", '{"state":"OH","r_correlation":-0.8,"n_pairs":40}', None)])
+    row = answers.answer_text(answers.result_facts(res)).first()
+    assert row["correlation_coefficient"] is None
+    assert row["answer"] == ("The correlation coefficients of the groups go from -0.80 for OH "
+                             "(strong negative) to 0.90 for TX (strong positive).")
+
+
+def test_months_are_named_with_their_year(spark):
+    res = _results(spark, [("s5", '{"year":2023,"month":1,"avg_price":10.0}', None),
+                           ("s5", '{"year":2024,"month":1,"avg_price":12.0}', None)])
+    row = answers.answer_text(answers.result_facts(res)).first()
+    assert row["answer"] == ("The highest avg_price is 12.00 (month 2024-01) and the lowest 10.00 "
+                             "(month 2023-01).")
