@@ -27,7 +27,7 @@ from panelspark.operators.panel import grain_violations
 from panelspark.plans import energy
 from panelspark.sources.feeds import GENERATION_FEED, PRICE_FEED, WEATHER_OBS
 from panelspark.streaming.sinks import (append_batch, match_keys, months_of, read_or_empty,
-                                        upsert_partitions)
+                                        staged, upsert_partitions, write_months)
 from panelspark.streaming.weather import DAILY_COLUMNS
 
 log = logging.getLogger("panelspark.streaming.panel")
@@ -68,19 +68,19 @@ def _merge_maxima(spark: SparkSession, stored: str, fresh: DataFrame) -> DataFra
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: PanelTables,
-                  as_of: dt.datetime | None = None) -> None:
-    """Apply one micro-batch of tagged feed rows to the stored tables and the panel."""
+                  staging: str, as_of: dt.datetime | None = None) -> None:
+    """Apply one micro-batch of tagged feed rows to the stored tables and the panel.
+
+    ``staging`` is this batch's own folder; a replay goes on from what is finished there.
+    """
     moment = as_of or dt.datetime.now(dt.timezone.utc)
-    staging = f"{tables.root}/_staging/batch-{batch_id}"
     batch = batch.persist()
     try:
         prices = energy.clean_prices(_rows(batch, "prices"), moment)
         generation = energy.clean_generation(_rows(batch, "generation"), moment)
         for rows, name in ((prices.rows, "silver_prices"), (generation.rows, "silver_generation")):
-            rows.withColumn("batch_id", F.lit(batch_id)).repartition("year", "month") \
-                .write.mode("overwrite") \
-                .option("partitionOverwriteMode", "dynamic") \
-                .partitionBy("year", "month", "batch_id").parquet(getattr(tables, name))
+            write_months(rows.withColumn("batch_id", F.lit(batch_id)), getattr(tables, name),
+                         [*MONTH, "batch_id"])
         weather = _rows(batch, "weather")
         append_batch(prices.rejects.unionByName(generation.rejects)
                      .unionByName(energy.weather_rejects(weather)), tables.rejects, batch_id)
@@ -89,9 +89,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables:
             .agg(*energy.daily_maxima()) \
             .withColumns({"year": F.year("date"), "month": F.month("date")})
         # Materialize the merge before its source partitions are replaced below.
-        _merge_maxima(spark, tables.daily_maxima, maxima).write.mode("overwrite") \
-            .parquet(f"{staging}/merged")
-        merged = spark.read.parquet(f"{staging}/merged")
+        merged = staged(_merge_maxima(spark, tables.daily_maxima, maxima), f"{staging}/merged")
         upsert_partitions(spark, tables.daily_maxima, merged, ["date", "state"], MONTH,
                           f"{staging}/maxima")
         daily = energy.type_daily(merged.drop(*MONTH), moment).select(*DAILY_COLUMNS)
@@ -108,8 +106,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables:
 
         touched = months_of(prices.rows).unionByName(months_of(generation.rows)) \
             .unionByName(touched_weather).distinct()
-        touched.write.mode("overwrite").parquet(f"{staging}/keys")
-        touched = spark.read.parquet(f"{staging}/keys")
+        touched = staged(touched, f"{staging}/keys")
         months = touched.select(*MONTH).distinct()
 
         def restricted(path: str, schema) -> DataFrame:
@@ -124,8 +121,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables:
             restricted(tables.silver_generation, gen_schema).select(*gen_schema.fieldNames()),
             moment)
         # Materialize the fresh panel rows once: the upsert and the grain check both read them.
-        panel.write.mode("overwrite").parquet(f"{staging}/panel_rows")
-        panel = spark.read.schema(panel.schema).parquet(f"{staging}/panel_rows")
+        panel = staged(panel, f"{staging}/panel_rows")
         upsert_partitions(spark, tables.monthly_state_summary, panel, energy.KEYS, MONTH,
                           f"{staging}/panel")
         broken = grain_violations(panel, energy.KEYS)
@@ -146,7 +142,8 @@ def start_panel_stream(spark: SparkSession, prices: DataFrame, generation: DataF
         .unionByName(tagged(generation, "generation"), allowMissingColumns=True) \
         .unionByName(tagged(weather, "weather"), allowMissingColumns=True)
     return merged.writeStream.option("checkpointLocation", checkpoint) \
-        .foreachBatch(lambda b, i: process_batch(spark, b, i, tables, as_of)).start()
+        .foreachBatch(lambda b, i: process_batch(spark, b, i, tables, f"{checkpoint}/staging/batch-{i}", as_of)) \
+        .start()
 
 
 def read_panel(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,9 @@ rows again, and an append writes into a folder named by the batch id, replacing
 
 An upsert touches only the month partitions of the batch's keys: the affected partitions are
 read with partition pruning, merged with the batch's rows in a staging folder of the batch, and
-swapped in by dynamic partition overwrite. Unaffected months are never read or rewritten.
+swapped in by dynamic partition overwrite. Unaffected months are never read or rewritten. If a run
+stops while months are being swapped, the replayed batch publishes its finished staging again, as
+the table itself may then lack rows. Staging folders must therefore belong to one checkpoint.
 """
 
 from __future__ import annotations
@@ -34,17 +36,32 @@ def match_keys(df: DataFrame, keys: DataFrame, columns: Sequence[str], how: str)
     return df.join(k, cond, how)
 
 
+def staged(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back; a finished earlier write to ``path`` is kept."""
+    spark = df.sparkSession
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    files = marker.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not files.exists(marker):
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def write_months(df: DataFrame, path: str, partitions: Sequence[str]) -> None:
+    """Replace the partitions of ``path`` that ``df`` has rows of.
+
+    Rows are gathered by partition, so small months get one file; large ones are divided among tasks.
+    """
+    df.hint("rebalance", *[F.col(c) for c in partitions]).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
+
+
 def upsert_partitions(spark: SparkSession, path: str, fresh: DataFrame, keys: Sequence[str],
                       partitions: Sequence[str], staging: str) -> None:
     """Replace the rows of ``fresh``'s keys in the month-partitioned table at ``path``."""
-    schema = fresh.schema
     touched = fresh.select(*partitions).distinct()
-    current = read_or_empty(spark, path, schema).join(touched, list(partitions), "left_semi")
+    current = read_or_empty(spark, path, fresh.schema).join(touched, list(partitions), "left_semi")
     kept = match_keys(current, fresh, keys, "left_anti")
-    kept.unionByName(fresh).write.mode("overwrite").parquet(staging)
-    # One task per touched month writes that month's file, instead of one file per task.
-    spark.read.schema(schema).parquet(staging).repartition(*partitions).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
+    write_months(staged(kept.unionByName(fresh), staging), path, partitions)
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
