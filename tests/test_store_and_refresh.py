@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
-from panelspark.plans import ingest
+from panelspark.plans import ingest, jobs
 from panelspark.plans.refresh import Refresher
 from panelspark.session import work_root
 from panelspark.sources.store import CheckFailedError, SchemaChangedError, TableStore
@@ -72,3 +74,9 @@ def test_resume_finishes_only_missing_tables(spark):
 
     # Nothing changed since: a second resume rebuilds nothing.
     assert ingest.run_daily(spark, folder, force=False, store=partial).result.rebuilt == []
+
+
+def test_prices_are_read_without_the_weather(spark, tmp_path):
+    source, alone = f"{data_dir('sf0.001')}/price_feed.parquet", tmp_path / "price_feed.parquet"
+    (shutil.copytree if os.path.isdir(source) else shutil.copy)(source, alone)
+    assert jobs.latest_prices(spark, str(tmp_path)).count() > 0
