@@ -189,6 +189,12 @@ def test_scores_equal_plain_counts(docs):
             assert r["log_score"] == pytest.approx(want, abs=0.01 * n + 1e-6)
 
 
+def test_each_word_has_its_own_count(spark):
+    rows = spark.createDataFrame([(i, f"u{i}") for i in range(6000)], "doc_id long, text string")
+    scores = [r["log_score"] for r in lm.backoff_scores(rows).collect()]
+    assert scores == pytest.approx([math.log(lm.BACKOFF / 6000)] * 6000)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for result in (quality.document_quality, quality.keep_good, ngrams.near_duplicates, ngrams.keep_first, passages.remove_repeats,
