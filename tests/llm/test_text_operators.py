@@ -169,7 +169,10 @@ def test_mix_comes_near_its_targets_and_is_repeatable(spark, docs):
     assert mixing.mix_report(docs).count() == len(made_up_docs())
 
 
-def test_scores_equal_plain_counts(docs):
+@pytest.mark.parametrize("frequent, commonest", [(lm.FREQUENT, lm.COMMONEST), (100, 8), (0, 8)])
+def test_scores_equal_plain_counts(docs, monkeypatch, frequent, commonest):
+    monkeypatch.setattr(lm, "FREQUENT", frequent)
+    monkeypatch.setattr(lm, "COMMONEST", commonest)
     held = defaultdict(list)
     for i, text, *_ in made_up_docs():
         if i is not None:
@@ -185,8 +188,7 @@ def test_scores_equal_plain_counts(docs):
                 want += math.log(others / single[before]) if others > 0 else math.log(lm.BACKOFF * single[word] / total)
         n = sum(map(len, held[r["doc_id"]]))
         assert r["n_words"] == n
-        if "long" not in held[r["doc_id"]][0]:  # that text's pair is common enough to be counted by slot
-            assert r["log_score"] == pytest.approx(want, abs=0.01 * n + 1e-6)
+        assert r["log_score"] == pytest.approx(want, abs=1e-5 * n + 1e-6)
 
 
 def test_each_word_has_its_own_count(spark):
