@@ -46,34 +46,47 @@ def url_tokens(url: Column) -> Column:
     return F.array_sort(F.array_distinct(F.concat(ends, segments, keys)))
 
 
-def mine_rules(labelled: DataFrame, support: float = 0.005, confidence: float = 0.8) -> DataFrame:
-    """Rules (tokens, verdict, confidence) from ``labelled`` rows (url, blocked).
+def mine_rules(labelled: DataFrame, least: int = 25, confidence: float = 0.8) -> DataFrame:
+    """Rules (tokens, verdict, lift) from ``labelled`` rows (url, blocked).
 
-    Only tokens in at least ``support`` of the URLs, and combinations that are right in at least
-    ``confidence`` of theirs, make rules, so their number is bounded however many URLs there are.
+    Combinations of tokens make rules if they are right for at least ``least`` URLs, however many
+    others there are, and in at least ``confidence`` of theirs. ``lift`` is how many times as common
+    the verdict is among them as among all URLs.
     """
     marked = labelled.where("blocked is not null").select(F.array_append(
         url_tokens(F.col("url")), F.when(F.col("blocked"), F.lit("verdict:block")).otherwise(F.lit("verdict:allow"))).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(stored(marked, "url-items"))
+    marked = stored(marked, "url-items")
+    n = marked.count()
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, least / max(n, 1)), minConfidence=confidence).fit(marked)
     verdict = F.col("consequent")[0]
-    found = model.associationRules.where(verdict.startswith("verdict:") & ~F.exists("antecedent", lambda t: t.startswith("verdict:")))
-    return stored(found.select(F.col("antecedent").alias("tokens"), F.substring_index(verdict, ":", -1).alias("verdict"), "confidence"), "url-rules")
+    found = model.associationRules.where(F.round(F.col("support") * n) >= least).where(verdict.startswith("verdict:") & ~F.exists("antecedent", lambda t: t.startswith("verdict:")))
+    return stored(found.select(F.col("antecedent").alias("tokens"), F.substring_index(verdict, ":", -1).alias("verdict"), "lift"), "url-rules")
 
 
 def mined_verdicts(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """The surest rule's verdict for each distinct set of ``tokens`` in ``urls`` that has one."""
-    index = rules.withColumn("rule_id", F.xxhash64("tokens", "verdict")).select(
-        "rule_id", "verdict", "confidence", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+    """The most telling rule's verdict for each distinct set of ``tokens`` in ``urls`` that has one.
+
+    A rule gives way to one of the other verdict that has all its tokens and more. Of the rest the
+    one with the highest lift decides: that most URLs are allowed says little about a site.
+    """
+    index = rules.select(F.col("tokens").alias("rule"), "verdict", "lift", F.explode("tokens").alias("token"))
+    # Most tokens are in no rule; without them far fewer different sets are left to compare with rules.
     sets = urls.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token"))
-    full = sets.join(index, "token").groupBy("tokens", "rule_id", "verdict", "confidence", "size").count().where("count = size")
-    # Equally sure rules: the longer one, then block before allow.
-    return full.groupBy("tokens").agg(F.max(F.struct("confidence", "size", "verdict")).alias("best")).select("tokens", F.col("best.verdict").alias("mined"))
+    sets = stored(sets.join(index.select("token").distinct(), "token").groupBy("tokens").agg(F.array_sort(F.collect_list("token")).alias("used")), "url-tokens")
+    used = sets.select("used").distinct().select("used", F.explode("used").alias("token"))
+    full = used.join(index, "token").groupBy("used", "rule", "verdict", "lift").count().where(F.col("count") == F.size("rule"))
+    # Equal lift: the longer rule, then block before allow.
+    fits = full.groupBy("used").agg(F.collect_list(F.struct("lift", F.size("rule").alias("size"), "verdict", "rule")).alias("fits"))
+    left = F.filter("fits", lambda x: ~F.exists("fits", lambda y: (y["verdict"] != x["verdict"]) & (y["size"] > x["size"])
+                                                & (F.size(F.array_except(x["rule"], y["rule"])) == 0)))
+    mined = stored(fits.select("used", F.array_max(left)["verdict"].alias("mined")), "url-verdicts")
+    return sets.join(mined, "used").select("tokens", "mined")
 
 
 def filter_urls(pages: DataFrame, labelled: DataFrame, rules: dict[str, str]) -> DataFrame:
     """Verdict on the url of every row of ``pages`` (page_id, url; other columns are ignored).
 
-    The longest fitting rule of ``rules`` decides, else the surest mined rule, else ``allow``.
+    The longest fitting rule of ``rules`` decides, else the most telling mined rule, else ``allow``.
     Without labels nothing is mined. Repeated rows get the same verdict.
     """
     host, path = host_and_path(F.col("url"))

@@ -44,6 +44,18 @@ def test_mined_rules_hold_on_other_urls(spark):
     assert verdicts == {i: "allow" if i % 4 else "block" for i in range(400, 480)}
 
 
+def test_bad_sites_are_blocked_where_most_urls_are_fine(spark):
+    # Made up: one site is bad but for its manual, and a small one is wholly bad.
+    labelled = [(f"http://site{i % 50}.com/item/{i}", False) for i in range(12000)]
+    labelled += [(f"http://spam.com/item/{i}", True) for i in range(400)] + [(f"http://spam.com/manual/{i}", False) for i in range(40)]
+    labelled += [(f"http://small.com/item/{i}", True) for i in range(40)]
+    want = {"http://site3.com/item/x": "allow", "http://new.com/item/x": "allow", "http://spam.com/item/x": "block",
+            "http://spam.com/x": "block", "http://spam.com/manual/x": "allow", "http://small.com/item/x": "block"}
+    pages = spark.createDataFrame(list(enumerate(want)), "page_id long, url string")
+    rows = urls.filter_urls(pages, spark.createDataFrame(labelled, "url string, blocked boolean"), {"other.org/": "allow"}).collect()
+    assert {list(want)[r["page_id"]]: r["verdict"] for r in rows} == want
+
+
 def test_archive_round_trip_with_magic_inside_pages(spark):
     rng = random.Random(4)
     record = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:999>\r\nContent-Length: %d\r\n\r\n"
