@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm import lm, mixing, ngrams, passages, quality, tokens, urls, vectors, warc
+from panelspark.llm import lm, mixing, ngrams, passages, quality, tokens, toxicity, urls, vectors, warc
 from panelspark.llm.shared import shared_folder
 
 
@@ -88,3 +88,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How well the rest of the corpus predicts each document, word by word."""
     return lm.backoff_scores(table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, as learned from most of the labels."""
+    return toxicity.toxicity_report(table(spark, folder, "documents"), table(spark, folder, "labels"))
