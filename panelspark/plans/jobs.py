@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.plans import analytics, answers, energy, ingest, quality, questions
+from panelspark.plans import analytics, answers, energy, history, ingest, quality, questions
 from panelspark.plans.refresh import panel_tables, raw_fingerprints, refresh_panel
 from panelspark.sources import pages
 from panelspark.sources.feeds import read_table
@@ -248,6 +248,17 @@ def generation_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return quality.generation_revisions(_table(spark, folder, "silver_generation"))
 
 
+def energy_record_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every published version of each price and generation record with its validity period."""
+    t = panel_tables(spark, folder, "silver_prices", "silver_generation")
+    return history.energy_record_history(t.read("silver_prices"), t.read("silver_generation"))
+
+
+def station_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each station drives its state's daily highs."""
+    return quality.station_influence(read_table(spark, folder, "weather_obs"))
+
+
 def raw_duplicate_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per raw table: rows, distinct rows (all columns, NULLs equal) and repeated rows."""
     return quality.raw_duplicate_counts(
@@ -283,6 +294,16 @@ def page_stop_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return pages.page_stop_reconcile(read_table(spark, folder, "feed_pages"))
 
 
+def incomplete_page_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Price and generation requests that ended early, with the reason and the offset to resume from."""
+    return pages.incomplete_page_requests(read_table(spark, folder, "feed_pages"))
+
+
+def feed_field_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields that the records of each feed carry, beside those that landing takes."""
+    return pages.feed_field_drift(read_table(spark, folder, "feed_pages"))
+
+
 def fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Per weather request: ok or failed, pages and records returned, and the first failure."""
     return pages.fetch_outcomes(read_table(spark, folder, "feed_pages")).drop("failed_at")

@@ -48,6 +48,29 @@ def weather_coverage(daily: DataFrame, weather_obs: DataFrame) -> DataFrame:
         F.coalesce(F.col("stations"), F.lit(0)).cast("long").alias("stations"))
 
 
+def station_influence(weather_obs: DataFrame) -> DataFrame:
+    """Per state and station, how its daily highs compare with those of the state's other stations.
+
+    A state-day is summed up once, with its highest station found from both ends of the alphabet: if
+    they differ, two stations tie and nobody leads. What the others measured is then the sum without
+    the station's own high, so stations are never paired with each other.
+    """
+    day = ["state", "day"]
+    highs = valid_observations(weather_obs).where(
+        (F.col("datatype") == "TMAX") & F.col("value").isNotNull() & F.col("station").isNotNull()) \
+        .groupBy(*day, "station").agg(F.max("value").alias("high"))
+    totals = highs.groupBy(*day).agg(
+        F.count(F.lit(1)).alias("stations"), F.sum("high").alias("total"),
+        F.max(F.struct("high", "station"))["station"].alias("last_leader"),
+        F.min(F.struct(-F.col("high"), "station"))["station"].alias("first_leader"))
+    shared = F.col("stations") > 1
+    leads = shared & (F.col("station") == F.col("first_leader")) & (F.col("station") == F.col("last_leader"))
+    others = (F.col("total") - F.col("high")) / F.nullif(F.col("stations") - 1, F.lit(0))
+    return highs.join(totals, day).groupBy("state", "station").agg(
+        F.count(F.lit(1)).alias("days"), F.count_if(shared).alias("shared_days"), F.count_if(leads).alias("leading_days"),
+        F.avg(F.col("high") - others).alias("mean_gap"))
+
+
 def station_activity(weather_obs: DataFrame, stations: DataFrame) -> DataFrame:
     """One row per station sending rows: volume, days covered, span, elements and listing."""
     obs = weather_obs.withColumn("day", day_prefix(F.col("date")))

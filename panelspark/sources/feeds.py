@@ -37,6 +37,8 @@ FEED_PAGES = _schema(("page_id", T.LongType()), ("feed", S), ("request_id", T.Lo
                      ("error", S))
 QUESTION_LOG = _schema(("question_id", T.LongType()), ("asked_at", TS), ("session_id", S),
                        ("question", S), ("sql_text", S), ("chart_spec", S))
+QUESTION_TEMPLATES = _schema(("template_id", T.LongType()), ("pattern", S), ("sql_template", S))
+MEASURE_TERMS = _schema(("term_id", T.LongType()), ("term", S), ("column_name", S))
 
 SCHEMAS = {
     "price_feed": PRICE_FEED,
@@ -45,6 +47,8 @@ SCHEMAS = {
     "stations": STATIONS,
     "feed_pages": FEED_PAGES,
     "question_log": QUESTION_LOG,
+    "question_templates": QUESTION_TEMPLATES,
+    "measure_terms": MEASURE_TERMS,
 }
 
 
