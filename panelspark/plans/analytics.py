@@ -105,13 +105,13 @@ def price_year_over_year(panel: DataFrame) -> DataFrame:
         F.lit(100.0) * (F.col("avg_price") - F.col("prev_avg_price")) / F.col("prev_avg_price")))
 
 
-def _month_prices(panel: DataFrame) -> DataFrame:
+def month_prices(panel: DataFrame) -> DataFrame:
     return panel.groupBy("state", "year", "month").agg(exact_mean("price").alias("month_price"))
 
 
 def rolling_12m_price(panel: DataFrame) -> DataFrame:
     """Trailing twelve-calendar-month mean of the monthly price; gaps do not stretch the window."""
-    monthly = _month_prices(panel).withColumn("_m", F.col("year") * 12 + F.col("month") - 1)
+    monthly = month_prices(panel).withColumn("_m", F.col("year") * 12 + F.col("month") - 1)
     w = Window.partitionBy("state").orderBy("_m").rangeBetween(-11, 0)
     return monthly.select("state", "year", "month", "month_price",
                           F.avg("month_price").over(w).alias("rolling_avg"),
@@ -135,7 +135,7 @@ def top_states_by_price(panel: DataFrame, k: int = 5) -> DataFrame:
 
 def price_volatility(panel: DataFrame) -> DataFrame:
     """Month-to-month spread of each state's price: mean, sample deviation and their ratio."""
-    monthly = _month_prices(panel)
+    monthly = month_prices(panel)
     stats = monthly.groupBy("state").agg(
         F.count("month_price").alias("n_months"), F.avg("month_price").alias("mean_price"),
         F.stddev_samp("month_price").alias("stddev_price"))

@@ -12,7 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.plans import analytics, answers, energy, history, ingest, quality, questions
+from panelspark.plans import (analytics, answers, energy, forecast, history, ingest, quality, questions,
+                              templates)
 from panelspark.plans.refresh import panel_tables, raw_fingerprints, refresh_panel
 from panelspark.sources import pages
 from panelspark.sources.feeds import read_table
@@ -147,6 +148,11 @@ def price_volatility(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.price_volatility(_panel(spark, folder))
 
 
+def price_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state's all-sector price in the year after June 2025, forecast and as it was."""
+    return forecast.price_forecast(_panel(spark, folder))
+
+
 def panel_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Fill rate and range of every measure column, in one pass over the panel."""
     return analytics.panel_profile(_panel(spark, folder))
@@ -353,6 +359,12 @@ def sql_guard(spark: SparkSession, folder: str) -> DataFrame:
     return questions.sql_guard(read_table(spark, folder, "question_log"))
 
 
+def nl_to_sql_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """SQL over the panel for each question that one of the stored templates covers."""
+    return templates.nl_to_sql_templates(*[read_table(spark, folder, name) for name in
+                                           ("question_log", "question_templates", "measure_terms")])
+
+
 def chart_spec_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Per question: whether its stored chart spec draws, and the chart type and columns."""
     return questions.chart_spec_parse(read_table(spark, folder, "question_log"))
