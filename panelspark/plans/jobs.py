@@ -387,8 +387,14 @@ def sql_query(spark: SparkSession, folder: str) -> DataFrame:
         .select("question_id", "statement_id", "row", "row_json", "error")
 
 
+def chart_choice(spark: SparkSession, folder: str) -> DataFrame:
+    """The chart that suits each admitted question's own result."""
+    _, guarded, results = _run_stored_statements(spark, folder)
+    return questions.chart_choice(guarded, results)
+
+
 def result_shape(spark: SparkSession, folder: str) -> DataFrame:
-    """The display shape of each panel analysis the answer layer produces."""
+    """The display shape of each panel analysis and of every stored statement's result."""
     panel = _panel(spark, folder)
     results = {
         "filtered_average": analytics.filtered_average(panel),
@@ -402,7 +408,8 @@ def result_shape(spark: SparkSession, folder: str) -> DataFrame:
     out = shapes[0]
     for s in shapes[1:]:
         out = out.unionByName(s)
-    return out
+    _, _, stored = _run_stored_statements(spark, folder)
+    return out.unionByName(questions.statement_shapes(stored))
 
 
 # Statement results already written in this session, by panel version and question log.

@@ -8,6 +8,7 @@ whose only table is the serving panel and where SQL on raw files is switched off
 
 from __future__ import annotations
 
+import json
 import re
 from collections import deque
 from collections.abc import Callable
@@ -28,9 +29,11 @@ READ_ONLY_FIRST_WORDS = ("SELECT", "WITH")
 PANEL_TABLE = "gold_monthly_state_summary"
 # Chart types the renderer draws, with the number of ':'-separated parts each takes.
 CHART_PARTS = {"line": 3, "bar": 3, "scatter": 3, "grouped_bar": 4}
-# Functions that reach outside the query engine; statements calling them are never executed.
-RESULT_SCHEMA = "statement_id string, row bigint, row_json string, error string"
-FORBIDDEN_CALLS = ("reflect", "java_method", "try_reflect")
+# Rows of a statement's result. ``point`` holds the values that a chart would draw a row at;
+# ``chart`` suits the result if no point repeats, ``other_chart`` if one does.
+RESULT_SCHEMA = "statement_id string, row bigint, row_json string, error string, point string, chart string, other_chart string"
+# What reflect, java_method and try_reflect become: calls to any Java method. Never executed.
+FORBIDDEN_EXPRESSIONS = {"CallMethodViaReflection"}
 
 
 def clean_sql(sql_text: Column) -> Column:
@@ -100,21 +103,89 @@ def _runnable(text: str) -> str:
     return re.sub(r";\s*$", "", text)
 
 
+def _nodes(plan) -> list[dict]:
+    """Every operator and expression of a logical plan, those inside subqueries included."""
+    found, todo = [], [json.loads(plan.toJSON())]
+    while todo:
+        part = todo.pop()
+        if isinstance(part, dict):
+            found.append(part)
+            todo += part.values()
+        elif isinstance(part, list):
+            todo += part
+    return found
+
+
+def _kind(node: dict) -> str:
+    return node.get("class", "").rsplit(".", 1)[-1]
+
+
 def plain_query(session: SparkSession, text: str) -> DataFrame:
     """The result of a statement that only reads the panel; anything else raises.
 
-    Inside parentheses Spark's grammar allows a query and nothing that writes. Tables and functions
-    are looked up in the parsed statement, where quoting and comments no longer hide them.
+    Inside parentheses Spark's grammar allows a query and nothing that writes. Tables are looked up in
+    the parsed statement and function calls in the analysed one, where neither quoting, comments nor
+    length can hide them.
     """
     inner = f"SELECT * FROM (\n{text}\n)"
-    parsed = session._jsparkSession.sessionState().sqlParser().parsePlan(inner).toString()
-    own = {n.strip().lower() for names in re.findall(r"CTE \[([^\]]*)\]", parsed) for n in names.split(",")}
-    for name in re.findall(r"UnresolvedRelation \[([^\]]*)\]", parsed):
-        if name.lower() not in own | {PANEL_TABLE}:
-            raise PermissionError(f"refused: reads {name}, not only the panel")
-    if re.search(rf"\b({'|'.join(FORBIDDEN_CALLS)})\(", parsed, re.IGNORECASE):
+    parsed = _nodes(session._jsparkSession.sessionState().sqlParser().parsePlan(inner))
+    own = {PANEL_TABLE} | {definition["_1"].lower() for node in parsed for definition in node.get("cteRelations") or []}
+    for node in parsed:
+        if _kind(node) == "UnresolvedRelation":
+            name = node["multipartIdentifier"].strip("[]")
+            if name.lower() not in own:
+                raise PermissionError(f"refused: reads {name}, not only the panel")
+    result = session.sql(inner)
+    if FORBIDDEN_EXPRESSIONS & {_kind(node) for node in _nodes(result._jdf.queryExecution().analyzed())}:
         raise PermissionError("refused: calls a function outside the engine")
-    return session.sql(inner)
+    return result
+
+
+def distinct_names(names: list[str]) -> list[str]:
+    """``names`` with a number added to those that came before, in any case: a, b, a_2."""
+    taken: set[str] = set()
+    out = []
+    for name in names:
+        new, n = name, 1
+        while new.lower() in taken:
+            n += 1
+            new = f"{name}_{n}"
+        taken.add(new.lower())
+        out.append(new)
+    return out
+
+
+def chart_options(columns: T.StructType) -> tuple[str, str, list[int]]:
+    """Which charts suit a result with these columns: if no point repeats, else, and the point's columns.
+
+    Columns named year or month are times, other texts categories and other numbers measures. A
+    correlation is drawn as the scatter of what it relates, a measure over time as a line, one per
+    category as bars, and one per category and time as grouped bars; the last two need each bar once.
+    """
+    names = [field.name for field in columns]
+    times = {field.name.lower(): i for i, field in reversed([*enumerate(columns)]) if field.name.lower() in ("year", "month")}
+    other = [(i, field.dataType) for i, field in enumerate(columns) if field.name.lower() not in ("year", "month")]
+    categories = [i for i, kind in other if isinstance(kind, (T.StringType, T.CharType, T.VarcharType))]
+    measures = [names[i] for i, kind in other if isinstance(kind, NUMERIC_TYPES)]
+    related = [name for name in measures if name != "correlation_coefficient"]
+    scatter = f"scatter:{related[0]}:{related[1]}" if len(related) > 1 else "none"
+    if not measures:
+        return "none", "none", []
+    correlated = len(related) < len(measures)
+    measure = "correlation_coefficient" if correlated else measures[0]
+    if correlated and scatter != "none":
+        return scatter, scatter, []
+    if times and not categories:
+        line = f"line:{names[times.get('month', times.get('year'))]}:{measure}"
+        return line, line, []
+    n_times = sum(name.lower() in ("year", "month") for name in names)
+    if len(categories) == 1 and n_times < 2:
+        category = names[categories[0]]
+        if not times:
+            return f"bar:{category}:{measure}", scatter, categories
+        at = next(iter(times.values()))
+        return f"grouped_bar:{names[at]}:{measure}:{category}", scatter, [categories[0], at]
+    return scatter, scatter, []
 
 
 def execute_admitted(spark: SparkSession, question_log: DataFrame,
@@ -134,11 +205,11 @@ def run_statements(spark: SparkSession, question_log: DataFrame,
 
     Distinct statement texts stream to the driver and each is planned once, in a separate session
     whose only table is the panel (opened by ``panel_loader``). A statement that is not a plain
-    query of the panel, or does not plan, yields one row with its error. Planned statements run in
-    batches, each batch one job writing its rows as JSON (so results of any shape share one table)
-    to its own folder under ``results_dir``; ``row`` keeps the order of a statement's rows. A batch
-    starts as soon as it is planned. If it fails at run time it is retried one statement at a time,
-    so only the failing statement reports an error.
+    query of the panel, or does not plan, yields one row with its error. Statements are planned and
+    run in batches side by side, each batch one job writing its rows as JSON (so results of any shape
+    share one table) to its own folder under ``results_dir``; ``row`` keeps the order of a statement's
+    rows, and repeated column names are numbered. If a batch fails at run time it is retried one
+    statement at a time, so only the failing statement reports an error.
     """
     guarded = sql_guard(question_log).where(F.col("is_query")) \
         .withColumn("statement_id", F.sha2("clean_sql", 256))
@@ -150,21 +221,26 @@ def run_statements(spark: SparkSession, question_log: DataFrame,
     session.conf.set("spark.sql.ansi.enabled", "false")
 
     def failed(statement_id: str, exc: Exception) -> DataFrame:
-        return session.createDataFrame([(statement_id, None, None, f"{type(exc).__name__}: {exc}")],
+        return session.createDataFrame([(statement_id, None, None, f"{type(exc).__name__}: {exc}", None, None, None)],
                                        RESULT_SCHEMA)
 
     def plan(statement_id: str, text: str) -> DataFrame:
         try:
             df = plain_query(session, _runnable(text))
-            row = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]),
-                            {"ignoreNullFields": "false"})
-            return df.select(F.lit(statement_id).alias("statement_id"),
-                             F.monotonically_increasing_id().alias("row"), row.alias("row_json"),
-                             F.lit(None).cast("string").alias("error"))
+            names = df.columns
+            chart, other_chart, point = chart_options(df.schema)
+            df = df.toDF(*[f"c{i}" for i in range(len(names))])
+            keep_nulls = {"ignoreNullFields": "false"}
+            row = F.to_json(F.struct(*[F.col(f"c{i}").alias(name) for i, name in enumerate(distinct_names(names))]), keep_nulls)
+            at = F.to_json(F.struct(*[f"c{i}" for i in point]), keep_nulls) if point else F.lit(None).cast("string")
+            return df.select(F.lit(statement_id).alias("statement_id"), F.monotonically_increasing_id().alias("row"),
+                             row.alias("row_json"), F.lit(None).cast("string").alias("error"), at.alias("point"),
+                             F.lit(chart).alias("chart"), F.lit(other_chart).alias("other_chart"))
         except Exception as exc:  # a statement that does not plan becomes an error row
             return failed(statement_id, exc)
 
-    def write_batch(index: int, planned: list[tuple[str, DataFrame]]) -> None:
+    def run_batch(index: int, statements: list) -> None:
+        planned = [(r["statement_id"], plan(r["statement_id"], r["clean_sql"])) for r in statements]
         target = f"{results_dir}/batch={index}"
         try:
             reduce(DataFrame.unionByName, [df for _, df in planned]).write.parquet(target)
@@ -183,10 +259,10 @@ def run_statements(spark: SparkSession, question_log: DataFrame,
         statements, running = texts.toLocalIterator(), deque()
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             for index in count():
-                planned = [(r["statement_id"], plan(*r)) for r in islice(statements, batch_size)]
-                if not planned:
+                batch = list(islice(statements, batch_size))
+                if not batch:
                     break
-                running.append(pool.submit(write_batch, index, planned))
+                running.append(pool.submit(run_batch, index, batch))
                 if len(running) > parallelism:
                     running.popleft().result()
             for job in running:
@@ -198,6 +274,48 @@ def run_statements(spark: SparkSession, question_log: DataFrame,
     return guarded, out
 
 
+def statement_charts(results: DataFrame) -> DataFrame:
+    """Per statement with rows or an error: how many rows it gave and the chart that suits them.
+
+    One aggregation profiles all results, however different their columns. ``chart_spec`` is NULL for a
+    statement that failed, and ``none`` for fewer than two rows.
+    """
+    points = results.groupBy("statement_id", "point").agg(
+        F.count(F.lit(1)).alias("n"), F.count("error").alias("errors"), F.first("chart").alias("chart"), F.first("other_chart").alias("other_chart"))
+    profile = points.groupBy("statement_id").agg(
+        F.sum("n").alias("n_rows"), F.sum("errors").alias("errors"), F.first("chart").alias("chart"), F.first("other_chart").alias("other_chart"),
+        F.max((F.col("point").isNotNull() & (F.col("n") > 1)).cast("int")).alias("repeats"))
+    spec = F.when(F.col("errors") > 0, None).when(F.col("n_rows") < 2, "none") \
+        .when(F.col("repeats") == 1, F.col("other_chart")).otherwise(F.col("chart"))
+    return profile.select("statement_id", F.when(F.col("errors") == 0, F.col("n_rows")).otherwise(0).alias("n_rows"), (F.col("errors") > 0).alias("failed"), spec.alias("chart_spec"))
+
+
+def chart_choice(guarded: DataFrame, results: DataFrame) -> DataFrame:
+    """The chart that suits each admitted question's own result: type and columns, or ``none``.
+
+    ``guarded`` has question_id and statement_id. A statement without a row in ``results`` ran and
+    returned nothing, so there is nothing to draw.
+    """
+    charts = statement_charts(results)
+    return guarded.select("question_id", "statement_id").join(charts, "statement_id", "left").select(
+        "question_id", F.when(F.col("failed").isNull(), "none").otherwise(F.col("chart_spec")).alias("chart_spec"))
+
+
+SHAPES = {"line": "trend", "bar": "comparison", "grouped_bar": "grouped_comparison", "scatter": "scatter"}
+
+
+def statement_shapes(results: DataFrame) -> DataFrame:
+    """``result_shape`` of every stored statement that ran and gave rows, from its chart."""
+    parts = F.split("chart_spec", ":")
+    shape = F.when(F.col("n_rows") < 2, "single_value")
+    for chart, name in SHAPES.items():
+        shape = shape.when(parts[0] == chart, name)
+    part = lambda i: F.when(F.size(parts) > i, F.get(parts, i))
+    return statement_charts(results).where("not failed").select(
+        F.col("statement_id").alias("result_name"), shape.otherwise("table").alias("shape"), "chart_spec",
+        part(1).alias("x_column"), part(2).alias("y_column"), part(3).alias("group_column"), "n_rows")
+
+
 # Column names that mark a time axis, finest last, and names that mark a coefficient.
 TIME_COLUMNS = ("year", "quarter", "month", "date", "day", "period", "period_date")
 COEFFICIENT_HINTS = ("correlation", "coefficient", "r_squared")

@@ -110,7 +110,11 @@ def test_stored_statements_only_read_the_panel(spark, tmp_path):
              "SELECT * FROM global_temp.other_data",
              f"SELECT raise_error('stop') FROM {table}",
              f"WITH x AS (SELECT state, price FROM {table}) SELECT * FROM x ORDER BY price DESC -- all",
-             f"SELECT count(*) AS n FROM {table} WHERE price > (SELECT min(price) FROM {table})"]
+             f"SELECT count(*) AS n FROM {table} WHERE price > (SELECT min(price) FROM {table})",
+             # Wide enough that Spark shortens the plan when it prints it.
+             f"SELECT {', '.join(f'price AS p{i}' for i in range(40))}, reflect('java.lang.System', 'getProperty', 'user.name') FROM {table}",
+             f"SELECT {', '.join(f'price AS p{i}' for i in range(40))}, (SELECT max(id) FROM global_temp.other_data) AS m FROM {table}",
+             f"SELECT state AS a, price AS a, price AS A, price AS a_2 FROM {table} WHERE state = 'TX'"]
     panel = [("TX", 1.0), ("CA", 3.0), (None, 2.0)]
     result = questions.execute_admitted(
         spark, _log(spark, [(i, t, None) for i, t in enumerate(texts)]),
@@ -121,3 +125,36 @@ def test_stored_statements_only_read_the_panel(spark, tmp_path):
     assert all(rows[i] == [(None, True)] for i in range(4)) and not target.exists()
     assert rows[4] == [('{"state":"CA","price":3.0}', False), ('{"state":null,"price":2.0}', False), ('{"state":"TX","price":1.0}', False)]
     assert rows[5] == [('{"n":2}', False)]
+    assert rows[6] == rows[7] == [(None, True)]
+    assert rows[8] == [('{"a":"TX","a_2":1.0,"A_3":1.0,"a_2_2":1.0}', False)]
+
+
+def test_charts_follow_each_result(spark, tmp_path):
+    # Made-up statements over a made-up panel; one for each rule of the choice, in the rules' order.
+    table = questions.PANEL_TABLE
+    panel = [("TX", 2022, 1, 1.0, 5.0), ("TX", 2022, 2, 2.0, 6.0), ("CA", 2022, 1, 3.0, 7.0), (None, 2023, 1, 4.0, 8.0), (None, 2023, 2, 4.0, 9.0)]
+    want = {
+        f"SELECT avg(price) AS v FROM {table}": "none",
+        f"SELECT state, price FROM {table} WHERE price > 99": "none",
+        f"SELECT state, state AS other FROM {table}": "none",
+        f"SELECT corr(price, temp) OVER () AS correlation_coefficient, price, temp, state FROM {table}": "scatter:price:temp",
+        f"SELECT year, month AS MONTH, price FROM {table}": "line:MONTH:price",
+        f"SELECT year, avg(price) AS v, count(*) AS n FROM {table} GROUP BY year": "line:year:v",
+        f"SELECT state, corr(price, price) AS correlation_coefficient FROM {table} GROUP BY state": "bar:state:correlation_coefficient",
+        f"SELECT state, price FROM {table} WHERE state IS NULL": "none",
+        f"SELECT state, price, temp FROM {table}": "scatter:price:temp",
+        f"SELECT CAST(year AS STRING) AS year, state, max(price) AS v FROM {table} GROUP BY 1, 2": "grouped_bar:year:v:state",
+        f"SELECT year, state, price, temp FROM {table}": "scatter:price:temp",
+        f"SELECT year, month, state, price FROM {table}": "none",
+        f"SELECT price, temp FROM {table}": "scatter:price:temp",
+        f"SELECT nothing FROM {table}": None,
+        "SELECT id FROM global_temp.other_data": None,
+        f"SELECT state, price / 0 AS v FROM {table} WHERE year = 2022 AND month = 1": "bar:state:v",
+    }
+    log = _log(spark, [*[(i, text, None) for i, text in enumerate(want)], (99, "DROP TABLE t", None)])
+    guarded, results = questions.run_statements(
+        spark, log, lambda s: s.createDataFrame(panel, "state string, year int, month int, price double, temp double"), str(tmp_path / "results"))
+    got = {r["question_id"]: r["chart_spec"] for r in questions.chart_choice(guarded, results).collect()}
+    assert got == dict(enumerate(want.values()))
+    shapes = {r["chart_spec"]: r["shape"] for r in questions.statement_shapes(results).where("n_rows > 1").collect()}
+    assert shapes["line:year:v"] == "trend" and shapes["none"] == "table" and shapes["grouped_bar:year:v:state"] == "grouped_comparison"
