@@ -4,11 +4,12 @@
   page offset, so pages are fetched in parallel by the executors rather than in a driver loop.
   The total number of pages is not known up front, so a read asks for a bounded wave of pages;
   ``fetch_paged_feed`` reads further waves only while the last page of a wave came back full.
+- ``feed_records`` is the same feed as a table of records. Its size is asked for once, so all pages
+  are read in parallel, and filters become part of the request: the API sends only what they keep.
 - ``fetch_windows`` fetches per-station date windows (the request grid) with ``mapInArrow``:
   each task pages through its own windows, so windows over the result cap land whole.
 
-Network access goes through a small transport object, so tests (and replays) can serve recorded
-pages from files; credentials are passed as options and never stored in page rows or errors.
+Network access goes through a small transport object, so other sources can answer in its place; credentials are passed as options and never stored in page rows or errors.
 The landed pages then go through the same landing rules as archived pages.
 """
 
@@ -16,19 +17,21 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import importlib
 import json
-import os
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import (DataSource, DataSourceReader, EqualTo, Filter, GreaterThanOrEqual, In,
+                                    InputPartition, LessThanOrEqual)
+from pyspark.sql.types import StructType
 
 from panelspark.sources.feeds import FEED_PAGES
 
@@ -54,40 +57,14 @@ class HttpTransport:
             return 599, None, type(exc).__name__
 
 
-class RecordedTransport:
-    """Serve recorded pages from a folder: ``<key>.json`` bodies, ``<key>.status`` for failures.
+def make_transport(options: dict[str, str]):
+    """What answers the requests: the network, or the class that option ``transport`` names.
 
-    The key is built from the request's own parameters (see ``page_key``), so a recording is a
-    plain folder of files that mirrors what the API returned.
+    ``module:Class`` is imported where the request is made and called with the options.
     """
-
-    def __init__(self, folder: str):
-        self.folder = folder
-
-    def get(self, url: str, params: list[tuple[str, str]]) -> tuple[int, str | None, str | None]:
-        key = page_key(params)
-        status_file = os.path.join(self.folder, f"{key}.status")
-        if os.path.exists(status_file):
-            with open(status_file) as f:
-                code = int(f.read().strip())
-            return code, None, f"HTTP {code}"
-        body_file = os.path.join(self.folder, f"{key}.json")
-        if not os.path.exists(body_file):
-            return 404, None, "HTTP 404"
-        with open(body_file) as f:
-            return 200, f.read(), None
-
-
-def page_key(params: list[tuple[str, str]]) -> str:
-    """File name of a recorded page: its station (if any) and offset."""
-    p = dict(params)
-    parts = [p.get("stationid", ""), p.get("startdate", ""), p.get("offset", "0")]
-    return "_".join(x.replace(":", "-") for x in parts if x != "")
-
-
-def make_transport(options: dict[str, str]):
-    if options.get("recorded"):
-        return RecordedTransport(options["recorded"])
+    if options.get("transport"):
+        module, name = options["transport"].split(":")
+        return getattr(importlib.import_module(module), name)(options)
     headers = {"token": options["token"]} if options.get("token") else {}
     return HttpTransport(float(options.get("timeout", "30")), headers)
 
@@ -98,6 +75,22 @@ def page_id_of(feed: str, request_id: int, offset: int) -> int:
     return int.from_bytes(digest[:8], "big") >> 1
 
 
+def page_request(options: dict[str, str], offset: int, length: int, facets: dict[str, list[str]]) -> list[tuple[str, str]]:
+    """Query parameters for one page of a monthly feed."""
+    params = [("frequency", options.get("frequency", "monthly")), ("data[0]", options["measure"]),
+              ("start", options.get("start", "2020-01")), ("offset", str(offset)), ("length", str(length))]
+    if options.get("end"):
+        params.append(("end", options["end"]))
+    # Sorting on the full record key (not the period alone) keeps offsets stable, so pages
+    # neither repeat nor skip records between requests.
+    for i, column in enumerate(options.get("sort", "period").split(",")):
+        params += [(f"sort[{i}][column]", column.strip()), (f"sort[{i}][direction]", "asc")]
+    params += [(f"facets[{column}][]", value) for column, values in facets.items() for value in values]
+    if options.get("api_key"):
+        params.append(("api_key", options["api_key"]))
+    return params
+
+
 class PageOffset(InputPartition):
     def __init__(self, index: int, offset: int):
         super().__init__(index)
@@ -118,17 +111,7 @@ class PagedFeedReader(DataSourceReader):
 
     def read(self, partition: PageOffset) -> Iterator[tuple]:
         o = self.options
-        params = [("frequency", o.get("frequency", "monthly")), ("data[0]", o["measure"]),
-                  ("start", o.get("start", "2020-01")),
-                  ("offset", str(partition.offset)), ("length", str(self.page_size))]
-        # Sorting on the full record key (not the period alone) keeps offsets stable, so pages
-        # neither repeat nor skip records between requests.
-        for i, column in enumerate(o.get("sort", "period").split(",")):
-            params += [(f"sort[{i}][column]", column.strip()), (f"sort[{i}][direction]", "asc")]
-        for column, values in json.loads(o.get("facets", "{}")).items():
-            params += [(f"facets[{column}][]", v) for v in values]
-        if o.get("api_key"):
-            params.append(("api_key", o["api_key"]))
+        params = page_request(o, partition.offset, self.page_size, json.loads(o.get("facets", "{}")))
         status, body, error = make_transport(o).get(o["url"], params)
         request_id = int(o.get("request_id", "0"))
         page_id = page_id_of(o["feed"], request_id, partition.offset)
@@ -141,8 +124,8 @@ class PagedFeedSource(DataSource):
 
     Options: url, feed, measure, request_id, page_size (5000), pages per wave (8), first_page,
     start (2020-01), sort (comma-separated key columns, e.g. ``period,stateid,sectorid``),
-    facets (JSON object of column to list of values), api_key, timeout, recorded (a folder of
-    recorded pages instead of the network).
+    facets (JSON object of column to list of values), api_key, timeout, transport (see
+    ``make_transport``).
     """
 
     @classmethod
@@ -156,8 +139,68 @@ class PagedFeedSource(DataSource):
         return PagedFeedReader(dict(self.options))
 
 
+class FeedRecordReader(DataSourceReader):
+    """Reads the records that the filters of a query ask for, one partition per page."""
+
+    def __init__(self, schema: StructType, options: dict[str, str]):
+        self.columns, self.options = schema.fieldNames(), options
+        self.page_size = int(options.get("page_size", "5000"))
+        self.facets: dict[str, list[str]] = json.loads(options.get("facets", "{}"))
+
+    def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
+        """Turns equalities and lists into facets, and bounds of the period into the requested range.
+
+        Spark tests every filter again on what arrives, so results don't depend on how the API matches.
+        """
+        for f in filters:
+            column = f.attribute[0] if len(getattr(f, "attribute", ())) == 1 else None
+            if column == "period" and isinstance(f, GreaterThanOrEqual):
+                self.options["start"] = max(f.value, self.options.get("start", f.value))
+            elif column == "period" and isinstance(f, LessThanOrEqual):
+                self.options["end"] = min(f.value, self.options.get("end", f.value))
+            elif column not in (None, "period", self.options["measure"]) and isinstance(f, (EqualTo, In)):
+                values = [f.value] if isinstance(f, EqualTo) else [v for v in f.value if v is not None]
+                self.facets[column] = [v for v in values if v in self.facets.get(column, values)]
+            yield f
+
+    def _get(self, offset: int, length: int) -> dict:
+        status, body, error = make_transport(self.options).get(
+            self.options["url"], page_request(self.options, offset, length, self.facets))
+        if status != 200:
+            raise ConnectionError(f"page at offset {offset} failed with status {status}: {error}")
+        return json.loads(body)["response"]
+
+    def partitions(self) -> list[PageOffset]:
+        if [] in self.facets.values():  # filters that exclude each other; no facet would mean no filter
+            return []
+        total = int(self._get(0, 1)["total"])
+        return [PageOffset(i, offset) for i, offset in enumerate(range(0, total, self.page_size))]
+
+    def read(self, partition: PageOffset | None) -> Iterator[tuple]:
+        if partition is not None:
+            for record in self._get(partition.offset, self.page_size)["data"]:
+                yield tuple(None if record.get(c) is None else str(record[c]) for c in self.columns)
+
+
+class FeedRecordSource(DataSource):
+    """``spark.read.format("feed_records").schema(...)``: the records of a monthly feed as text columns.
+
+    The schema names the fields to read, all strings. Takes the options of ``paged_feed`` but those for
+    waves. A page that can't be fetched fails the query, so a short result never passes for a full one.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "feed_records"
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        return FeedRecordReader(schema, dict(self.options))
+
+
 def register(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(PagedFeedSource)
+    spark.dataSource.register(FeedRecordSource)
 
 
 def fetch_paged_feed(spark: SparkSession, options: dict[str, str], target: str,

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelspark.sources import api, pages
-from panelspark.sources.feeds import STATIONS
+from panelspark.sources.feeds import FEED_PAGES, STATIONS
 
 AS_OF = dt.datetime(2026, 6, 15, tzinfo=dt.timezone.utc)
 
@@ -34,7 +34,7 @@ def _write(folder, offset: int, records: list[dict], total: str | None = None) -
 def _fetch(spark, folder, tmp_path, wave=2):
     options = {"url": "https://example.invalid/data", "feed": "eia_generation",
                "measure": "generation", "page_size": "2", "recorded": str(folder),
-               "request_id": "7"}
+               "transport": "tests.recorded:RecordedTransport", "request_id": "7"}
     return api.fetch_paged_feed(spark, options, str(tmp_path / "landed"), wave=wave)
 
 
@@ -93,7 +93,8 @@ def test_weather_windows(spark, tmp_path):
          (3, "GHCND:S1", dt.date(2020, 7, 1), dt.date(2020, 12, 31))],
         "request_id long, station string, window_start date, window_end date")
     fetched = api.fetch_windows(requests, "https://example.invalid/data",
-                                {"recorded": str(folder)}, pause_seconds=0)
+                                {"recorded": str(folder), "transport": "tests.recorded:RecordedTransport"},
+                                pause_seconds=0)
     fetched.write.parquet(str(tmp_path / "weather_pages"))
     landed_pages = spark.read.parquet(str(tmp_path / "weather_pages"))
     stations = spark.createDataFrame(
@@ -127,3 +128,51 @@ def test_fetch_goes_on_until_a_page_ends_it_and_fails_on_an_error(spark, tmp_pat
     _write(folder, 24, [_record(24)])
     fetched = _fetch(spark, folder, tmp_path, wave=13)
     assert fetched.count() == 13 and fetched.select("page_id").distinct().count() == 13
+
+
+def _records(spark, folder):
+    api.register(spark)
+    options = {"url": "https://example.invalid/data", "measure": "price", "page_size": "10", "start": "2020-01",
+               "transport": "tests.recorded:ListedRecords", "recorded": str(folder)}
+    return spark.read.format("feed_records").schema("stateid string, period string, price string, sectorid string").options(**options).load()
+
+
+def test_filters_become_request_facets(spark, tmp_path):
+    records = [{"period": f"{year}-{month:02d}", "stateid": state, "sectorid": sector, "price": year + month}
+               for year in (2021, 2022) for month in range(1, 13) for state in ("TX", "CA", "WA") for sector in ("RES", "ALL")]
+    (tmp_path / "records.json").write_text(json.dumps(records))
+    table = _records(spark, tmp_path)
+    assert table.count() == len(records) == 144
+    (tmp_path / "requests").unlink()
+    kept = table.where("sectorid = 'RES' and stateid in ('TX', 'CA') and period >= '2021-06' and period <= '2022-03' and price > 2030")
+    rows = kept.collect()
+    assert len(rows) == sum(r["sectorid"] == "RES" and r["stateid"] != "WA" and "2021-06" <= r["period"] <= "2022-03" and r["price"] > 2030 for r in records)
+    asked = [[tuple(p) for p in json.loads(line)] for line in (tmp_path / "requests").read_text().splitlines()]
+    wanted = {("facets[sectorid][]", "RES"), ("facets[stateid][]", "TX"), ("facets[stateid][]", "CA"), ("start", "2021-06"), ("end", "2022-03")}
+    assert asked and all(wanted <= set(params) for params in asked)
+    assert {dict(params)["offset"] for params in asked} == {"0", "10"}  # 20 records are left to send
+    assert table.where("stateid = 'TX' and stateid = 'CA'").count() == 0
+
+
+def test_a_failed_page_fails_the_query(spark, tmp_path):
+    (tmp_path / "records.json").write_text(json.dumps([{"period": "2024-13", "stateid": "TX"}]))
+    with pytest.raises(Exception, match="failed with status 500"):
+        _records(spark, tmp_path).collect()
+
+
+def _page(page_id, request_id, offset, n, total=None, status=200, feed="eia_generation", size=2):
+    """A made-up archived page of ``n`` records."""
+    response = {"data": [_record(page_id * 10 + i) for i in range(n)]} | ({} if total is None else {"total": str(total)})
+    body = json.dumps({"response": response}) if status == 200 else None
+    return (page_id, feed, request_id, None, None, None, offset, size, status, AS_OF, body, None if status == 200 else "HTTP")
+
+
+def test_incomplete_requests_and_where_to_resume(spark):
+    rows = [_page(1, 1, 0, 2, 4), _page(2, 1, 2, 0, status=503),                     # failed
+            _page(3, 2, 0, 2, 9), _page(4, 2, 2, 2, 9),                              # pages are missing
+            _page(5, 3, 0, 2, 7, feed="eia_prices"), _page(6, 3, 2, 1, feed="eia_prices"),  # too few records
+            _page(7, 4, 0, 2, 3), _page(8, 4, 2, 1, 3),                              # complete
+            _page(9, 5, 0, 1)]                                                       # complete, without a total
+    found = {r["request_id"]: tuple(r) for r in pages.incomplete_page_requests(spark.createDataFrame(rows, FEED_PAGES)).collect()}
+    assert found == {1: ("eia_generation", 1, "http_error", 503, 2, 4, 2), 2: ("eia_generation", 2, "missing_pages", 200, 4, 9, 4),
+                     3: ("eia_prices", 3, "below_total", 200, 3, 7, 2)}
