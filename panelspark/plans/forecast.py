@@ -15,25 +15,24 @@ def _month_number(year: Column | str, month: Column | str) -> Column:
 def _decomposed(known: DataFrame, cutoff: int, months: int) -> DataFrame:
     """Per state, the level of its last year of prices at ``cutoff`` and the next ``months`` forecasts.
 
-    Logarithms of prices are taken apart into the state's mean of each twelve months before the cutoff,
-    the growth from one such mean to the next (over all states) and what the month adds to it (again over
-    all states). A state's level is the mean of its twelve latest prices without season and growth.
+    Logarithms of prices are taken apart into growth, the mean change from a month to the same one a
+    year later, and season, what a month adds to the mean of its twelve months (where at least nine have
+    a price); both over all states. A state's level is the mean of its twelve latest prices without them.
     """
-    age = F.lit(cutoff) - F.col("t")
-    rows = known.where("price > 0").select("state", "t", F.log("price").alias("p"), F.floor(age / 12).alias("back"), F.pmod("t", F.lit(12)).alias("m"))
-    yearly = rows.groupBy("state", "back").agg(F.avg("p").alias("mean"))
-    before = F.lead("mean").over(Window.partitionBy("state").orderBy("back"))
-    years = F.lead("back").over(Window.partitionBy("state").orderBy("back")) - F.col("back")
-    growth = F.coalesce(yearly.select(((F.col("mean") - before) / years).alias("g")).agg(F.avg("g")).scalar() / 12, F.lit(0.0))
-    # Within a year's mean, growth since its middle isn't season.
-    since_middle = 5.5 - F.pmod(F.lit(cutoff) - F.col("t"), F.lit(12))
-    season = rows.join(yearly, ["state", "back"]).groupBy("m").agg(F.avg(F.col("p") - F.col("mean") - growth * since_middle).alias("season"))
+    rows = known.where("price > 0").select("state", "t", F.log("price").alias("p"), F.pmod("t", F.lit(12)).alias("m"),
+                                           F.floor((cutoff - F.col("t")) / 12).alias("back"))
+    same_month = Window.partitionBy("state", "m").orderBy("t")
+    yearly = (F.col("p") - F.lag("p").over(same_month)) / (F.col("t") - F.lag("t").over(same_month))
+    growth = F.coalesce(rows.select(yearly.alias("g")).agg(F.avg("g")).scalar(), F.lit(0.0))
+    steady = F.col("p") - growth * (F.col("t") - cutoff)
+    year = Window.partitionBy("state", "back")
+    season = rows.withColumns({"p": steady, "mean": F.avg(steady).over(year), "n": F.count("p").over(year)}) \
+        .where("n >= 9").groupBy("m").agg(F.avg(F.col("p") - F.col("mean")).alias("season"))
     latest = F.row_number().over(Window.partitionBy("state").orderBy(F.desc("t")))
-    level = rows.withColumn("latest", latest).where("latest <= 12").join(season, "m") \
-        .groupBy("state").agg(F.avg(F.col("p") - F.col("season") - growth * (F.col("t") - cutoff)).alias("level"))
+    level = rows.withColumns({"p": steady, "latest": latest}).where("latest <= 12").join(season, "m", "left") \
+        .groupBy("state").agg(F.avg(F.col("p") - F.coalesce("season", F.lit(0.0))).alias("level"))
     ahead = level.select("state", "level", F.explode(F.sequence(F.lit(1), F.lit(months))).alias("ahead")) \
         .withColumn("m", F.pmod(F.lit(cutoff) + F.col("ahead"), F.lit(12)))
-    # A calendar month that no state has a price for gets no season.
     return ahead.join(season, "m", "left").select(
         "state", (F.lit(cutoff) + F.col("ahead")).alias("t"),
         F.exp(F.col("level") + F.coalesce("season", F.lit(0.0)) + growth * F.col("ahead")).alias("modelled"))

@@ -83,12 +83,13 @@ def upsert(store: TableStore, feeds: Feeds, cutoff: dt.datetime,
     typed_prices = energy.clean_prices(prices, as_of).rows
     typed_generation = energy.clean_generation(generation, as_of).rows
     daily = energy.weather_daily(weather, as_of).rows
-    _replace(store, "silver_prices", typed_prices, keys)
+    all_prices = _replace(store, "silver_prices", typed_prices, keys)
     _replace(store, "silver_generation", typed_generation, keys)
     fresh_daily = _replace(store, "weather_daily", daily, keys)
     fresh_daily = _matching(fresh_daily, keys, KEYS, "left_semi")
     fresh_monthly = _replace(store, "weather_monthly", energy.weather_monthly(fresh_daily, as_of),
                              keys)
     fresh_monthly = _matching(fresh_monthly, keys, KEYS, "left_semi")
+    store.write("panel_repeated_keys", energy.panel_grain_violations(all_prices))
     panel = energy.monthly_state_summary(typed_prices, fresh_monthly, typed_generation, as_of)
     return _matching(_replace(store, "monthly_state_summary", panel, keys), keys, KEYS, "left_semi")

@@ -20,7 +20,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.operators.panel import grain_violations
 from panelspark.plans import energy
 from panelspark.sources.feeds import SCHEMAS, read_table, table_path
 from panelspark.sources.store import (CheckFailedError, Manifest, TableStore, fingerprint_of)
@@ -157,19 +156,23 @@ class Refresher:
         return self.store.read_manifest(self.result.manifests[name])
 
 
-def _check_panel_grain(staged: DataFrame) -> None:
-    """Report state-months with more than one panel row before the panel is published.
-
-    Repeated all-sector rows are part of the panel's definition, so they are logged rather than
-    refused; a panel with no key columns at all is refused.
-    """
+def _check_panel_keys(staged: DataFrame) -> None:
+    """Refuse to publish a panel without its key columns."""
     if not set(energy.KEYS) <= set(staged.columns):
         raise CheckFailedError("panel lacks its key columns")
-    violations = grain_violations(staged, energy.KEYS).agg(
-        F.count(F.lit(1)).alias("keys"), F.sum("rows").alias("rows")).first()
-    if violations["keys"]:
-        log.warning("panel grain: %d state-months hold %d rows", violations["keys"],
-                    violations["rows"])
+
+
+def panel_final_steps(as_of: dt.datetime) -> list[Step]:
+    """The panel, and before it the report of state-months that it will hold more than once.
+
+    Repeated all-sector prices are part of the panel's definition, so they are reported, not refused.
+    """
+    inputs = ["silver_prices", "weather_monthly", "silver_generation"]
+    return [
+        Step("panel_repeated_keys", ["silver_prices"], lambda i: energy.panel_grain_violations(i["silver_prices"])),
+        Step("monthly_state_summary", [*inputs, "panel_repeated_keys"],
+             lambda i: clustered(energy.monthly_state_summary(*[i[name] for name in inputs], as_of)), check=_check_panel_keys),
+    ]
 
 
 def panel_steps(as_of: dt.datetime, price_input: str = "price_feed",
@@ -195,12 +198,7 @@ def panel_steps(as_of: dt.datetime, price_input: str = "price_feed",
         Step("weather_rejects", [weather_input],
              lambda i: energy.weather_rejects(i[weather_input])),
     ]
-    final = [Step("monthly_state_summary",
-                  ["silver_prices", "weather_monthly", "silver_generation"],
-                  lambda i: clustered(energy.monthly_state_summary(
-                      i["silver_prices"], i["weather_monthly"], i["silver_generation"], as_of)),
-                  check=_check_panel_grain)]
-    return [prices, generation, weather, rejects], final
+    return [prices, generation, weather, rejects], panel_final_steps(as_of)
 
 
 def needed(steps: Sequence[Step], tables: Collection[str]) -> set[str]:

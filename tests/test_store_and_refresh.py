@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import os
 import shutil
 import uuid
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.plans import ingest, jobs
-from panelspark.plans.refresh import Refresher
+from panelspark.plans.refresh import Refresher, panel_tables
 from panelspark.session import work_root
+from panelspark.sources.feeds import FEED_PAGES, STATIONS
 from panelspark.sources.store import CheckFailedError, SchemaChangedError, TableStore
 from tests.conftest import data_dir
 
@@ -76,6 +79,48 @@ def test_resume_finishes_only_missing_tables(spark):
     assert ingest.run_daily(spark, folder, force=False, store=partial).result.rebuilt == []
 
 
+def _generation_pages(folder, statuses):
+    """Made-up archived pages of one generation request, with these HTTP statuses."""
+    record = {"period": "2024-01", "location": "TX", "sectorid": "99", "fueltypeid": "NG"}
+    body = [json.dumps({"response": {"total": "4", "data": [record | {"generation": str(i)}] * 2}}) for i in range(len(statuses))]
+    rows = [(i, "eia_generation", 1, None, None, None, 2 * i, 2, status, None, body[i] if status == 200 else None, None)
+            for i, status in enumerate(statuses)]
+    spark = SparkSession.getActiveSession()
+    spark.createDataFrame(rows, FEED_PAGES).write.mode("overwrite").parquet(f"{folder}/feed_pages.parquet")
+
+
+def test_a_failed_generation_request_keeps_the_stored_table(spark, tmp_path):
+    folder = str(tmp_path)
+    _generation_pages(folder, [200, 200])
+    assert ingest.landing(spark, folder, "bronze_generation").count() == 4
+    _generation_pages(folder, [200, 503])
+    with pytest.raises(CheckFailedError, match="status 503 at offset 2"):
+        ingest.landing(spark, folder, "bronze_generation")
+    store = ingest.pages_store(spark, folder)
+    assert store.read("bronze_generation").count() == 4
+    assert [tuple(r)[2:4] for r in store.read("incomplete_requests").collect()] == [("http_error", 503)]
+
+
+def test_the_daily_job_stops_before_a_panel_without_generation(spark, tmp_path):
+    _generation_pages(str(tmp_path), [200, 500])
+    spark.createDataFrame([], STATIONS).write.parquet(f"{tmp_path}/stations.parquet")
+    with pytest.raises(RuntimeError, match="bronze_generation"):
+        ingest.run_daily(spark, str(tmp_path))
+    tables = ingest.pages_store(spark, str(tmp_path)).snapshot()
+    assert "silver_prices" in tables and "weather_monthly" in tables
+    assert not {"bronze_generation", "silver_generation", "monthly_state_summary"} & set(tables)
+
+
+def test_repeated_panel_keys_are_listed_before_the_panel_is_published(spark):
+    tables = panel_tables(spark, data_dir("odd"), "monthly_state_summary")
+    listed, panel = (tables.result.manifests[name] for name in ("panel_repeated_keys", "monthly_state_summary"))
+    assert listed.committed_ms <= panel.committed_ms
+    keys = ["state", "year", "month"]
+    want = tables.read("monthly_state_summary").groupBy(*keys).count().where("count > 1").collect()
+    got = tables.store.read_manifest(listed).select(*keys, "rows").collect()
+    assert want and sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
+
+
 def test_prices_are_read_without_the_weather(spark, tmp_path):
     source, alone = f"{data_dir('sf0.001')}/price_feed.parquet", tmp_path / "price_feed.parquet"
     (shutil.copytree if os.path.isdir(source) else shutil.copy)(source, alone)
