@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import json
+from itertools import chain
 
 import ahocorasick
 import regex
@@ -60,6 +61,7 @@ class BytePairs:
         self.automaton.make_automaton()
         self.edges: tuple[dict, dict] = ({}, {})
         self.fits: dict[tuple[int, int], bool] = {}
+        self.beginnings: dict[int, tuple | None] = {}
         self.known: dict[str, tuple] = {}
 
     def halves(self, token: str) -> tuple[str, str]:
@@ -111,26 +113,36 @@ class BytePairs:
             else:
                 j += 1
 
+    def shorter(self, token: tuple) -> tuple | None:
+        """The longest token that this one begins with, apart from itself."""
+        found = self.beginnings.get(token[0], 0)
+        if found == 0:
+            found = next((self.automaton.get(token[2][:n]) for n in range(token[1] - 1, 0, -1) if token[2][:n] in self.ranks), None)
+            self.beginnings[token[0]] = found
+        return found
+
     def piece(self, text: str) -> tuple[int, ...]:
         """Token ids of one piece, written as a character for each byte."""
         if text in self.ranks:
             return (self.ranks[text],)
-        starts = [[] for _ in text]  # tokens from each place, longest last
-        for end, token in self.automaton.iter(text):
-            starts[end + 1 - token[1]].append(token)
-        taken, at = [], 0
-        while at < len(text):
-            here = starts[at]
-            while here and taken and not self.neighbours(taken[-1], here[-1]):
-                here.pop()
-            if here:
-                taken.append(here[-1])
-                at += here[-1][1]
+        tries: dict[int, tuple | None] = {}  # where tokens were ruled out, the longest one left
+        taken, at, size, fits, longest = [], 0, len(text), self.fits, self.automaton.iter_long
+        while at < size:
+            # Every byte is a token, so the leftmost longest match from a place starts there.
+            token = tries[at] if at in tries else next(longest(text, at))[1]
+            if taken:
+                last = taken[-1]
+                while token and not (fits.get((last[0], token[0])) or self.neighbours(last, token)):
+                    token = self.shorter(token)
+            if token:
+                taken.append(token)
+                at += token[1]
             else:  # no division has a border here: the last token must be a shorter one
+                tries[at] = None
                 last = taken.pop()
                 at -= last[1]
-                starts[at].pop()
-        return tuple(t[0] for t in taken)
+                tries[at] = self.shorter(last)
+        return tuple([t[0] for t in taken])
 
     def prefixes(self, text: str) -> list[int]:
         """Tokens needed for the first 0, 1, 2, ... bytes of one piece."""
@@ -142,14 +154,17 @@ class BytePairs:
         return counts
 
     def _remembered(self, pieces: list[str], work) -> list:
-        known, out = self.known, []
-        for piece in pieces:
-            found = known.get(piece)
-            if found is None:
-                if len(known) >= MEMORY:
-                    known.clear()
-                found = known[piece] = work(piece.encode().decode("latin-1"))
-            out.append(found)
+        known = self.known
+        out = list(map(known.get, pieces))
+        if None in out:
+            for i, piece in enumerate(pieces):
+                if out[i] is None:
+                    found = known.get(piece)
+                    if found is None:
+                        if len(known) >= MEMORY:
+                            known.clear()
+                        found = known[piece] = work(piece.encode().decode("latin-1"))
+                    out[i] = found
         return out
 
     def _spans(self, text: str):
@@ -172,8 +187,7 @@ class BytePairs:
             if special:
                 ids.append(self.special[part])
             else:
-                for piece in self._remembered(SPLIT.findall(part), self.piece):
-                    ids += piece
+                ids.extend(chain.from_iterable(self._remembered(SPLIT.findall(part), self.piece)))
         return ids
 
     def decode(self, ids: list[int]) -> bytes:

@@ -42,10 +42,8 @@ def token_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -
     ``tokenizers`` is the folder of the vocabulary file, TOKENIZER_DIR unless given.
     """
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    vocabulary = tokens.Vocabulary(spark, path)
-    ids = table(spark, folder, "documents").select("doc_id", tokens.encoded(F.col("text"), vocabulary).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), tokens.id_digest(F.col("ids")).alias("ids_sha256"),
-                      F.sha2(tokens.decoded(F.col("ids"), vocabulary), 256).alias("decoded_sha256"))
+    digests = tokens.token_digests(F.col("text"), tokens.Vocabulary(spark, path))
+    return table(spark, folder, "documents").select("doc_id", digests.alias("d")).select("doc_id", "d.*")
 
 
 def token_counts(spark: SparkSession, folder: str, limit: int = 512, tokenizers: str | None = None) -> DataFrame:

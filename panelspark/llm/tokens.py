@@ -50,11 +50,22 @@ def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
     return F.arrow_udf(run, "binary")(ids)
 
 
-def id_digest(ids: Column) -> Column:
-    """SHA-256, in hex, of token ids as little-endian unsigned 32-bit integers."""
+def token_digests(text: Column, vocabulary: Vocabulary) -> Column:
+    """Of each text, encoded once: n_tokens, and SHA-256 in hex of its ids and of the bytes decoded from them.
+
+    Ids count as little-endian unsigned 32-bit integers; a NULL text as empty.
+    """
     def run(column: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(x.values.to_numpy().astype("<u4").tobytes()).hexdigest() for x in column], pa.string())
-    return F.arrow_udf(run, "string")(ids)
+        coder, out = vocabulary.coder("encode plain"), []
+        coder.specials = None
+        for value in column:
+            ids = coder.encode(value.as_py() or "")
+            out.append((len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(), hashlib.sha256(coder.decode(ids)).hexdigest()))
+        n, of_ids, of_bytes = zip(*out) if out else ((), (), ())
+        return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_bytes, pa.string())],
+                                          ["n_tokens", "ids_sha256", "decoded_sha256"])
+    # Called non-deterministic so that its fields don't each encode the text anew.
+    return F.arrow_udf(run, "n_tokens long, ids_sha256 string, decoded_sha256 string").asNondeterministic()(text.cast("string"))
 
 
 def token_count(text: Column, vocabulary: Vocabulary) -> Column:
@@ -80,5 +91,13 @@ def truncated(text: Column, vocabulary: Vocabulary, budget: int) -> Column:
 
 
 def encode_documents(docs: DataFrame, path: str) -> DataFrame:
-    """``docs`` with a column ``_ids``, the token ids of ``text``; every other column is kept."""
-    return docs.withColumn("_ids", encoded(F.col("text"), Vocabulary(docs.sparkSession, path)))
+    """``docs`` with a last column ``ids``, the token ids of ``text``; every other column is kept.
+
+    If ``docs`` has a column of that name, the new one gets a number: ``ids_2``. A NULL text counts as
+    empty, and an empty table gives an empty result.
+    """
+    taken, name, n = {c.lower() for c in docs.columns}, "ids", 1
+    while name in taken:
+        n += 1
+        name = f"ids_{n}"
+    return docs.withColumn(name, encoded(F.col("text"), Vocabulary(docs.sparkSession, path)))

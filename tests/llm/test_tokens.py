@@ -2,7 +2,9 @@
 
 import os
 import random
+from hashlib import sha256
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -29,9 +31,12 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark):
     rows = [(i, t) for i, t in enumerate([*made_up_texts(), None])]
     docs = spark.createDataFrame(rows, "_x int, text string")
     vocabulary = tokens.Vocabulary(spark, path)
-    found = tokens.encode_documents(docs, path).withColumn("back", tokens.decoded(F.col("_ids"), vocabulary)).collect()
+    found = tokens.encode_documents(docs, path).withColumn("back", tokens.decoded(F.col("ids"), vocabulary)).collect()
+    digests = {r["_x"]: r["d"] for r in docs.select("_x", tokens.token_digests(F.col("text"), vocabulary).alias("d")).collect()}
     for r in found:
-        assert r["_ids"] == library.encode_ordinary(r["text"] or "")
+        ids = np.array(library.encode_ordinary(r["text"] or ""), "<u4").tobytes()
+        assert tuple(digests[r["_x"]]) == (len(ids) // 4, sha256(ids).hexdigest(), sha256((r["text"] or "").encode()).hexdigest())
+        assert r["ids"] == library.encode_ordinary(r["text"] or "")
         assert bytes(r["back"]) == (r["text"] or "").encode()
 
 
@@ -58,3 +63,9 @@ def test_truncation_keeps_the_longest_beginning_within_the_budget(spark):
     docs = spark.createDataFrame([("the quick brown fox  jumps",), ("",), (None,)], "text string")
     cut = [r[0] for r in docs.select(tokens.truncated(F.col("text"), vocabulary, 3)).collect()]
     assert cut[0].startswith("the quick brown") and len(library.encode(cut[0]).ids) <= 3 and cut[1:] == ["", None]
+
+
+def test_digests_encode_each_text_once(spark):
+    vocabulary = tokens.Vocabulary(spark, os.path.join(FOLDER, "byte_bpe_multi_50k.tiktoken"))
+    found = spark.createDataFrame([("a",)], "text string").select(tokens.token_digests(F.col("text"), vocabulary).alias("d")).select("d.*")
+    assert found._jdf.queryExecution().executedPlan().toString().count("run(text") == 1
