@@ -92,15 +92,15 @@ def _long(values: np.ndarray) -> pa.Array:
 
 
 def _describe(size: int):
-    """Rows with doc_id, size, id and parity bits of each set."""
+    """Rows with doc_id, hash of the text, and size, id and parity bits of each set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, words in texts(batch["text"]):
                 values, first = shingle_sets(words, size)
                 parity = [_parity(values[a:b]) for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(low, high - low).cast(pa.int64()), _long(np.diff(first)), _long(_set_ids(values, first)),
-                     pa.array(parity, pa.binary())], ["doc_id", "n_shingles", "set_id", "parity"])
+                    [batch["doc_id"].slice(low, high - low).cast(pa.int64()), batch["text_hash"].slice(low, high - low), _long(np.diff(first)),
+                     _long(_set_ids(values, first)), pa.array(parity, pa.binary())], ["doc_id", "text_hash", "n_shingles", "set_id", "parity"])
     return run
 
 
@@ -227,16 +227,16 @@ def _similar(pairs: DataFrame, described: DataFrame, docs: DataFrame, size: int,
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_SLOTS))
     slots = wanted.select(slot.alias("slot")).distinct()
 
-    def sets(column: pa.Array) -> pa.Array:
-        ids, parts = [pa.array([], pa.int64())], [pa.array([], pa.list_(pa.int64()))]
-        for _, _, words in texts(column):
-            values, first = shingle_sets(words, size)
-            ids.append(_long(_set_ids(values, first)))
-            parts.append(pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), _long(values)))
-        return pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(parts)], ["set_id", "shingles"])
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:  # about a megabyte of text at a time: a set is larger than its text
+            for low, high, words in texts(batch["text"]):
+                values, first = shingle_sets(words, size)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].slice(low, high - low), _long(_set_ids(values, first)), pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), _long(values))],
+                    ["doc_id", "set_id", "shingles"])
 
-    whole = docs.join(F.broadcast(slots), slot == F.col("slot"), "left_semi") \
-        .select("doc_id", F.arrow_udf(sets, "set_id long, shingles array<long>")("text").alias("s")).select("doc_id", "s.*")
+    whole = docs.join(F.broadcast(slots), slot == F.col("slot"), "left_semi").select("doc_id", "text") \
+        .mapInArrow(sets, "doc_id long, set_id long, shingles array<long>")
     # By set as well: rows with one doc_id can hold different texts.
     whole = stored(whole.join(wanted, ["doc_id", "set_id"]).select("set_id", "shingles"), "candidate-sets")
     both = pairs.join(whole.toDF("a", "x"), "a").join(whole.toDF("b", "y"), "b")
@@ -330,17 +330,15 @@ def _compare_followers(percent: int, nearest: bool):
     return run
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
-    """Set size and component of every row of ``docs`` (doc_id, text; other columns are ignored).
+def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """doc_id, text_hash and n_shingles of every row, and ``c``: the set that stands for its component.
 
-    Two documents are linked when their sets of ``size``-word shingles, A-Z in lower case, have a
-    Jaccard similarity of at least ``percent`` hundredths; ``component_id`` is the smallest doc_id
-    reachable by links. Texts without words link with nothing. Rows with a NULL doc_id keep a NULL
-    component and link with nothing; repeated rows stay. An empty table gives an empty result.
+    ``c`` is NULL for rows that link with nothing by definition: without doc_id or without words.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    described = stored(docs.mapInArrow(_describe(size), "doc_id long, n_shingles long, set_id long, parity binary"), "shingle-sets")
+    text = F.col("text").cast("string")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
+    described = stored(docs.mapInArrow(_describe(size), "doc_id long, text_hash long, n_shingles long, set_id long, parity binary"), "shingle-sets")
     counts = slot_counts(docs, lambda words: (shingle_sets(words, size)[0] & np.uint64(SLOTS - 1)).astype(np.int64), SLOTS)
     levels = spark.sparkContext.broadcast(frequency_levels(counts))
     linked = described.where("doc_id is not null and n_shingles > 0")
@@ -365,8 +363,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     groups = connected_components(links)
     rows = described.drop("parity").join(groups.toDF("set_id", "c"), "set_id", "left").withColumn(
         "c", F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.coalesce("c", "set_id")))
-    rows = stored(rows.select("doc_id", "n_shingles", "c"), "documents-components")
+    rows = stored(rows.select("doc_id", "text_hash", "n_shingles", "c"), "documents-components")
     discard(described)
+    return rows
+
+
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
+    """Set size and component of every row of ``docs`` (doc_id, text; other columns are ignored).
+
+    Two documents are linked when their sets of ``size``-word shingles, A-Z in lower case, have a
+    Jaccard similarity of at least ``percent`` hundredths; ``component_id`` is the smallest doc_id
+    reachable by links. Texts without words link with nothing. Rows with a NULL doc_id keep a NULL
+    component and link with nothing; repeated rows stay. An empty table gives an empty result.
+    """
+    rows = _grouped(docs, size, percent)
     least = rows.where("c is not null").groupBy("c").agg(F.min("doc_id").alias("component_id"))
     return rows.join(least, "c", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
@@ -374,9 +384,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
 def keep_first(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """The rows of ``docs`` less all but one of each group of near duplicates.
 
-    The smallest doc_id of a group stays. Of several rows with that doc_id one stays; rows with a
-    NULL doc_id stay all.
+    A text of the smallest doc_id of a group stays. Different texts that share a doc_id are judged
+    apart; of exactly repeated ones one row stays. Rows with a NULL doc_id stay all.
     """
-    first = near_duplicates(docs, size, percent).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    rows = _grouped(docs, size, percent).where("doc_id is not null")
+    first = rows.where("c is not null").groupBy("c").agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select("first.*") \
+        .union(rows.where("c is null").select("doc_id", "text_hash")).toDF("_id", "_hash")
+    whole = docs.select(F.struct("*").alias("_row"), F.col("doc_id").cast("long").alias("_id"), F.xxhash64(F.col("text").cast("string")).alias("_hash"))
+    kept = whole.join(first, ["_id", "_hash"], "left_semi").dropDuplicates(["_id", "_hash"]).select("_row.*")
     return kept.unionByName(docs.where("doc_id is null"))
