@@ -215,7 +215,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = LABELLED) ->
     chosen = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2))
-    labelled = stored(docs.select("doc_id", "text").join(chosen, "doc_id").withColumn("kind", 2 * half + F.col("label")), "labelled-texts")
+    labelled = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("kind", 2 * half + F.col("label")), "labelled-texts")
     n, toxic = labelled.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
     if toxic in (0, n):
         return ToxicityModel(toxic / max(n, 1))
