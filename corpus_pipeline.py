@@ -38,8 +38,7 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document taken, in place of its text."""
-    encoded = tokens.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    return encoded.drop("text").withColumnRenamed("_ids", "ids")
+    return tokens.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)).drop("text")
 
 
 STAGES = [
@@ -52,7 +51,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Applies all stages to the documents of a folder of Parquet tables."""
+    """Applies all stages to the documents of a folder of Parquet tables.
+
+    Columns beyond those of the stages are carried along. An empty table gives an empty result.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
