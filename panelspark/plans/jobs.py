@@ -7,6 +7,7 @@ unchanged) and then read the panel back from the store, as the question layer do
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -260,6 +261,28 @@ def energy_record_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.energy_record_history(t.read("silver_prices"), t.read("silver_generation"))
 
 
+def panel_changes(spark: SparkSession, folder: str, cutoff: dt.datetime = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Value by value, what the loads after ``cutoff`` changed in the serving panel."""
+    prices, generation, weather = (read_table(spark, folder, name).where(F.col("ingested_at") <= F.lit(cutoff))
+                                   for name in ("price_feed", "generation_feed", "weather_obs"))
+    monthly = energy.weather_monthly(energy.weather_daily(weather, cutoff).rows, cutoff)
+    old = energy.monthly_state_summary(energy.clean_prices(prices, cutoff).rows, monthly, energy.clean_generation(generation, cutoff).rows, cutoff)
+    return history.panel_changes(old, _panel(spark, folder))
+
+
+def panel_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Panel values distorted by repeated and revised records; publishes the corrected panel.
+
+    The table ``monthly_state_summary_corrected`` has the panel's columns and one row per state-month.
+    """
+    t = panel_tables(spark, folder, "monthly_state_summary")
+    prices = history.newest_rows(t.read("silver_prices"), [*energy.KEYS, "sectorid"], "price")
+    generation = history.newest_rows(t.read("silver_generation"), [*energy.KEYS, "sectorid", "fueltypeid"], "generation")
+    corrected = energy.monthly_state_summary(prices, t.read("weather_monthly"), generation, t.as_of)
+    published = t.store.read_manifest(t.store.write("monthly_state_summary_corrected", corrected))
+    return history.panel_corrections(t.read("monthly_state_summary"), published)
+
+
 def station_influence(spark: SparkSession, folder: str) -> DataFrame:
     """How far each station drives its state's daily highs."""
     return quality.station_influence(read_table(spark, folder, "weather_obs"))

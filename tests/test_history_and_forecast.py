@@ -7,8 +7,11 @@ import math
 
 from pyspark.sql import functions as F
 
-from panelspark.plans import forecast, history, templates
+from panelspark.plans import forecast, history, jobs, templates
+from panelspark.plans.energy import PANEL_MEASURES
+from panelspark.plans.sql import reference_sql
 from panelspark.sources.feeds import MEASURE_TERMS, QUESTION_LOG, QUESTION_TEMPLATES
+from tests.conftest import data_dir, duck_for
 
 
 def _day(day: int) -> dt.datetime:
@@ -89,3 +92,30 @@ def test_questions_take_the_first_template_that_fits(spark):
     assert got == dict(enumerate(asked.values()))
     none = templates.nl_to_sql_templates(log, *[t.limit(0) for t in tables]).collect()
     assert len(none) == len(asked) and {r["template_id"] for r in none} == {None}
+
+
+def test_changes_equal_two_panels_built_by_reference_sql(spark):
+    folder = data_dir("odd")
+    new, old = duck_for(folder), duck_for(folder)
+    for feed in ("price_feed", "generation_feed", "weather_obs"):
+        old.execute(f"CREATE OR REPLACE VIEW {feed} AS SELECT * FROM read_parquet('{folder}/{feed}.parquet') WHERE ingested_at <= TIMESTAMPTZ '2026-01-01 00:00:00+00'")
+    panels = []
+    for con in (old, new):
+        largest = {}
+        rows = con.sql(reference_sql("monthly_state_summary"))
+        names = rows.columns
+        for row in map(lambda r: dict(zip(names, r)), rows.fetchall()):
+            if row["state"] is not None:
+                at = largest.setdefault((row["state"], row["year"], row["month"]), {})
+                for m in PANEL_MEASURES:
+                    at[m] = max((v for v in (at.get(m), row[m]) if v is not None), default=None)
+        panels.append(largest)
+    want = {}
+    for key, values in panels[1].items():
+        before = panels[0].get(key)
+        for m, value in values.items():
+            was = before and before[m]
+            if was != value:
+                want[(*key, m)] = ("added" if before is None else "filled" if was is None else "revised", was, value)
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in jobs.panel_changes(spark, folder).collect()}
+    assert want and got == want
