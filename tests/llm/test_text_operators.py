@@ -125,7 +125,20 @@ def test_one_document_of_each_group_stays(docs):
     assert ids.count(None) == 2
 
 
-def test_repeated_passages_go(docs):
+@pytest.fixture
+def small_batches(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "7")
+    yield
+    spark.conf.set(setting, before)
+
+
+@pytest.mark.parametrize("share, most_seen", [(passages.SHARE, passages.MOST_SEEN), (3, 1 << 20), (1 << 20, 4), (3, 4)])
+def test_repeated_passages_go(docs, small_batches, monkeypatch, share, most_seen):
+    """Also where anchors are spread over tasks, and where a task forgets windows."""
+    monkeypatch.setattr(passages, "SHARE", share)
+    monkeypatch.setattr(passages, "MOST_SEEN", most_seen)
     seen, want = set(), {}
     for i, text in sorted({(r[0], r[1]) for r in made_up_docs() if r[0] is not None}):
         words = WORD.findall(text or "")
