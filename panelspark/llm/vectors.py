@@ -4,7 +4,8 @@ Unit vectors with cosine c are at squared distance 2 - 2c. After a random rotati
 are cut into blocks of four; if the whole distance is within the limit, some block's distance is
 within its share of it. So each block is joined by range: a vector is stored in its cell of a grid
 and looks into the neighbouring cells that its share of the distance reaches. Whatever meets in a
-cell is compared in full, and a pair is given once, by the first block that qualifies.
+cell is compared in full, and a pair counts once, by the first block that qualifies. A cell gives the number
+of links of its vectors and just enough links to connect them, not all pairs.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from panelspark.llm.words import mix
 
 BLOCK = 4
 CELL = 3.0  # width of a cell, in search radii
+PAIRS = 1 << 20  # pairs compared at once
 CROWDED = 5000  # vectors of a cell that one task compares with others at a time
 
 
@@ -66,45 +68,86 @@ def _cells_of(rows: pa.RecordBatch, size: int, cosine: float) -> Iterator[pa.Rec
                 cell = mix(cell ^ axis.view(np.uint64))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(cell.view(np.int64)[near]), pa.array(np.full(len(near), any(step))), pa.array(np.full(len(near), block, np.int32)),
-                 rows["id"].take(pa.array(near)), rows["size"].take(pa.array(near)), rows["vector"].take(pa.array(near))],
-                ["cell", "asks", "block", "id", "size", "vector"])
+                 rows["id"].take(pa.array(near)), rows["n"].take(pa.array(near)), rows["size"].take(pa.array(near)), rows["vector"].take(pa.array(near))],
+                ["cell", "asks", "block", "id", "n", "size", "vector"])
+
+
+def _close(x: np.ndarray, y: np.ndarray, cosine: float, block: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of x and y that reach the cosine and qualify by this block first, in order of x."""
+    size = x.shape[1]
+    starts = np.arange(0, size, BLOCK)
+    share = (2 - 2 * cosine) * np.diff(np.append(starts, size)) / size + 1e-9
+    step = max(1, PAIRS // len(y))
+    for low in range(0, len(x), step):
+        rows, others = np.nonzero(x[low:low + step] @ y.T >= cosine)
+        for at in range(0, len(rows), PAIRS >> 4):
+            a, b = rows[at:at + (PAIRS >> 4)] + low, others[at:at + (PAIRS >> 4)]
+            away = np.square((x[a] - y[b]) @ rotation(size))
+            first = np.argmax(np.add.reduceat(away, starts, axis=1) <= share, axis=1) == block
+            yield a[first], b[first]
+
+
+class _Cell:
+    """Vectors stored in one part of a cell, and which of them are known to be connected."""
+
+    def __init__(self, size: int):
+        self.ids, self.times, self.group = (np.empty(0, np.int64) for _ in range(3))
+        self.vectors = np.empty((0, size))
+
+    def meet(self, ids: np.ndarray, times: np.ndarray, x: np.ndarray, block: int, cosine: float, stay: bool) -> np.ndarray:
+        """Compares vectors with those stored, which they join if they ``stay``.
+
+        Gives rows (a, b, n): a has n more links; if b is another id, both are in one component.
+        """
+        base = len(self.ids)
+        if stay:
+            self.ids, self.times = np.append(self.ids, ids), np.append(self.times, times)
+            self.vectors = np.concatenate([self.vectors, x])
+            self.group = np.append(self.group, np.arange(base, len(self.ids)))
+        if not len(self.ids):
+            return np.empty((3, 0), np.int64)
+        mine, theirs = np.zeros(len(ids), np.int64), np.zeros(len(self.ids), np.int64)
+        joined = [np.empty((2, 0), np.int64)]
+        for a, b in _close(x, self.vectors, cosine, block):
+            keep = ids[a] != self.ids[b]
+            if stay:  # each pair once
+                keep &= b < base + a
+            a, b = a[keep], b[keep]
+            np.add.at(mine, a, self.times[b])
+            np.add.at(theirs, b, times[a])
+            for same in np.split(np.arange(len(a)), np.flatnonzero(np.diff(a)) + 1) if len(a) else []:
+                one = a[same[0]]
+                groups = np.unique(self.group[b[same]])
+                joined.append(np.stack([np.full(len(groups), ids[one]), self.ids[groups]]))
+                if stay:
+                    groups = np.append(groups, self.group[base + one])
+                if len(groups) > 1:
+                    self.group[np.isin(self.group, groups)] = groups[0]
+        edges = np.concatenate(joined, axis=1)
+        edges = edges[:, edges[0] != edges[1]]
+        counts = np.concatenate([np.stack([ids, ids, mine]), np.stack([self.ids, self.ids, theirs])], axis=1)
+        return np.concatenate([counts[:, counts[2] > 0], np.vstack([edges, np.zeros(edges.shape[1], np.int64)])], axis=1)
 
 
 def _compare(cosine: float):
-    """Pairs within each cell that reach the cosine, from rows sorted by cell and part, stored first."""
-    def links(ids, x, others, y, block, size, own):
-        a, b = np.nonzero(x @ y.T >= cosine)
-        keep = ids[a] < others[b] if own else ids[a] != others[b]
-        a, b = a[keep], b[keep]
-        away = np.square((x[a] - y[b]) @ rotation(size))
-        starts = np.arange(0, size, BLOCK)
-        share = (2 - 2 * cosine) * np.diff(np.append(starts, size)) / size + 1e-9
-        first = np.argmax(np.add.reduceat(away, starts, axis=1) <= share, axis=1) == block
-        return ids[a[first]], others[b[first]]
-
+    """Link counts and joining links of each cell, from rows sorted by cell and part, stored first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, known, vectors = None, None, None
+        held, stored_here = None, None
         for batch in batches:
             cell, part, asks, size = (batch[c].to_numpy(zero_copy_only=False) for c in ("cell", "part", "asks", "size"))
             cuts = np.flatnonzero((np.diff(cell) != 0) | (np.diff(part) != 0) | (np.diff(asks.astype(np.int8)) != 0)) + 1
-            a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            found = [np.empty((3, 0), np.int64)]
             for low, high in zip([0, *cuts.tolist()], [*cuts.tolist(), len(cell)]):
                 if low == high:
                     continue
-                key, n = (cell[low], part[low]), int(size[low])
-                rows = batch.slice(low, high - low)
-                if key != held:
-                    held, known, vectors = key, np.empty(0, np.int64), np.empty((0, n))
-                if asks[low] and not len(known):
+                if (cell[low], part[low]) != held:
+                    held, stored_here = (cell[low], part[low]), _Cell(int(size[low]))
+                if asks[low] and not len(stored_here.ids):
                     continue
-                ids, x, block = rows["id"].to_numpy(), _unit(rows["vector"], n), rows["block"][0].as_py()
-                found = [links(ids, x, known, vectors, block, n, False)]
-                if not asks[low]:
-                    found.append(links(ids, x, ids, x, block, n, True))
-                    known, vectors = np.concatenate([known, ids]), np.concatenate([vectors, x])
-                a += [f[0] for f in found]
-                b += [f[1] for f in found]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+                rows = batch.slice(low, high - low)
+                found.append(stored_here.meet(rows["id"].to_numpy(), rows["n"].to_numpy(), _unit(rows["vector"], int(size[low])),
+                                              rows["block"][0].as_py(), cosine, not asks[low]))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], ["a", "b", "n"])
     return run
 
 
@@ -126,8 +169,8 @@ def near_duplicate_vectors(table: DataFrame, cosine: float = 0.98) -> DataFrame:
     def pack(column: pa.Array) -> pa.Array:
         return pa.array([x.values.to_numpy().tobytes() for x in column], pa.binary())
 
-    packed = distinct.select("id", "label", F.size("v").alias("size"), F.arrow_udf(pack, "binary")("v").alias("vector"))
-    cells = packed.repartition("id").mapInArrow(_cells(cosine), "cell long, asks boolean, block int, id long, size int, vector binary")
+    packed = distinct.select("id", "n", "label", F.size("v").alias("size"), F.arrow_udf(pack, "binary")("v").alias("vector"))
+    cells = packed.repartition("id").mapInArrow(_cells(cosine), "cell long, asks boolean, block int, id long, n long, size int, vector binary")
     # A crowded cell is divided: each part stores some of its vectors, and all that ask visit every part.
     crowded = stored(packed.repartition("id").mapInArrow(_cells(cosine), cells.schema).where("not asks").groupBy("cell").count()
                      .where(F.col("count") > CROWDED).select("cell", F.ceil(F.col("count") / CROWDED).cast("int").alias("parts")), "crowded-cells")
@@ -136,13 +179,11 @@ def near_duplicate_vectors(table: DataFrame, cosine: float = 0.98) -> DataFrame:
     # Stored vectors of one part must also meet those of the others: they ask there.
     cells = cells.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))) \
         .withColumn("asks", F.col("asks") | (F.col("part") > own)).where(F.col("asks") | (F.col("part") == own))
-    links = stored(cells.select("cell", "part", "asks", "block", "id", "size", "vector").repartition("cell", "part")
-                   .sortWithinPartitions("cell", "part", "asks").mapInArrow(_compare(cosine), "a long, b long"), "vector-links")
+    links = stored(cells.select("cell", "part", "asks", "block", "id", "n", "size", "vector").repartition("cell", "part")
+                   .sortWithinPartitions("cell", "part", "asks").mapInArrow(_compare(cosine), "a long, b long, n long"), "vector-links")
 
-    times = distinct.select("id", "n")
-    both = links.union(links.select("b", "a")).join(times.withColumnRenamed("id", "b"), "b")
-    counts = both.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("others"))
-    groups = distinct.join(counts, "id", "left").join(connected_components(links), "id", "left").select(
+    counts = links.where("n > 0").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("others"))
+    groups = distinct.join(counts, "id", "left").join(connected_components(links.select("a", "b")), "id", "left").select(
         F.col("label").alias("_label"), F.col("v").alias("_v"), (F.coalesce("others", F.lit(0)) + F.col("n") - 1).alias("n_links"),
         F.coalesce("component_id", "id").alias("component_id"))
     joined = rows.join(groups, F.col("good") & (F.col("label") == F.col("_label")) & (F.col("v") == F.col("_v")), "left")
