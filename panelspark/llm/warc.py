@@ -17,6 +17,7 @@ from panelspark.llm.shared import stored
 MAGIC = "WARC/1.1\r\n"
 END = "\r\n\r\n"
 LEAST_REVISIT = 100
+STRIDE = 1 << 20  # bytes of a file within which pieces are matched to records
 
 
 def write_archive(pages: DataFrame, path: str, date: str = "2026-01-01T00:00:00Z") -> None:
@@ -62,12 +63,27 @@ def _contents(block: Column) -> dict[str, Column]:
             "payload_sha256": F.sha2(F.substring(block, start + 1, F.octet_length(block)), 256)}
 
 
+def _pieces(spark: SparkSession, path: str) -> DataFrame:
+    """The text between two magics, with its file, the split it was read in, and its order there."""
+    return spark.read.option("lineSep", MAGIC).text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("n"), F.octet_length("value").cast("long").alias("size"), "value")
+
+
+def _placed(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with the offset ``at`` of the magic before each: where the sizes before it end."""
+    splits = pieces.groupBy("file", "split").agg(F.sum(F.col("size") + len(MAGIC)).alias("bytes"))
+    before = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("file", "split", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("base"))
+    earlier = Window.partitionBy("file", "split").orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
+    return pieces.join(splits, ["file", "split"]).withColumn(
+        "at", F.col("base") + F.coalesce(F.sum(F.col("size") + len(MAGIC)).over(earlier), F.lit(0)) - len(MAGIC)).drop("base", "n", "size")
+
+
 def candidates(spark: SparkSession, path: str) -> DataFrame:
     """Every place where the magic stands: file, offset, header, successor, and the content if it is
     complete before the next such place."""
-    pieces = spark.read.option("lineSep", MAGIC).text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("n"), F.octet_length("value").cast("long").alias("size"), "value")
+    pieces = _pieces(spark, path)
     header = F.substring_index("value", END, 1)
     length = _field(header, "Content-Length").try_cast("long")
     start = F.octet_length(header) + len(END)
@@ -75,15 +91,8 @@ def candidates(spark: SparkSession, path: str) -> DataFrame:
     block = F.when(whole, F.substring(F.col("value").cast("binary"), start + 1, length.cast("int")))
     pieces = stored(pieces.select("file", "split", "n", "size", header.alias("header"), start.alias("start"), length.alias("length"),
                                   whole.alias("whole"), *[c.alias(k) for k, c in _contents(block).items()]), "warc-pieces")
-    # The text between two magics begins where the sizes before it and their magics end.
-    splits = pieces.groupBy("file", "split").agg(F.sum(F.col("size") + len(MAGIC)).alias("bytes"))
-    before = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.select("file", "split", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("base"))
-    earlier = Window.partitionBy("file", "split").orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
-    placed = pieces.join(splits, ["file", "split"]).withColumn(
-        "at", F.col("base") + F.coalesce(F.sum(F.col("size") + len(MAGIC)).over(earlier), F.lit(0)) - len(MAGIC))
-    return placed.where("at >= 0 and length is not null").withColumn(
-        "next", F.col("at") + len(MAGIC) + F.col("start") + F.col("length") + len(END)).drop("base", "n", "size")
+    return _placed(pieces).where("at >= 0 and length is not null").withColumn(
+        "next", F.col("at") + len(MAGIC) + F.col("start") + F.col("length") + len(END))
 
 
 def _reached(links: DataFrame) -> DataFrame:
@@ -113,15 +122,19 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     real = _reached(runs.select("file", "at", "next")).join(runs.drop("next"), ["file", "at"]).select("file", "split", "run")
     records = found.join(real, ["file", "split", "run"])
     fields = ["file", "at", "header", "stated", "payload_bytes", "payload_sha256"]
-    broken = stored(records.where("not whole").select("file", "at", "header", "start", "length"), "warc-divided")
-    files = [r["file"] for r in broken.select("file").distinct().toLocalIterator()]
+    broken = stored(records.where("not whole").select("file", "at", "next", "header", "start", "length"), "warc-divided")
     whole = records.where("whole").select(fields)
-    if not files:
+    if broken.isEmpty():
         return whole
-    # Records whose content holds the magic were read in pieces: take their bytes from the file.
-    content = spark.read.format("binaryFile").load(files).select(F.col("path").alias("file"), "content")
-    block = F.substring(F.col("content"), (F.col("at") + len(MAGIC) + F.col("start") + 1).cast("int"), F.col("length").cast("int"))
-    again = broken.join(content, "file").select("file", "at", "header", block.alias("block"))
+    # Records whose content holds the magic were read in pieces: each gets those that begin inside it.
+    pieces = _placed(_pieces(spark, path).join(broken.select("file").distinct(), "file", "left_semi"))
+    pieces = pieces.select("file", F.col("at").alias("piece"), "value", F.expr(f"at div {STRIDE}").alias("stride"))
+    reach = broken.select("file", "at", "next", F.explode(F.sequence(F.expr(f"at div {STRIDE}"), F.expr(f"next div {STRIDE}"))).alias("stride"))
+    parts = reach.join(pieces, ["file", "stride"]).where("piece >= at and piece < next").groupBy("file", "at") \
+        .agg(F.array_sort(F.collect_list(F.struct("piece", "value"))).alias("parts"))
+    text = F.array_join(F.col("parts.value"), MAGIC).cast("binary")
+    block = F.substring(text, F.col("start") + 1, F.col("length").cast("int"))
+    again = broken.join(parts, ["file", "at"]).select("file", "at", "header", block.alias("block"))
     return whole.union(again.select("file", "at", "header", *[c.alias(k) for k, c in _contents(F.col("block")).items()]))
 
 
