@@ -46,35 +46,41 @@ def url_tokens(url: Column) -> Column:
     return F.array_sort(F.array_distinct(F.concat(ends, segments, keys)))
 
 
-def mine_rules(labelled: DataFrame, least: int = 25, confidence: float = 0.8) -> DataFrame:
-    """Rules (tokens, verdict, lift) from ``labelled`` rows (url, blocked).
+def mine_rules(labelled: DataFrame, least: int = 25, confidence: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """Rules (items, verdict, lift) from ``labelled`` rows (url, blocked), and the items (token, item).
 
-    Combinations of tokens make rules if they are right for at least ``least`` URLs, however many
-    others there are, and in at least ``confidence`` of theirs. ``lift`` is how many times as common
-    the verdict is among them as among all URLs.
+    Tokens of exactly the same URLs, like the segments of one long path, say the same and count as one
+    item; else each of their combinations would be a rule. Combinations of items make rules if they are
+    right for at least ``least`` URLs, however many others there are, and in at least ``confidence`` of
+    theirs. ``lift`` is how many times as common the verdict is among them as among all URLs.
     """
-    marked = labelled.where("blocked is not null").select(F.array_append(
-        url_tokens(F.col("url")), F.when(F.col("blocked"), F.lit("verdict:block")).otherwise(F.lit("verdict:allow"))).alias("items"))
-    marked = stored(marked, "url-items")
-    n = marked.count()
-    model = FPGrowth(itemsCol="items", minSupport=min(1.0, least / max(n, 1)), minConfidence=confidence).fit(marked)
+    verdict = F.when(F.col("blocked"), "verdict:block").otherwise("verdict:allow")
+    marked = labelled.where("blocked is not null").select(F.monotonically_increasing_id().alias("id"), verdict.alias("verdict"), "url")
+    # The ids are given before a URL's tokens become rows, so that these share one.
+    marked = stored(marked.select("id", "verdict", F.explode(url_tokens(F.col("url"))).alias("token")), "url-tokens")
+    common = marked.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("urls")).where(F.col("n") >= least)
+    items = stored(common.join(common.groupBy("n", "urls").agg(F.min("token").alias("item")), ["n", "urls"]).select("token", "item"), "url-items")
+    baskets = stored(marked.join(items, "token", "left").groupBy("id", "verdict").agg(F.collect_set("item").alias("items"))
+                     .select(F.array_append("items", F.col("verdict")).alias("items")), "url-baskets")
+    n = baskets.count()
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, least / max(n, 1)), minConfidence=confidence).fit(baskets)
     verdict = F.col("consequent")[0]
     found = model.associationRules.where(F.round(F.col("support") * n) >= least).where(verdict.startswith("verdict:") & ~F.exists("antecedent", lambda t: t.startswith("verdict:")))
-    return stored(found.select(F.col("antecedent").alias("tokens"), F.substring_index(verdict, ":", -1).alias("verdict"), "lift"), "url-rules")
+    return stored(found.select(F.col("antecedent").alias("items"), F.substring_index(verdict, ":", -1).alias("verdict"), "lift"), "url-rules"), items
 
 
-def mined_verdicts(urls: DataFrame, rules: DataFrame) -> DataFrame:
+def mined_verdicts(urls: DataFrame, rules: DataFrame, items: DataFrame) -> DataFrame:
     """The most telling rule's verdict for each distinct set of ``tokens`` in ``urls`` that has one.
 
-    A rule gives way to one of the other verdict that has all its tokens and more. Of the rest the
+    A rule gives way to one of the other verdict that has all its items and more. Of the rest the
     one with the highest lift decides: that most URLs are allowed says little about a site.
     """
-    index = rules.select(F.col("tokens").alias("rule"), "verdict", "lift", F.explode("tokens").alias("token"))
+    index = rules.select(F.col("items").alias("rule"), "verdict", "lift", F.explode("items").alias("item"))
     # Most tokens are in no rule; without them far fewer different sets are left to compare with rules.
     sets = urls.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token"))
-    sets = stored(sets.join(index.select("token").distinct(), "token").groupBy("tokens").agg(F.array_sort(F.collect_list("token")).alias("used")), "url-tokens")
-    used = sets.select("used").distinct().select("used", F.explode("used").alias("token"))
-    full = used.join(index, "token").groupBy("used", "rule", "verdict", "lift").count().where(F.col("count") == F.size("rule"))
+    sets = stored(sets.join(items.join(index.select("item").distinct(), "item"), "token").groupBy("tokens").agg(F.array_sort(F.collect_set("item")).alias("used")), "url-sets")
+    used = sets.select("used").distinct().select("used", F.explode("used").alias("item"))
+    full = used.join(index, "item").groupBy("used", "rule", "verdict", "lift").count().where(F.col("count") == F.size("rule"))
     # Equal lift: the longer rule, then block before allow.
     fits = full.groupBy("used").agg(F.collect_list(F.struct("lift", F.size("rule").alias("size"), "verdict", "rule")).alias("fits"))
     left = F.filter("fits", lambda x: ~F.exists("fits", lambda y: (y["verdict"] != x["verdict"]) & (y["size"] > x["size"])
@@ -92,6 +98,6 @@ def filter_urls(pages: DataFrame, labelled: DataFrame, rules: dict[str, str]) ->
     host, path = host_and_path(F.col("url"))
     rows = pages.select("page_id", host.alias("host"), path.alias("path"), url_tokens(F.col("url")).alias("tokens"))
     rows = rows.withColumn("listed", listed_rule(F.col("host"), F.col("path"), rules))
-    mined = mined_verdicts(rows, mine_rules(labelled))
+    mined = mined_verdicts(rows, *mine_rules(labelled))
     return rows.join(mined, "tokens", "left").select(
         "page_id", "host", "path", F.col("listed.rule").alias("rule"), F.coalesce("listed.verdict", "mined", F.lit("allow")).alias("verdict"))

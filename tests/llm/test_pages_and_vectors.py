@@ -56,6 +56,19 @@ def test_bad_sites_are_blocked_where_most_urls_are_fine(spark):
     assert {list(want)[r["page_id"]]: r["verdict"] for r in rows} == want
 
 
+def test_long_common_paths_make_few_rules(spark):
+    # Made up: 30 bad pages share a path of 20 segments.
+    path = "/".join("dir%d" % i for i in range(20))
+    labelled = spark.createDataFrame([(f"http://a.test/{path}/{i}", True) for i in range(30)] + [(f"http://b.test/{i}", False) for i in range(90)],
+                                     "url string, blocked boolean")
+    rules, _ = urls.mine_rules(labelled)
+    assert rules.count() < 10
+    want = {f"http://a.test/{path}/x": "block", "http://c.test/dir7/x": "block", "http://b.test/x": "allow", "http://a.test/": "block"}
+    pages = spark.createDataFrame(list(enumerate(want)), "page_id long, url string")
+    rows = urls.filter_urls(pages, labelled, {"other.org/": "allow"}).collect()
+    assert {list(want)[r["page_id"]]: r["verdict"] for r in rows} == want
+
+
 def test_archive_round_trip_with_magic_inside_pages(spark):
     rng = random.Random(4)
     record = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:999>\r\nContent-Length: %d\r\n\r\n"
