@@ -1,13 +1,9 @@
 """Exact Jaccard join of documents on their word n-grams (shingles).
 
-Two sets whose Jaccard similarity reaches the threshold differ in at most D shingles, with D known
-from their sizes. All possible shingles are dealt by hash into more than D segments, the number
-depending on the size band, so some segment must hold the same shingles in both sets. A document
-therefore writes one key per segment, and of these only the D + 1 that cost least: keys of rare
-shingles come first, in an order that all documents share, and the first key that two similar sets
-have in common is always among them. Short sets also have one wide segment with a key for its
-content and for its content less any one shingle; it settles two of the differences and spares the
-two costliest keys.
+Two sets whose Jaccard similarity reaches the threshold have at least that share of either one in
+common. So if all shingles are put in one order that the documents share, the first common shingle is
+among the first quarter or so of both sets (exactly: all but the least overlap, and one more). A document
+writes only these as keys. Rare shingles come first in the order, so that few others have them.
 
 Documents with a common key become candidates. Each set has a parity bit for every hash slot, about
 one slot for each shingle; two sets differ at least where their bits do, which rules out most pairs.
@@ -29,10 +25,10 @@ from panelspark.llm.shared import connected_components, discard, slot_counts, st
 from panelspark.llm.words import Words, mix, ranges_hash, texts
 
 SLOTS = 1 << 21  # counters for shingle frequencies; they share these by hash
-FILTER_SLOTS = 1 << 20  # most rows of the broadcast that picks candidates' texts
-WIDE = 4  # width of the one-shingle-less segment, in ordinary segments
+FILTER_SLOTS = 1 << 26  # bits of the filter that picks candidates' texts
+FILTER_ROW = 1 << 15  # of these, bits in one row
+KEY = np.uint64((1 << 48) - 1)  # keys only propose candidates, so they need not be whole hashes
 SPREAD_LEVEL = 11  # keys of more than 2**11 documents are spread over several tasks
-EMPTY_TASKS = 64
 CROWDED = 2000  # followers of one lead that a task holds at a time
 
 
@@ -110,64 +106,14 @@ def frequency_levels(counts: np.ndarray) -> np.ndarray:
     return np.ceil(np.log2(excess + 1)).astype(np.uint8)
 
 
-def _wide_keys(values: np.ndarray, levels: np.ndarray, salt: np.uint64) -> tuple[list, list]:
-    """Keys of the wide segment's content and of the content less each shingle."""
-    total = values.sum(dtype=np.uint64)
-    keys, ranks = [total], [levels.min()]
-    if len(values) > 1:
-        order = np.argsort(levels, kind="stable")
-        rest = np.full(len(values), levels[order[0]])
-        rest[order[0]] = levels[order[1]]
-        keys, ranks = [total, *(total - values)], [*ranks, *rest]
-    return list(mix(np.array(keys, np.uint64) ^ salt)), ranks
+def all_keys(values: np.ndarray, levels: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys under which a set meets every similar one, and their frequency levels.
 
-
-def segment_keys(values: np.ndarray, levels: np.ndarray, band: int, most_other: int, percent: int,
-                 wide_below: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys under which a set can meet similar ones of up to ``most_other`` shingles.
-
-    ``values`` are its sorted shingle hashes, ``levels`` their frequency levels. Returns keys and
-    their levels. Keys of the same content in the same ``band`` are equal in all sets.
+    ``values`` are its sorted shingle hashes, ``levels`` their frequency levels.
     """
-    top = 4 ** (band + 1)
-    wide = WIDE if top <= wide_below else 0
-    segments = top // 2 + 64 + wide
-    segment = ((values >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
-    differ = (len(values) + most_other) * (100 - percent) // (100 + percent)
-    inside = int(np.searchsorted(segment, wide))
-    keys, ranks = [], []
-    if inside:
-        keys, ranks = _wide_keys(values[:inside], levels[:inside], np.uint64(band))
-    need = differ + 1 - min(inside, 2)
-    if need <= 0:
-        return np.array(keys, np.uint64), np.array(ranks, np.uint8)
-    values, levels, segment = values[inside:], levels[inside:], segment[inside:]
-    if len(values):
-        starts = np.flatnonzero(np.concatenate([[True], segment[1:] != segment[:-1]]))
-        held = segment[starts]
-        own = mix(np.add.reduceat(values, starts) + mix(held + np.uint64(band << 40)))
-        rank = np.minimum.reduceat(levels, starts)
-        if len(own) > need:
-            order = (rank.astype(np.uint64) << np.uint64(56)) | (own >> np.uint64(8))
-            best = np.argpartition(order, need - 1)[:need]
-            own, rank = own[best], rank[best]
-    else:
-        held, own, rank = segment, values, levels
-    if len(own) < need:  # too few segments hold anything: that others are empty must count too
-        empty = np.setdiff1d(np.arange(wide, segments, dtype=np.uint64), held)[:need - len(own)]
-        own = np.concatenate([own, mix(mix(empty + np.uint64(band << 40)))])
-        rank = np.concatenate([rank, np.full(len(empty), 255, np.uint8)])
-    return np.concatenate([np.array(keys, np.uint64), own]), np.concatenate([np.array(ranks, np.uint8), rank])
-
-
-def all_keys(values: np.ndarray, levels: np.ndarray, percent: int, wide_below: int = 256) -> tuple[np.ndarray, np.ndarray]:
-    """A set's keys in the band of its size and, if similar sets can be there, in the band below."""
-    n = len(values)
-    band = (n.bit_length() - 1) // 2
-    found = [segment_keys(values, levels, band, 100 * n // percent, percent, wide_below)]
-    if band and 100 * (4 ** band - 1) >= percent * n:
-        found.append(segment_keys(values, levels, band - 1, 4 ** band - 1, percent, wide_below))
-    return tuple(np.concatenate(x) for x in zip(*found))
+    least_common = -(-len(values) * percent // 100)
+    first = np.argsort(levels, kind="stable")[:len(values) - least_common + 1]
+    return values[first] & KEY, levels[first]
 
 
 def _write_keys(size: int, percent: int, levels):
@@ -183,7 +129,7 @@ def _write_keys(size: int, percent: int, levels):
                     continue
                 own = np.repeat(np.array([x[0] for x in found], np.uint64), [len(x[1]) for x in found])
                 keys, rank = np.concatenate([x[1] for x in found]), np.concatenate([x[2] for x in found])
-                tasks = np.where(rank == 255, EMPTY_TASKS, 1 << np.maximum(rank.astype(np.int64) - SPREAD_LEVEL, 0)).astype(np.uint64)
+                tasks = (1 << np.maximum(rank.astype(np.int64) - SPREAD_LEVEL, 0)).astype(np.uint64)
                 part = np.where(tasks > 1, own % tasks + np.uint64(1), np.uint64(0))
                 yield pa.RecordBatch.from_arrays([_long(keys), _long(part), _long(own)], ["key", "part", "set_id"])
     return run
@@ -214,35 +160,52 @@ def _with_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["key", "spread", "a", "b"])
 
 
+def _close(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of set ids that sizes and parity bits don't rule out."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    one = stored(described.join(ids, "set_id").groupBy("set_id").agg(F.min(F.struct("n_shingles", "parity")).alias("s"))
+                 .select("set_id", "s.*"), "candidates")
+    both = pairs.join(one.toDF("a", "m", "x"), "a").join(one.toDF("b", "n", "y"), "b") \
+        .where(100 * F.least("m", "n") >= percent * F.greatest("m", "n"))
+    close = stored(both.where(F.arrow_udf(_can_reach(percent), "boolean")("x", "y", "m", "n")).select("a", "b"), "close-pairs")
+    discard(one)
+    return close
+
+
+def _filter_bits(slots: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with the bits of column ``slot`` set."""
+    bits = np.zeros((FILTER_SLOTS // FILTER_ROW, FILTER_ROW // 8), np.uint8)
+    number = F.col("slot") + 1  # Spark's bitmaps count from one
+    rows = slots.groupBy(F.bitmap_bucket_number(number).alias("row")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits"))
+    for row in rows.toLocalIterator():
+        bits[row["row"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return bits.reshape(-1)
+
+
 def _similar(pairs: DataFrame, described: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids whose whole sets reach the threshold."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    one = stored(described.join(ids, "set_id").groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "parity")).alias("s"))
-                 .select("set_id", "s.*"), "candidates")
-    both = pairs.join(one.toDF("a", "_", "m", "x"), "a").drop("_").join(one.toDF("b", "_", "n", "y"), "b")
-    pairs = stored(both.where(F.arrow_udf(_can_reach(percent), "boolean")("x", "y", "m", "n")).select("a", "b"), "close-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(one.select("set_id", "doc_id"), "set_id")
-    # Only candidates' texts are worth reading again: a bounded list of hash slots picks them, and
-    # the join removes the few others that share a slot.
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_SLOTS))
-    slots = wanted.select(slot.alias("slot")).distinct()
+    wanted = described.select("set_id", "doc_id").join(ids, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    # Only candidates' texts are worth reading again. The few others whose bit is set find no pair.
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_SLOTS)).alias("slot")
+    picked = docs.sparkSession.sparkContext.broadcast(_filter_bits(wanted.select(slot)))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:  # about a megabyte of text at a time: a set is larger than its text
-            for low, high, words in texts(batch["text"]):
+        bits = picked.value
+        for batch in batches:
+            slots = batch["slot"].to_numpy()
+            batch = batch.filter(pa.array((bits[slots >> 3] >> (slots & 7) & 1).astype(bool)))
+            for _, _, words in texts(batch["text"]):  # about a megabyte of text at a time: a set is larger than its text
                 values, first = shingle_sets(words, size)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(low, high - low), _long(_set_ids(values, first)), pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), _long(values))],
-                    ["doc_id", "set_id", "shingles"])
+                found = pa.RecordBatch.from_arrays(
+                    [_long(_set_ids(values, first)), pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), _long(values))], ["set_id", "shingles"])
+                yield found.take(pa.array(np.unique(found["set_id"].to_numpy(), return_index=True)[1]))
 
-    whole = docs.join(F.broadcast(slots), slot == F.col("slot"), "left_semi").select("doc_id", "text") \
-        .mapInArrow(sets, "doc_id long, set_id long, shingles array<long>")
-    # By set as well: rows with one doc_id can hold different texts.
-    whole = stored(whole.join(wanted, ["doc_id", "set_id"]).select("set_id", "shingles"), "candidate-sets")
+    whole = stored(docs.where("doc_id is not null").select("text", slot).mapInArrow(sets, "set_id long, shingles array<long>"), "candidate-sets")
     both = pairs.join(whole.toDF("a", "x"), "a").join(whole.toDF("b", "y"), "b")
     both = both.select("a", "b", F.size("x").alias("m"), F.size("y").alias("n"), F.size(F.array_intersect("x", "y")).alias("i"))
     similar = stored(both.where(100 * F.col("i") >= percent * (F.col("m") + F.col("n") - F.col("i"))).select("a", "b").distinct(), "similar")
-    discard(one, pairs, whole)
+    discard(whole)
     return similar
 
 
@@ -292,6 +255,7 @@ def _compare_followers(percent: int, nearest: bool):
                 for i, row in enumerate(x):
                     from_ = i + 1 if same and n == m else 0
                     differ = np.bitwise_count(y[from_:] ^ row).sum(1, dtype=np.int64)
+                    differ = np.maximum(differ, np.abs(sizes[i] - other_sizes[from_:]))
                     fits = differ <= (sizes[i] + other_sizes[from_:]) * (100 - percent) // (100 + percent)
                     near = np.flatnonzero(fits & (other_groups[from_:] != groups[i]))
                     if nearest and len(near):
@@ -352,13 +316,16 @@ def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
     pairs = shared.where("not spread").select("a", "b").union(spread.join(leads, "key").select("lead", "b"))
     pairs = stored(pairs.where("a <> b").distinct(), "pairs")
     discard(shared)
-    links = _similar(pairs, linked, docs, size, percent)
+    judged = [_close(pairs, linked, percent)]
+    links = _similar(judged[0], linked, docs, size, percent)
     # A link to the nearest one joins most of a family; only what is still apart needs all pairs.
     for nearest in (True, False):
         more = _among_followers(pairs, links, linked, percent, nearest)
-        links = links.union(_similar(more, linked, docs, size, percent))
-        discard(more)
-    discard(pairs)
+        for known in judged:
+            more = more.join(known, ["a", "b"], "left_anti")
+        judged.append(stored(more, "new-pairs"))
+        links = links.union(_similar(judged[-1], linked, docs, size, percent))
+    discard(pairs, *judged)
 
     groups = connected_components(links)
     rows = described.drop("parity").join(groups.toDF("set_id", "c"), "set_id", "left").withColumn(

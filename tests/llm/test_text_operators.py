@@ -116,6 +116,11 @@ def test_similar_sets_always_share_a_key():
         assert np.intersect1d(ngrams.all_keys(a, level(a), percent)[0], ngrams.all_keys(b, level(b), percent)[0]).size
 
 
+def test_a_set_writes_keys_for_a_quarter_of_its_shingles():
+    values = np.unique(np.random.default_rng(4).integers(0, 1 << 63, 1000, np.uint64))
+    assert len(ngrams.all_keys(values, np.zeros(len(values), np.uint8), 75)[0]) == len(values) // 4 + 1
+
+
 def test_one_document_of_each_group_stays(docs):
     want = components(made_up_docs())
     rows = ngrams.keep_first(docs)
