@@ -55,7 +55,7 @@ def slot_counts(docs: DataFrame, slots_of: Callable[[Words], np.ndarray], slots:
         for batch in batches:
             for _, _, words in texts(batch["text"]):
                 np.add.at(seen, slots_of(words), np.uint32(1))
-        yield pack(dict(enumerate(seen.reshape(CHUNKS, -1))))
+        yield pack(dict(enumerate(seen.astype(np.min_scalar_type(seen.max())).reshape(CHUNKS, -1))))
 
     def pack(chunks: dict[int, np.ndarray]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(chunks, pa.int32()), pa.array([c.tobytes() for c in chunks.values()], pa.binary())], ["chunk", "counts"])
@@ -64,7 +64,7 @@ def slot_counts(docs: DataFrame, slots_of: Callable[[Words], np.ndarray], slots:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for chunk, packed in zip(batch["chunk"].to_pylist(), batch["counts"]):
-                size = len(packed.as_buffer()) * CHUNKS // slots  # 4 bytes for a task's counts, 8 for sums
+                size = len(packed.as_buffer()) * CHUNKS // slots  # a task's counts have 1 to 4 bytes, sums 8
                 counts = np.frombuffer(packed.as_buffer(), f"u{size}").astype(np.uint64)
                 total[chunk] = total[chunk] + counts if chunk in total else counts
         yield pack(total)
