@@ -175,10 +175,16 @@ def generation_revisions(silver_generation: DataFrame) -> DataFrame:
 
 
 def raw_duplicate_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per raw table: rows, distinct rows (all columns, NULLs equal) and repeated rows."""
+    """Per raw table: rows, distinct rows (all columns, NULLs equal) and repeated rows.
+
+    Rows are grouped by 128 bits of hash, so tasks neither hold nor send whole rows.
+    """
     parts = []
     for name, df in tables.items():
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        # A hash passes over NULLs, so where they stand is hashed too.
+        cells = [part for c in df.columns for part in (F.col(c).isNull(), F.col(c))]
+        groups = df.select(*[F.xxhash64(F.lit(i), *cells).alias(f"hash{i}") for i in range(2)]) \
+            .groupBy("hash0", "hash1").agg(F.count(F.lit(1)).alias("n"))
         parts.append(groups.agg(F.lit(name).alias("table_name"),
                                 F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
                                 F.count(F.lit(1)).alias("distinct_rows")))

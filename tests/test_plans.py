@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from panelspark.plans import energy
+from panelspark.plans import energy, quality
 from panelspark.sources.feeds import read_table
 from tests.conftest import data_dir
 
@@ -43,3 +43,10 @@ def test_panel_has_no_python(spark):
         energy.weather_daily(read_table(spark, folder, "weather_obs"), AS_OF).rows, AS_OF)
     plan = plan_of(energy.monthly_state_summary(typed_p, monthly, typed_g, AS_OF))
     assert "Python" not in plan
+
+
+def test_duplicate_counts_send_hashes_in_place_of_rows(spark):
+    rows = spark.createDataFrame([("a", None), (None, "a"), (None, "a")], "x string, y string")
+    counts = quality.raw_duplicate_counts({"t": rows})
+    assert "hashpartitioning(x#" not in plan_of(counts)
+    assert [tuple(r) for r in counts.collect()] == [("t", 3, 2, 1)]
