@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from panelspark.functions.parsing import day_prefix, utc_date
 from panelspark.operators.ranking import top_k
 
+# Observations that one task compares with each other.
+ROWS_PER_TASK = 500_000
+
 
 def valid_observations(weather_obs: DataFrame) -> DataFrame:
     """Raw weather rows with a valid day, the day added as ``day``."""
@@ -20,10 +23,16 @@ def valid_observations(weather_obs: DataFrame) -> DataFrame:
 
 
 def conflicting_observations(weather_obs: DataFrame) -> DataFrame:
-    """(station, day, element) keys reported with more than one distinct non-NULL value."""
-    obs = valid_observations(weather_obs).where(F.col("value").isNotNull())
+    """(station, day, element) keys reported with more than one distinct non-NULL value.
+
+    Almost every row has a key of its own, so grouping shrinks nothing. The rows are dealt by key to as
+    many tasks as their number asks for, and what a task holds does not grow with the table.
+    """
     keys = ["station", "date", "datatype"]
-    values = obs.withColumn("date", F.col("day")).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n"))
+    tasks = max(weather_obs.sparkSession.sparkContext.defaultParallelism, weather_obs.count() // ROWS_PER_TASK + 1)
+    obs = valid_observations(weather_obs).where(F.col("value").isNotNull()) \
+        .withColumn("date", F.col("day")).select(*keys, "value").repartition(tasks, *keys)
+    values = obs.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n"))
     grouped = values.groupBy(*keys).agg(
         F.sum("n").alias("n_rows"), F.count("value").alias("n_values"),
         F.min("value").alias("min_value"), F.max("value").alias("max_value"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from panelspark.plans import energy, quality
 from panelspark.sources.feeds import read_table
@@ -50,3 +51,13 @@ def test_duplicate_counts_send_hashes_in_place_of_rows(spark):
     counts = quality.raw_duplicate_counts({"t": rows})
     assert "hashpartitioning(x#" not in plan_of(counts)
     assert [tuple(r) for r in counts.collect()] == [("t", 3, 2, 1)]
+
+
+def test_more_observations_are_compared_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 10)
+    rows = spark.createDataFrame([("2024-01-02", "TMAX", f"s{i % 399}", float(i)) for i in range(400)],
+                                 "date string, datatype string, station string, value double")
+    conflicts = quality.conflicting_observations(rows)
+    plan = plan_of(conflicts)
+    assert re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", plan) == ["41"], plan
+    assert [(r["station"], r["n_rows"], r["min_value"], r["max_value"]) for r in conflicts.collect()] == [("s0", 2, 0.0, 399.0)]
