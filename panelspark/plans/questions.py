@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import re
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from itertools import count, islice
@@ -32,7 +32,8 @@ CHART_PARTS = {"line": 3, "bar": 3, "scatter": 3, "grouped_bar": 4}
 # Rows of a statement's result. ``point`` holds the values that a chart would draw a row at;
 # ``chart`` suits the result if no point repeats, ``other_chart`` if one does.
 RESULT_SCHEMA = "statement_id string, row bigint, row_json string, error string, point string, chart string, other_chart string"
-# What reflect, java_method and try_reflect become: calls to any Java method. Never executed.
+# Functions that call any Java method, and what they become once analysed. Never executed.
+FORBIDDEN_FUNCTIONS = {"reflect", "java_method", "try_reflect"}
 FORBIDDEN_EXPRESSIONS = {"CallMethodViaReflection"}
 
 
@@ -120,12 +121,26 @@ def _kind(node: dict) -> str:
     return node.get("class", "").rsplit(".", 1)[-1]
 
 
-def plain_query(session: SparkSession, text: str) -> DataFrame:
+def harmless_functions(session: SparkSession) -> frozenset[str]:
+    """Names of Spark's own functions that stay inside the engine."""
+    return frozenset(r["function"] for r in session.sql("SHOW SYSTEM FUNCTIONS").collect()) - FORBIDDEN_FUNCTIONS
+
+
+def _unfamiliar(node: dict, harmless: Collection[str]) -> bool:
+    """Whether a parsed node may call something else than a ``harmless`` function."""
+    kind = _kind(node)
+    if kind == "UnresolvedFunction":
+        return node["nameParts"].strip("[]").lower() not in harmless
+    return "Function" in kind or "UnresolvedIdentifier" in kind
+
+
+def plain_query(session: SparkSession, text: str, harmless: Collection[str] = ()) -> DataFrame:
     """The result of a statement that only reads the panel; anything else raises.
 
     Inside parentheses Spark's grammar allows a query and nothing that writes. Tables are looked up in
     the parsed statement and function calls in the analysed one, where neither quoting, comments nor
-    length can hide them.
+    length can hide them. Listing an analysed statement takes far longer than planning it, so those that
+    call only ``harmless`` functions by name are spared that.
     """
     inner = f"SELECT * FROM (\n{text}\n)"
     parsed = _nodes(session._jsparkSession.sessionState().sqlParser().parsePlan(inner))
@@ -136,7 +151,8 @@ def plain_query(session: SparkSession, text: str) -> DataFrame:
             if name.lower() not in own:
                 raise PermissionError(f"refused: reads {name}, not only the panel")
     result = session.sql(inner)
-    if FORBIDDEN_EXPRESSIONS & {_kind(node) for node in _nodes(result._jdf.queryExecution().analyzed())}:
+    if any(_unfamiliar(node, harmless) for node in parsed) \
+            and FORBIDDEN_EXPRESSIONS & {_kind(node) for node in _nodes(result._jdf.queryExecution().analyzed())}:
         raise PermissionError("refused: calls a function outside the engine")
     return result
 
@@ -219,6 +235,7 @@ def run_statements(spark: SparkSession, question_log: DataFrame,
     # Generated statements are not ours to fix: arithmetic on bad rows (CORR over a constant
     # column, a zero divisor) gives NULL instead of failing the statement.
     session.conf.set("spark.sql.ansi.enabled", "false")
+    harmless = harmless_functions(session)
 
     def failed(statement_id: str, exc: Exception) -> DataFrame:
         return session.createDataFrame([(statement_id, None, None, f"{type(exc).__name__}: {exc}", None, None, None)],
@@ -226,7 +243,7 @@ def run_statements(spark: SparkSession, question_log: DataFrame,
 
     def plan(statement_id: str, text: str) -> DataFrame:
         try:
-            df = plain_query(session, _runnable(text))
+            df = plain_query(session, _runnable(text), harmless)
             names = df.columns
             chart, other_chart, point = chart_options(df.schema)
             df = df.toDF(*[f"c{i}" for i in range(len(names))])

@@ -158,3 +158,12 @@ def test_charts_follow_each_result(spark, tmp_path):
     assert got == dict(enumerate(want.values()))
     shapes = {r["chart_spec"]: r["shape"] for r in questions.statement_shapes(results).where("n_rows > 1").collect()}
     assert shapes["line:year:v"] == "trend" and shapes["none"] == "table" and shapes["grouped_bar:year:v:state"] == "grouped_comparison"
+
+
+def test_only_unfamiliar_functions_need_the_analysed_statement(spark):
+    # Made-up statements; the last three could call any Java method.
+    parser, harmless = spark._jsparkSession.sessionState().sqlParser(), questions.harmless_functions(spark)
+    texts = ["SELECT state, AVG(price) AS v, corr(a, b) FROM t GROUP BY state ORDER BY v", "SELECT `Reflect`('a', 'b')",
+             "SELECT max(try_reflect('a', 'b'))", "SELECT IDENTIFIER('ref' || 'lect')('a', 'b')"]
+    assert [any(questions._unfamiliar(node, harmless) for node in questions._nodes(parser.parsePlan(text)))
+            for text in texts] == [False, True, True, True]
