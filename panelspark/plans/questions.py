@@ -1,9 +1,10 @@
 """The question layer's data work: guarding generated SQL, chart specs, monitoring, execution.
 
 Generated SQL is cleaned and classified with Spark string expressions over the whole question
-log. Executing admitted statements is the one place where the driver plans work per text: each
-distinct statement is planned once (statements repeat across questions), in an isolated session
-whose only table is the serving panel and where SQL on raw files is switched off.
+log. Executing admitted statements is the one place where the driver plans work per text, in an
+isolated session whose only table is the serving panel and where SQL on raw files is switched off.
+Statements that differ only in what they compare with, such as the state and the year, are planned
+and run as one query, so the plans grow with the kinds of questions and not with their number.
 """
 
 from __future__ import annotations
@@ -11,10 +12,10 @@ from __future__ import annotations
 import json
 import re
 from collections import deque
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from itertools import count, islice
+from itertools import count, groupby, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,13 @@ RESULT_SCHEMA = "statement_id string, row bigint, row_json string, error string,
 # Functions that call any Java method, and what they become once analysed. Never executed.
 FORBIDDEN_FUNCTIONS = {"reflect", "java_method", "try_reflect"}
 FORBIDDEN_EXPRESSIONS = {"CallMethodViaReflection"}
+# A text or whole number that something is compared with.
+COMPARED = r"([=<>]\s*)('[^']*'|\d{1,9}(?![\w.]))"
+MOST_ALIKE = 500  # statements in one query
+ROWS_PER_PARTITION = 20_000  # of the panel that the statements read
+# The end of a statement that orders its rows by result columns.
+ORDERED = re.compile(r"(.*)\border\s+by\s+(KEY(?:\s*,\s*KEY)*)(?:\s+limit\s+(\d{1,9}))?\s*".replace("KEY", r"[a-z_]\w*(?:\s+(?:asc|desc))?"),
+                     re.IGNORECASE | re.DOTALL)
 
 
 def clean_sql(sql_text: Column) -> Column:
@@ -157,6 +165,40 @@ def plain_query(session: SparkSession, text: str, harmless: Collection[str] = ()
     return result
 
 
+def statement_form(clean: Column) -> Column:
+    """The statement with a mark for each ``COMPARED`` value: those of one form differ in nothing else.
+
+    NULL where quotes, comments or length leave any doubt about what is a value; such statements run alone.
+    """
+    plain = (F.length(clean) < 4000) & ~clean.rlike(r"""--|/\*|''|["`\\?]""") & clean.rlike(r"^(?:[^']++|'[^'=<>]*+')*+$")
+    marked = F.regexp_replace(F.regexp_replace(clean, r"([=<>]\s*)'[^']*'", "$1''"), r"([=<>]\s*)\d{1,9}(?![\w.])", "$1?")
+    return F.when(plain, marked)
+
+
+def query_of_form(session: SparkSession, form: str, members: list[tuple[str, list[str]]]) -> tuple[DataFrame, list[str]]:
+    """The results of all statements of one form (``statement_id``, ``row``, c0, c1...) and the columns' names.
+
+    ``members`` has each statement's id and its values as written. They become a table, and the statement
+    is a lateral subquery of it. Raises if Spark can't run it so, or can't keep the order of its rows.
+    """
+    numbers = count()
+    text = re.sub(r"([=<>]\s*)(?:''|\?)", lambda found: f"{found[1]}_value_{next(numbers)}", _runnable(form))
+    n = next(numbers)
+    ordered = ORDERED.fullmatch(text)
+    if not ordered and re.search(r"\border\s+by\b", text, re.IGNORECASE):
+        raise NotImplementedError("ordered by more than result columns")
+    row = f"row_number() OVER (ORDER BY {ordered[2]})" if ordered else "0L"
+    table = ", ".join(f"({', '.join([repr(statement_id), *values])})" for statement_id, values in members)
+    columns = ", ".join(["_statement", *[f"_value_{i}" for i in range(n)]])
+    result = session.sql(f"SELECT * FROM VALUES {table} AS _members({columns}), "
+                         f"LATERAL (SELECT {row} AS _row, * FROM (\n{ordered[1] if ordered else text}\n))")
+    if ordered and ordered[3]:
+        result = result.where(F.col("_row") <= int(ordered[3]))
+    names, values = result.columns[n + 2:], [f"_value_{i}" for i in range(n)]
+    result = result.toDF("statement_id", *values, "row", *[f"c{i}" for i in range(len(names))]).drop(*values)
+    return result.withColumn("row", F.col("row") - 1 if ordered else F.monotonically_increasing_id()), names
+
+
 def distinct_names(names: list[str]) -> list[str]:
     """``names`` with a number added to those that came before, in any case: a, b, a_2."""
     taken: set[str] = set()
@@ -214,14 +256,21 @@ def execute_admitted(spark: SparkSession, question_log: DataFrame,
         .select("question_id", "statement_id", "row", "row_json", "error")
 
 
+def _alike(statements: Iterator) -> Iterator[list]:
+    """Statements sorted by form, in lists of one form with at most ``MOST_ALIKE`` each."""
+    for form, group in groupby(statements, lambda statement: statement["form"]):
+        while some := list(islice(group, MOST_ALIKE if form else 1)):
+            yield some
+
+
 def run_statements(spark: SparkSession, question_log: DataFrame,
                    panel_loader: Callable[[SparkSession], DataFrame], results_dir: str,
                    parallelism: int = 8, batch_size: int = 16) -> tuple[DataFrame, DataFrame]:
     """Run each distinct admitted statement once; return the guard rows and statement results.
 
-    Distinct statement texts stream to the driver and each is planned once, in a separate session
-    whose only table is the panel (opened by ``panel_loader``). A statement that is not a plain
-    query of the panel, or does not plan, yields one row with its error. Statements are planned and
+    Distinct statement texts stream to the driver, sorted by form, and those of one form are planned as one
+    query, in a separate session whose only table is the panel (opened by ``panel_loader``). A statement that
+    is not a plain query of the panel, or does not plan, yields one row with its error. Queries are planned and
     run in batches side by side, each batch one job writing its rows as JSON (so results of any shape
     share one table) to its own folder under ``results_dir``; ``row`` keeps the order of a statement's
     rows, and repeated column names are numbered. If a batch fails at run time it is retried one
@@ -229,7 +278,9 @@ def run_statements(spark: SparkSession, question_log: DataFrame,
     """
     guarded = sql_guard(question_log).where(F.col("is_query")) \
         .withColumn("statement_id", F.sha2("clean_sql", 256))
-    texts = guarded.select("statement_id", "clean_sql").dropDuplicates(["statement_id"])
+    texts = guarded.select("statement_id", "clean_sql").dropDuplicates(["statement_id"]).select(
+        "*", statement_form(F.col("clean_sql")).alias("form"),
+        F.regexp_extract_all("clean_sql", F.lit(COMPARED), F.lit(2)).alias("compared")).orderBy("form")
     session = spark.newSession()
     session.conf.set("spark.sql.runSQLOnFiles", "false")
     # Generated statements are not ours to fix: arithmetic on bad rows (CORR over a constant
@@ -241,42 +292,63 @@ def run_statements(spark: SparkSession, question_log: DataFrame,
         return session.createDataFrame([(statement_id, None, None, f"{type(exc).__name__}: {exc}", None, None, None)],
                                        RESULT_SCHEMA)
 
-    def plan(statement_id: str, text: str) -> DataFrame:
+    def as_rows(df: DataFrame, columns: T.StructType) -> DataFrame:
+        """Results with the columns c0, c1... as rows of ``RESULT_SCHEMA``."""
+        chart, other_chart, point = chart_options(columns)
+        keep_nulls = {"ignoreNullFields": "false"}
+        row = F.to_json(F.struct(*[F.col(f"c{i}").alias(name) for i, name in enumerate(distinct_names(columns.names))]), keep_nulls)
+        at = F.to_json(F.struct(*[f"c{i}" for i in point]), keep_nulls) if point else F.lit(None).cast("string")
+        return df.select("statement_id", F.col("row").cast("long"), row.alias("row_json"), F.lit(None).cast("string").alias("error"),
+                         at.alias("point"), F.lit(chart).alias("chart"), F.lit(other_chart).alias("other_chart"))
+
+    def plan(statement) -> tuple[list, DataFrame]:
         try:
-            df = plain_query(session, _runnable(text), harmless)
-            names = df.columns
-            chart, other_chart, point = chart_options(df.schema)
-            df = df.toDF(*[f"c{i}" for i in range(len(names))])
-            keep_nulls = {"ignoreNullFields": "false"}
-            row = F.to_json(F.struct(*[F.col(f"c{i}").alias(name) for i, name in enumerate(distinct_names(names))]), keep_nulls)
-            at = F.to_json(F.struct(*[f"c{i}" for i in point]), keep_nulls) if point else F.lit(None).cast("string")
-            return df.select(F.lit(statement_id).alias("statement_id"), F.monotonically_increasing_id().alias("row"),
-                             row.alias("row_json"), F.lit(None).cast("string").alias("error"), at.alias("point"),
-                             F.lit(chart).alias("chart"), F.lit(other_chart).alias("other_chart"))
+            df = plain_query(session, _runnable(statement["clean_sql"]), harmless)
+            numbered = df.toDF(*[f"c{i}" for i in range(len(df.columns))]).select(
+                F.lit(statement["statement_id"]).alias("statement_id"), F.monotonically_increasing_id().alias("row"), "*")
+            return [statement], as_rows(numbered, df.schema)
         except Exception as exc:  # a statement that does not plan becomes an error row
-            return failed(statement_id, exc)
-
-    def run_batch(index: int, statements: list) -> None:
-        planned = [(r["statement_id"], plan(r["statement_id"], r["clean_sql"])) for r in statements]
-        target = f"{results_dir}/batch={index}"
+            return [statement], failed(statement["statement_id"], exc)
+
+    def plan_alike(statements: list) -> list[tuple[list, DataFrame]]:
+        """One query for statements of one form, or one for each where that isn't possible."""
+        if len(statements) > 1:
+            try:
+                columns = plain_query(session, _runnable(statements[0]["clean_sql"]), harmless).schema
+                df, names = query_of_form(session, statements[0]["form"], [(s["statement_id"], s["compared"]) for s in statements])
+                if names == columns.names and [f.dataType for f in df.schema[2:]] == [f.dataType for f in columns]:
+                    return [(statements, as_rows(df, columns))]
+            except Exception:  # each is tried by itself, so that errors name the statement
+                pass
+        return [plan(statement) for statement in statements]
+
+    def write(planned: list[tuple[list, DataFrame]], target: str) -> None:
         try:
             reduce(DataFrame.unionByName, [df for _, df in planned]).write.parquet(target)
-        except Exception:  # rerun statement by statement so one failure stays one error row
-            for j, (statement_id, frame) in enumerate(planned):
-                try:
-                    frame.write.parquet(f"{target}-{j}")
-                except Exception as exc:
-                    failed(statement_id, exc).write.parquet(f"{target}-{j}-error")
+        except Exception as exc:  # rerun in smaller parts so one failure stays one error row
+            statements = planned[0][0]
+            if len(planned) == len(statements) == 1:
+                failed(statements[0]["statement_id"], exc).write.parquet(f"{target}-error")
+                return
+            for j, part in enumerate(planned if len(planned) > 1 else map(plan, statements)):
+                write([part], f"{target}-{j}")
+
+    def run_batch(index: int, alike: list[list]) -> None:
+        planned = [query for statements in alike for query in plan_alike(statements)]
+        for start in range(0, len(planned), batch_size):
+            write(planned[start:start + batch_size], f"{results_dir}/batch={index}-{start}")
 
     # Every statement scans the panel; keep it cached (spilling to disk if large) for the run.
-    panel = panel_loader(session).persist()
+    # Each query starts a task for each of its partitions, so a small panel gets few.
+    panel = panel_loader(session)
+    panel = panel.repartition(panel.count() // ROWS_PER_PARTITION + 1).persist()
     try:
         panel.createOrReplaceTempView(PANEL_TABLE)
         failed("", ValueError("no statement")).where("false").write.parquet(f"{results_dir}/batch=none")
-        statements, running = texts.toLocalIterator(), deque()
+        alike, running = _alike(texts.toLocalIterator()), deque()
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             for index in count():
-                batch = list(islice(statements, batch_size))
+                batch = list(islice(alike, batch_size))
                 if not batch:
                     break
                 running.append(pool.submit(run_batch, index, batch))

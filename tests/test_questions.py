@@ -167,3 +167,35 @@ def test_only_unfamiliar_functions_need_the_analysed_statement(spark):
              "SELECT max(try_reflect('a', 'b'))", "SELECT IDENTIFIER('ref' || 'lect')('a', 'b')"]
     assert [any(questions._unfamiliar(node, harmless) for node in questions._nodes(parser.parsePlan(text)))
             for text in texts] == [False, True, True, True]
+
+
+def test_statements_of_one_form_are_one_query(spark, tmp_path, monkeypatch):
+    # Made-up statements over a made-up panel; those of a form differ in the state or year only.
+    table = questions.PANEL_TABLE
+    panel = [("TX", 2022, 1, 1.0), ("TX", 2022, 2, 2.0), ("TX", 2023, 1, 5.0), ("CA", 2022, 1, 3.0), ("O'Neil = 1", 2022, 1, 7.0)]
+    want = {}
+    for state, year, mean, months in [("TX", 2022, "1.5", [(2022, 2), (2022, 1)]), ("TX", 2023, "5.0", [(2023, 1)]), ("ZZ", 2022, "null", [])]:
+        want[f"SELECT avg(price) AS v FROM {table} WHERE state = '{state}' AND year = {year}"] = [f'{{"v":{mean}}}']
+        want[f"SELECT count(*) AS n FROM {table} WHERE state = '{state}' AND year >= {year};"] = [
+            f'{{"n":{sum(s == state and y >= year for s, y, _, _ in panel)}}}']
+        want[f"SELECT year, month FROM {table} WHERE state = '{state}' AND year <= {year} ORDER BY year DESC, month DESC LIMIT 2"] = [
+            f'{{"year":{y},"month":{m}}}' for y, m in (months if len(months) != 1 else [(2023, 1), (2022, 2)])]
+        # The values reach the column's name, a failing expression or a subquery, so these run alone.
+        want[f"SELECT max(year = {year} AND state = '{state}') FROM {table}"] = [
+            f'{{"max(((year = {year}) AND (state = {state})))":{str(any((s, y) == (state, year) for s, y, _, _ in panel)).lower()}}}']
+        want[f"SELECT nothing FROM {table} WHERE state = '{state}' AND year = {year}"] = [None]
+        want[f"SELECT if(price = 5 AND year = {year} AND state = '{state}', raise_error('stop'), 1) AS v FROM {table} WHERE month = 1 AND price = 5"] = [
+            None if year == 2023 else '{"v":1}']
+    want[f"SELECT price FROM {table} WHERE state = 'O''Neil = 1'"] = ['{"price":7.0}']
+    want[f"SELECT price FROM {table} WHERE state = 'O''Neil = 2'"] = []
+    alike = []
+    monkeypatch.setattr(questions, "query_of_form", lambda *args, run=questions.query_of_form: alike.append(len(args[2])) or run(*args))
+    result = questions.execute_admitted(
+        spark, _log(spark, [(i, text, None) for i, text in enumerate(want)]),
+        lambda s: s.createDataFrame(panel, "state string, year int, month int, price double"), str(tmp_path / "results"))
+    rows = {i: [] for i in range(len(want))}
+    for r in result.orderBy("question_id", "row").collect():
+        assert (r["row_json"] is None) == (r["error"] is not None)
+        rows[r["question_id"]].append(r["row_json"])
+    assert rows == dict(enumerate(want.values()))
+    assert alike == [3] * 5
