@@ -28,12 +28,11 @@ def result_facts(statement_results: DataFrame) -> DataFrame:
     # A month is named with its year where the result has both.
     dated = F.map_concat(F.map_filter(m, lambda k, _: ~k.isin(*TIME_KEYS)),
                          F.create_map(F.lit("month"), F.format_string("%d-%02d", year, month)))
-    rows = ok.select("statement_id", F.monotonically_increasing_id().alias("rid"),
-                     F.from_json("row_json", "map<string,string>").alias("m")) \
+    rows = ok.select("statement_id", F.from_json("row_json", "map<string,string>").alias("m")) \
         .withColumn("m", F.when(year.isNotNull() & month.isNotNull(), dated).otherwise(m))
     counts = statement_results.groupBy("statement_id").agg(
         F.count("row_json").alias("n_rows"), F.max("error").alias("error"))
-    cells = rows.select("statement_id", "rid", F.explode("m").alias("key", "value")) \
+    cells = rows.select("statement_id", F.explode("m").alias("key", "value")) \
         .withColumn("num", F.col("value").try_cast("double"))
     key = F.lower(F.col("key"))
     profile = cells.groupBy("statement_id", "key").agg(
@@ -47,33 +46,28 @@ def result_facts(statement_results: DataFrame) -> DataFrame:
     rank = Window.partitionBy("statement_id", "role").orderBy(
         F.when(key.startswith("avg"), 0).otherwise(1),
         F.when(numeric | key.isin(*TIME_KEYS), 1).otherwise(0), "key")
+    key_of = lambda name: F.max(F.when(F.col("role") == name, F.col("key"))).alias(name)
     roles = profile.withColumn("role", role) \
         .withColumn("pick", F.row_number().over(rank)).where(F.col("pick") == 1) \
-        .select("statement_id", "role", "key")
-    chosen = cells.join(roles, ["statement_id", "key"])
-    measure = chosen.where(F.col("role") == "measure").select(
-        "statement_id", "rid", F.col("key").alias("measure"), F.col("num").alias("mval"))
-    category = chosen.where(F.col("role") == "category").select(
-        "statement_id", "rid", F.col("key").alias("category"), F.col("value").alias("cval"))
-    per_row = measure.join(category, ["statement_id", "rid"], "left")
-    compared = per_row.groupBy("statement_id").agg(
-        F.first("measure").alias("measure"), F.first("category", ignorenulls=True)
-        .alias("category"), F.count("mval").alias("n_measured"),
-        F.max_by("cval", "mval").alias("leader"), F.max("mval").alias("top"),
-        F.min_by("cval", "mval").alias("laggard"), F.min("mval").alias("bottom"))
+        .groupBy("statement_id").agg(*[key_of(name) for name in ("measure", "category", "coefficient", "size")])
+    # Each result row gives all its facts at once: the values under the keys that have a role.
+    number = lambda name: F.try_element_at("m", F.col(name)).try_cast("double")
+    facts = rows.join(roles, "statement_id").select(
+        "statement_id", "measure", F.when(F.col("measure").isNotNull(), F.col("category")).alias("category"),
+        F.try_element_at("m", F.col("category")).alias("cval"), number("measure").alias("mval"),
+        number("coefficient").alias("num"), number("size").alias("size"))
     # One coefficient stands for the whole result; several belong to the groups that they name.
-    named = F.struct("num", F.coalesce("cval", F.lit("(none)")).alias("name"))
-    coefficient = chosen.where((F.col("role") == "coefficient") & F.col("num").isNotNull()) \
-        .select("statement_id", "rid", "num").join(category, ["statement_id", "rid"], "left") \
-        .groupBy("statement_id").agg(
-            F.when(F.count("num") == 1, F.max("num")).alias("correlation_coefficient"),
-            F.when(F.count("num") > 1, F.min(named)).alias("low_coefficient"), F.max(named).alias("high_coefficient"))
+    named = F.when(F.col("num").isNotNull(), F.struct("num", F.coalesce("cval", F.lit("(none)")).alias("name")))
+    compared = facts.groupBy("statement_id").agg(
+        F.first("measure").alias("measure"), F.first("category").alias("category"), F.count("mval").alias("n_measured"),
+        F.max_by("cval", "mval").alias("leader"), F.max("mval").alias("top"),
+        F.min_by("cval", "mval").alias("laggard"), F.min("mval").alias("bottom"),
+        F.when(F.count("num") == 1, F.max("num")).alias("correlation_coefficient"),
+        F.when(F.count("num") > 1, F.min(named)).alias("low_coefficient"), F.max(named).alias("high_coefficient"),
+        F.max("size").alias("largest_group"), F.min("size").alias("smallest_group"))
     named_coefficient = profile.where(F.lower(F.col("key")).rlike("corr|coefficient")) \
         .select("statement_id", F.lit(True).alias("has_coefficient")).distinct()
-    sizes = chosen.where(F.col("role") == "size").groupBy("statement_id").agg(
-        F.max("num").alias("largest_group"), F.min("num").alias("smallest_group"))
-    return counts.join(compared, "statement_id", "left").join(coefficient, "statement_id", "left") \
-        .join(sizes, "statement_id", "left").join(named_coefficient, "statement_id", "left")
+    return counts.join(compared, "statement_id", "left").join(named_coefficient, "statement_id", "left")
 
 
 def answer_text(facts: DataFrame) -> DataFrame:

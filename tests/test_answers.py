@@ -52,3 +52,9 @@ def test_months_are_named_with_their_year(spark):
     row = answers.answer_text(answers.result_facts(res)).first()
     assert row["answer"] == ("The highest avg_price is 12.00 (month 2024-01) and the lowest 10.00 "
                              "(month 2023-01).")
+
+
+def test_result_rows_are_unfolded_for_the_profile_only(spark):
+    facts = answers.result_facts(_results(spark, [("s6", '{"state":"TX","avg_price":10.0}', None)]))
+    plan = facts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") <= 2  # the keys' roles and whether one is a coefficient
