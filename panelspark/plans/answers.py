@@ -129,7 +129,7 @@ def answer_question(question_log: DataFrame, guarded: DataFrame, charts: DataFra
     """
     answers = answer_interpretation(guarded.where("is_query"), statement_results)
     columns = statement_results.where(F.col("row_json").isNotNull()).groupBy("statement_id") \
-        .agg(F.first(F.map_keys(F.from_json("row_json", "map<string,string>"))).alias("cols"))
+        .agg(F.map_keys(F.from_json(F.first("row_json"), "map<string,string>")).alias("cols"))
     named = F.array_compact(F.array("x_column", "y_column", "group_column"))
     chart_ok = F.col("drawn") & (F.col("n_rows") > 1) & \
         (F.size(F.array_except(named, F.coalesce(F.col("cols"), F.array()))) == 0)
