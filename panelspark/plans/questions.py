@@ -39,7 +39,7 @@ FORBIDDEN_EXPRESSIONS = {"CallMethodViaReflection"}
 # A text or whole number that something is compared with.
 COMPARED = r"([=<>]\s*)('[^']*'|\d{1,9}(?![\w.]))"
 MOST_ALIKE = 500  # statements in one query
-ROWS_PER_PARTITION = 20_000  # of the panel that the statements read
+ROWS_PER_PARTITION = 100_000  # of the panel that the statements read
 # The end of a statement that orders its rows by result columns.
 ORDERED = re.compile(r"(.*)\border\s+by\s+(KEY(?:\s*,\s*KEY)*)(?:\s+limit\s+(\d{1,9}))?\s*".replace("KEY", r"[a-z_]\w*(?:\s+(?:asc|desc))?"),
                      re.IGNORECASE | re.DOTALL)
@@ -339,9 +339,12 @@ def run_statements(spark: SparkSession, question_log: DataFrame,
             write(planned[start:start + batch_size], f"{results_dir}/batch={index}-{start}")
 
     # Every statement scans the panel; keep it cached (spilling to disk if large) for the run.
-    # Each query starts a task for each of its partitions, so a small panel gets few.
+    # Each query starts a task for each of its partitions, so a small panel gets few. In one partition
+    # it needs no shuffle, and compiling a query takes longer than running it.
     panel = panel_loader(session)
-    panel = panel.repartition(panel.count() // ROWS_PER_PARTITION + 1).persist()
+    partitions = panel.count() // ROWS_PER_PARTITION + 1
+    session.conf.set("spark.sql.codegen.wholeStage", str(partitions > 1).lower())
+    panel = panel.repartition(partitions).persist()
     try:
         panel.createOrReplaceTempView(PANEL_TABLE)
         failed("", ValueError("no statement")).where("false").write.parquet(f"{results_dir}/batch=none")

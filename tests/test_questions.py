@@ -199,3 +199,11 @@ def test_statements_of_one_form_are_one_query(spark, tmp_path, monkeypatch):
         rows[r["question_id"]].append(r["row_json"])
     assert rows == dict(enumerate(want.values()))
     assert alike == [3] * 5
+
+
+def test_a_small_panel_is_read_by_one_task(spark, tmp_path):
+    results = tmp_path / "results"
+    text = f"SELECT id FROM {questions.PANEL_TABLE} WHERE id >= 0"
+    found = questions.execute_admitted(spark, _log(spark, [(1, text, None)]), lambda s: s.range(30_000), str(results))
+    assert found.select("row_json").distinct().count() == 30_000
+    assert len([*results.glob("batch=0-0/*.parquet")]) == 1
