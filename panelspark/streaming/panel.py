@@ -26,8 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 from panelspark.operators.panel import grain_violations
 from panelspark.plans import energy
 from panelspark.sources.feeds import GENERATION_FEED, PRICE_FEED, WEATHER_OBS
-from panelspark.streaming.sinks import (append_batch, match_keys, months_of, read_or_empty,
-                                        staged, upsert_partitions, write_months)
+from panelspark.streaming.sinks import (append_batch, match_keys, months_of, of_months,
+                                        read_or_empty, staged, upsert_partitions, write_months)
 from panelspark.streaming.weather import DAILY_COLUMNS
 
 log = logging.getLogger("panelspark.streaming.panel")
@@ -59,9 +59,8 @@ class PanelTables:
 
 def _merge_maxima(spark: SparkSession, stored: str, fresh: DataFrame) -> DataFrame:
     """Stored per-state-day maxima merged with the batch's; NULLs never win over values."""
-    current = match_keys(read_or_empty(spark, stored, fresh.schema)
-                         .join(fresh.select(*MONTH).distinct(), MONTH, "left_semi"),
-                         fresh, ["date", "state"], "left_semi")
+    current = match_keys(of_months(read_or_empty(spark, stored, fresh.schema), fresh), fresh,
+                         ["date", "state"], "left_semi")
     both = current.unionByName(fresh)
     return both.groupBy("date", "state", *MONTH).agg(
         *[F.max(c).alias(c) for c in MAXIMA], F.max("ingested_at").alias("ingested_at"))
@@ -97,9 +96,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables:
                           f"{staging}/daily")
 
         touched_weather = months_of(daily)
-        month_days = match_keys(read_or_empty(spark, tables.weather_daily, daily.schema)
-                                .join(touched_weather.select(*MONTH).distinct(), MONTH,
-                                      "left_semi"), touched_weather, energy.KEYS, "left_semi")
+        month_days = match_keys(of_months(read_or_empty(spark, tables.weather_daily, daily.schema), touched_weather),
+                                touched_weather, energy.KEYS, "left_semi")
         monthly = energy.weather_monthly(month_days.select(*DAILY_COLUMNS), moment)
         upsert_partitions(spark, tables.weather_monthly, monthly, energy.KEYS, MONTH,
                           f"{staging}/monthly")
@@ -107,11 +105,9 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables:
         touched = months_of(prices.rows).unionByName(months_of(generation.rows)) \
             .unionByName(touched_weather).distinct()
         touched = staged(touched, f"{staging}/keys")
-        months = touched.select(*MONTH).distinct()
 
         def restricted(path: str, schema) -> DataFrame:
-            rows = read_or_empty(spark, path, schema).join(months, MONTH, "left_semi")
-            return match_keys(rows, touched, energy.KEYS, "left_semi")
+            return match_keys(of_months(read_or_empty(spark, path, schema), touched), touched, energy.KEYS, "left_semi")
 
         typed_schema = prices.rows.schema
         gen_schema = generation.rows.schema

@@ -36,9 +36,20 @@ def match_keys(df: DataFrame, keys: DataFrame, columns: Sequence[str], how: str)
     return df.join(k, cond, how)
 
 
-def staged(df: DataFrame, path: str) -> DataFrame:
-    """``df`` written to ``path`` and read back; a finished earlier write to ``path`` is kept."""
-    spark = df.sparkSession
+def of_months(df: DataFrame, keys: DataFrame, months: Sequence[str] = ("year", "month")) -> DataFrame:
+    """The rows of ``df`` in the months of ``keys``.
+
+    Months are few however many rows there are, so they go to every task and ``df`` stays where it is.
+    """
+    return df.join(F.broadcast(keys.select(*months).distinct()), list(months), "left_semi")
+
+
+def staged(df: DataFrame, path: str, session: SparkSession | None = None) -> DataFrame:
+    """``df`` written to ``path`` and read back; a finished earlier write to ``path`` is kept.
+
+    ``session`` reads it instead of ``df``'s own.
+    """
+    spark = session or df.sparkSession
     marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
     files = marker.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     if not files.exists(marker):
@@ -58,8 +69,7 @@ def write_months(df: DataFrame, path: str, partitions: Sequence[str]) -> None:
 def upsert_partitions(spark: SparkSession, path: str, fresh: DataFrame, keys: Sequence[str],
                       partitions: Sequence[str], staging: str) -> None:
     """Replace the rows of ``fresh``'s keys in the month-partitioned table at ``path``."""
-    touched = fresh.select(*partitions).distinct()
-    current = read_or_empty(spark, path, fresh.schema).join(touched, list(partitions), "left_semi")
+    current = of_months(read_or_empty(spark, path, fresh.schema), fresh, partitions)
     kept = match_keys(current, fresh, keys, "left_anti")
     write_months(staged(kept.unionByName(fresh), staging), path, partitions)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelspark.plans import energy
-from panelspark.streaming.sinks import upsert_partitions
+from panelspark.streaming.sinks import staged, upsert_partitions
 
 DAILY_KEYS = ["date", "state"]
 DAILY_PARTITIONS = ["year", "month"]
@@ -46,10 +46,15 @@ def start_weather_daily(spark: SparkSession, observations: DataFrame, table: str
     Both queries keep their progress under ``checkpoint``, so a restart resumes where the
     stopped run left off; a replayed batch rewrites the same rows.
     """
+    spark = observations.sparkSession
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
         moment = as_of or dt.datetime.now(dt.timezone.utc)
         fresh = energy.type_daily(batch, moment).select(*DAILY_COLUMNS)
-        upsert_partitions(batch.sparkSession, table, fresh, DAILY_KEYS, DAILY_PARTITIONS,
+        # Each use of the batch would aggregate it and load the state again. The stream's own session
+        # has a fixed number of shuffle partitions; the caller's can divide the upsert by its size.
+        fresh = staged(fresh, f"{checkpoint}/staging/updates-{batch_id}", spark)
+        upsert_partitions(spark, table, fresh, DAILY_KEYS, DAILY_PARTITIONS,
                           f"{checkpoint}/staging/daily-{batch_id}")
 
     daily = daily_updates(observations, lateness).writeStream.outputMode("update") \
